@@ -17,10 +17,6 @@ from metricweave.specs import MetricSpec
 COORDINATE = ("topic", "kafka_partition", "kafka_offset")
 
 
-class RejectedPayloadError(ValueError):
-    """Raised by strict decoding when a payload does not decode."""
-
-
 def distinct_records(messages: DataFrame) -> DataFrame:
     """One row per bus coordinate; copies are identical, so any copy serves."""
     return messages.dropDuplicates(list(COORDINATE))
@@ -73,11 +69,14 @@ def strict(samples_with_reason: DataFrame, reason_col: str = "reason") -> DataFr
     ).drop("_check")
 
 
-def decode_landing(messages: DataFrame, specs: list[MetricSpec]) -> DataFrame:
+def decode_landing(messages: DataFrame, specs: list[MetricSpec], *, distinct: bool = True,
+                   keep: tuple[str, ...] = ()) -> DataFrame:
     """One typed row per distinct record of any of the given topics.
 
     ``ok`` tells whether the payload decoded under its topic's rules; the
-    value columns of other families are NULL.
+    value columns of other families are NULL. ``distinct=False`` skips the
+    de-duplication for input that is already one row per record; ``keep``
+    carries extra columns through.
     """
     all_values: list[str] = []
     for s in specs:
@@ -103,7 +102,8 @@ def decode_landing(messages: DataFrame, specs: list[MetricSpec]) -> DataFrame:
     for s in specs[1:]:
         decoded = decoded.when(F.col("topic") == s.topic, family_struct(s))
     decoded = decoded.otherwise(family_struct(None))
-    d = distinct_records(messages).withColumn("_d", decoded)
+    src = distinct_records(messages) if distinct else messages
+    d = src.withColumn("_d", decoded)
     ok = F.col("_d.reason").isNull()
     return d.select(
         "topic", "kafka_partition", "kafka_offset", "seq", "kafka_ts",
@@ -113,4 +113,5 @@ def decode_landing(messages: DataFrame, specs: list[MetricSpec]) -> DataFrame:
         *[F.when(ok, F.col("_d")[c]).alias(c) for c in all_values],
         F.col("_d.reason").alias("reason"),
         "payload",
+        *keep,
     )
