@@ -25,7 +25,9 @@ needs from the buckets before it -- the live change and the last matched sample
 numbers (at most ``buckets`` rows per key):
 
 1. summary of the last change per (key, bucket) -> carry row placed first in
-   every later bucket of that key (a union, so it rides the same exchange);
+   every later bucket of that key (a union, so it rides the same exchange).
+   Summaries hold fixed-width values only, so they run as hash aggregates
+   with map-side combining;
 2. one exchange on (key, bucket), one sort on (key, bucket, seq): de-duplicate,
    running last change, match;
 3. summary of the last matched sample per (key, bucket) -> carried predecessor,
@@ -142,29 +144,31 @@ def attach_inventory(
     )
     rows = s_rows.unionByName(c_rows).withColumn("_b", _bucket(F.col("seq"), origin, width))
 
-    # 1. last change per (key, bucket), carried into every later bucket.
+    # 1. last change per (key, bucket), carried into every later bucket. The
+    #    summary keeps only the change's seq (fixed-width, so a hash
+    #    aggregate); the carried row is fetched from the change feed by seq.
     per_bucket = rows.groupBy("_k", "_b").agg(
-        F.max_by("_c", F.when(~F.col("_is_sample"), F.col("seq"))).alias("_last_c"),
+        F.max(F.when(~F.col("_is_sample"), F.col("seq"))).alias("_last_cseq"),
         F.max("_up").alias("_any_up"),
     )
     before = Window.partitionBy("_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    carry = (
-        per_bucket.select(
-            "_k",
-            "_b",
-            F.last("_last_c", ignorenulls=True).over(before).alias("_c"),
-            F.max("_any_up").over(before).alias("_up"),
-        )
-        .filter(F.col("_c").isNotNull() | (F.col("_up") > 0))
-        .select(
-            "_k",
-            F.lit(_MIN_SEQ).cast("bigint").alias("seq"),
-            F.lit(False).alias("_is_sample"),
-            F.lit(None).cast(sample_type).alias("_s"),
-            "_c",
-            "_up",
-            "_b",
-        )
+    carried_seq = per_bucket.select(
+        "_k",
+        "_b",
+        F.last("_last_cseq", ignorenulls=True).over(before).alias("_carry_seq"),
+        F.max("_any_up").over(before).alias("_up"),
+    ).filter(F.col("_carry_seq").isNotNull())
+    # Repeated changes yield identical carry rows, removed by the in-bucket
+    # de-duplication below.
+    change_rows = c_rows.select(F.col("seq").alias("_carry_seq"), F.col("_c"))
+    carry = carried_seq.join(change_rows, on="_carry_seq", how="inner").select(
+        "_k",
+        F.lit(_MIN_SEQ).cast("bigint").alias("seq"),
+        F.lit(False).alias("_is_sample"),
+        F.lit(None).cast(sample_type).alias("_s"),
+        "_c",
+        "_up",
+        "_b",
     )
 
     # 2. one exchange on (key, bucket); running scans inside each bucket.
@@ -184,11 +188,20 @@ def attach_inventory(
     prev_struct = F.struct(
         F.col("seq").alias("seq"), *[F.col("_s")[c].alias(c) for c in prev_fields[1:]]
     )
+    # Per-field max_by keeps the aggregation buffer fixed-width (hash aggregate).
+    m_seq = F.when(F.col("matched"), F.col("seq"))
     last_matched = scanned.groupBy("_k", "_b").agg(
-        F.max_by(F.when(F.col("matched"), prev_struct), F.when(F.col("matched"), F.col("seq"))).alias("_m")
+        F.max(m_seq).alias("_m_seq"),
+        *[F.max_by(F.col("_s")[c], m_seq).alias(f"_m_{c}") for c in prev_fields[1:]],
     )
     carry_prev = last_matched.select(
-        "_k", "_b", F.last("_m", ignorenulls=True).over(before).alias("_carry_prev")
+        "_k",
+        "_b",
+        F.last(
+            F.when(F.col("_m_seq").isNotNull(),
+                   F.struct(F.col("_m_seq").alias("seq"), *[F.col(f"_m_{c}").alias(c) for c in prev_fields[1:]])),
+            ignorenulls=True,
+        ).over(before).alias("_carry_prev"),
     ).filter(F.col("_carry_prev").isNotNull())
 
     strictly_before = w.rowsBetween(Window.unboundedPreceding, -1)
