@@ -1,0 +1,163 @@
+"""Streaming enrichment: the batch rules as a restartable keyed state machine.
+
+Spark rejects row-based window functions on streams, and a stream-stream join
+would match old inventory versions and release dropped samples later. The
+stream therefore runs one ``applyInPandasWithState`` keyed by id over the union
+of decoded samples and effective changes. Per id the state holds the live
+inventory row, whether an upsert was ever seen, the last matched sample and the
+last applied ``seq`` (a record at or below it is a re-delivery and is skipped).
+State is checkpointed with the query and never expires, because a predecessor
+survives any silence.
+
+Within a micro-batch an id's records are sorted by ``seq``; across micro-batches
+the source delivers in arrival order, so the output equals the batch job for any
+cut of the input into micro-batches. Everything after the state step (gap
+flags, rates, points) is plain column expressions inside ``foreachBatch``.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from metricweave.operators.enrich import EFFECTIVE_OPS, UPSERT_OPS
+from metricweave.operators.ingest import decoded_samples
+from metricweave.specs import MetricSpec
+
+
+def _inv_fields(spec: MetricSpec) -> list[str]:
+    return [c for c in spec.inventory_columns if c != spec.join_key]
+
+
+def input_schema(spec: MetricSpec) -> T.StructType:
+    fields = [
+        T.StructField("kind", T.StringType()),
+        T.StructField("seq", T.LongType()),
+        T.StructField("id", T.StringType()),
+        T.StructField("ts_ms", T.LongType()),
+        *[T.StructField(c, T.FloatType()) for c in spec.value_columns],
+        T.StructField("op", T.StringType()),
+        *[T.StructField(c, T.IntegerType() if c == "nms_region" else T.StringType()) for c in _inv_fields(spec)],
+    ]
+    return T.StructType(fields)
+
+
+def state_schema(spec: MetricSpec) -> T.StructType:
+    return T.StructType(
+        [
+            T.StructField("last_seq", T.LongType()),
+            T.StructField("live", T.BooleanType()),
+            T.StructField("seen_upsert", T.BooleanType()),
+            T.StructField("inv_seq", T.LongType()),
+            *[T.StructField(c, T.IntegerType() if c == "nms_region" else T.StringType()) for c in _inv_fields(spec)],
+            T.StructField("prev_seq", T.LongType()),
+            T.StructField("prev_ts_ms", T.LongType()),
+            *[T.StructField(f"prev_{c}", T.DoubleType()) for c in spec.value_columns],
+        ]
+    )
+
+
+def output_schema(spec: MetricSpec) -> T.StructType:
+    return T.StructType(
+        [
+            T.StructField("seq", T.LongType()),
+            T.StructField("id", T.StringType()),
+            T.StructField("ts_ms", T.LongType()),
+            *[T.StructField(c, T.FloatType()) for c in spec.value_columns],
+            T.StructField("matched", T.BooleanType()),
+            T.StructField("reason", T.StringType()),
+            T.StructField("prev_seq", T.LongType()),
+            T.StructField("prev_ts_ms", T.LongType()),
+            *[T.StructField(f"prev_{c}", T.FloatType()) for c in spec.value_columns],
+            T.StructField("inv_seq", T.LongType()),
+            *[T.StructField(c, T.IntegerType() if c == "nms_region" else T.StringType()) for c in _inv_fields(spec)],
+        ]
+    )
+
+
+def make_state_function(spec: MetricSpec):
+    """The per-id state machine for ``applyInPandasWithState``."""
+    inv = _inv_fields(spec)
+    values = list(spec.value_columns)
+    state_names = [f.name for f in state_schema(spec).fields]
+    out_names = [f.name for f in output_schema(spec).fields]
+
+    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
+        if state.exists:
+            st = dict(zip(state_names, state.get))
+        else:
+            st = {n: None for n in state_names}
+            st["live"] = False
+            st["seen_upsert"] = False
+        rows = []
+        for rec in pdf.to_dict("records"):
+            seq = int(rec["seq"])
+            if st["last_seq"] is not None and seq <= st["last_seq"]:
+                continue  # re-delivered record
+            st["last_seq"] = seq
+            if rec["kind"] == "change":
+                if rec["op"] in UPSERT_OPS:
+                    st["live"], st["seen_upsert"], st["inv_seq"] = True, True, seq
+                    for c in inv:
+                        v = rec[c]
+                        st[c] = None if v is None or (isinstance(v, float) and pd.isna(v)) else (
+                            int(v) if c == "nms_region" else v)
+                elif rec["op"] == "DELETE":
+                    st["live"] = False
+                continue
+            base = [seq, key[0], int(rec["ts_ms"]), *[rec[c] for c in values]]
+            if st["live"]:
+                rows.append(base + [True, None, st["prev_seq"], st["prev_ts_ms"],
+                                    *[st[f"prev_{c}"] for c in values], st["inv_seq"], *[st[c] for c in inv]])
+                st["prev_seq"], st["prev_ts_ms"] = seq, int(rec["ts_ms"])
+                for c in values:
+                    st[f"prev_{c}"] = float(rec[c])
+            else:
+                reason = "deleted" if st["seen_upsert"] else "never"
+                rows.append(base + [False, reason, None, None, *[None for _ in values], None, *[None for _ in inv]])
+        state.update(tuple(st[n] for n in state_names))
+        if rows:
+            yield pd.DataFrame.from_records(rows, columns=out_names)
+
+    return step
+
+
+def stream_union(messages: DataFrame, changes: DataFrame, spec: MetricSpec) -> DataFrame:
+    """Decoded samples and effective changes as one stream with one schema.
+
+    Pre-images are filtered before the shuffle and only the needed columns
+    travel to the Python workers.
+    """
+    samples = decoded_samples(messages, spec, distinct=False)
+    inv = _inv_fields(spec)
+    s = samples.select(
+        F.lit("sample").alias("kind"), "seq", "id", "ts_ms", *spec.value_columns,
+        F.lit(None).cast("string").alias("op"),
+        *[F.lit(None).cast("int" if c == "nms_region" else "string").alias(c) for c in inv],
+    )
+    c = changes.filter(F.col("op").isin(*EFFECTIVE_OPS)).select(
+        F.lit("change").alias("kind"), "seq", F.col(spec.join_key).alias("id"),
+        F.lit(None).cast("bigint").alias("ts_ms"),
+        *[F.lit(None).cast("float").alias(v) for v in spec.value_columns],
+        "op",
+        *[F.col(x).cast("int").alias(x) if x == "nms_region" else F.col(x) for x in inv],
+    )
+    return s.unionByName(c)
+
+
+def enrich_stream(messages: DataFrame, changes: DataFrame, spec: MetricSpec) -> DataFrame:
+    """Streaming (or batch) enrichment: one output row per distinct sample."""
+    union = stream_union(messages, changes, spec)
+    return union.groupBy("id").applyInPandasWithState(
+        make_state_function(spec),
+        outputStructType=output_schema(spec),
+        stateStructType=state_schema(spec),
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )
