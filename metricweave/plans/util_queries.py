@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from metricweave.functions.decode import floor_ms, is_finite, truncate_ts
 from metricweave.operators.sequence import with_running_sum
+from metricweave.operators.smoothing import with_ewma, with_zscores
 from metricweave.plans.context import Telemetry
 from metricweave.specs import CPU, INTERFACE
 
@@ -196,3 +197,19 @@ def sustained_high_cpu(spark: SparkSession, folder: str, high_util: float = BUSY
         .filter(F.col("samples") >= min_samples)
         .drop("_run")
     )
+
+
+def cpu_util_ewma(spark: SparkSession, folder: str, alpha: float = 0.2) -> DataFrame:
+    """Exponentially smoothed utilisation per id, updated per matched sample."""
+    t = Telemetry(spark, folder)
+    return with_ewma(t.matched(CPU).select("seq", "id", "util"), alpha=alpha, buckets=t.buckets).select(
+        "seq", "id", "util", "ewma"
+    )
+
+
+def cpu_util_anomaly_scores(spark: SparkSession, folder: str, history: int = 30, min_history: int = 10,
+                            threshold: float = 4.0) -> DataFrame:
+    """Z-score of each matched sample against the id's previous finite values."""
+    t = Telemetry(spark, folder)
+    return with_zscores(t.matched(CPU).select("seq", "id", "util"), history=history, min_history=min_history,
+                        threshold=threshold, buckets=t.buckets).select("seq", "id", "util", "zscore", "is_anomaly")
