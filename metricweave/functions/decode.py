@@ -28,7 +28,7 @@ LONG_PATTERN = r"^[+-]?[0-9]+\z"
 # fraction, exponent and type suffix.
 FLOAT_PATTERN = r"^[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?)\z"
 # Java's String.trim() removes every code point at or below U+0020.
-BLANKS_PATTERN = r"^[\x00-\x20]+|[\x00-\x20]+\z"
+BLANKS = "".join(chr(c) for c in range(0x21))
 
 
 def utf8_text(binary: Column) -> Column:
@@ -43,7 +43,7 @@ def java_long(token: Column) -> Column:
 
 def java_float(token: Column) -> Column:
     """Parse like ``Float.parseFloat``; NULL when the token is not accepted."""
-    trimmed = F.regexp_replace(token, BLANKS_PATTERN, "")
+    trimmed = F.btrim(token, F.lit(BLANKS))
     return F.when(trimmed.rlike(FLOAT_PATTERN), trimmed.try_cast("float"))
 
 
@@ -52,23 +52,21 @@ def payload_tokens(payload: Column) -> Column:
     return F.split(utf8_text(payload), ",", -1)
 
 
-def decode_payload(payload: Column, value_columns: tuple[str, ...]) -> Column:
-    """Decode a payload into a struct.
+def decode_tokens(tokens: Column, value_columns: tuple[str, ...]) -> Column:
+    """Decode an already split payload (see ``payload_tokens``) into a struct.
 
     The struct holds ``id``, ``ts_ms``, one FLOAT per value column and a
     ``reason`` that is NULL when the payload decodes and otherwise names the
-    first rule it broke.
+    first rule it broke. A NULL token array stands for a NULL payload.
     """
-    tokens = payload_tokens(payload)
     n_tokens = F.size(tokens)
-    ts_token = F.get(tokens, 0)
-    ts_ms = java_long(ts_token)
+    ts_ms = java_long(F.get(tokens, 0))
     values = [java_float(F.get(tokens, 2 + i)) for i in range(len(value_columns))]
     bad_value = F.lit(False)
     for v in values:
         bad_value = bad_value | v.isNull()
     reason = (
-        F.when(payload.isNull(), F.lit("null payload"))
+        F.when(tokens.isNull(), F.lit("null payload"))
         .when(n_tokens < 2 + len(value_columns), F.lit("too few tokens"))
         .when(ts_ms.isNull(), F.lit("bad timestamp"))
         .when(bad_value, F.lit("bad value"))
@@ -79,6 +77,11 @@ def decode_payload(payload: Column, value_columns: tuple[str, ...]) -> Column:
     return F.struct(*fields)
 
 
+def decode_payload(payload: Column, value_columns: tuple[str, ...]) -> Column:
+    """Decode a payload column in one expression (see ``decode_tokens``)."""
+    return decode_tokens(payload_tokens(payload), value_columns)
+
+
 def payload_id_bytes(payload: Column) -> Column:
     """Raw bytes between the first and second comma (or to the end).
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metricweave.functions.decode import decode_payload
+from metricweave.functions.decode import decode_payload, decode_tokens, payload_tokens
 from metricweave.specs import MetricSpec
 
 COORDINATE = ("topic", "kafka_partition", "kafka_offset")
@@ -23,8 +23,16 @@ def distinct_records(messages: DataFrame) -> DataFrame:
 
 
 def with_decoded(messages: DataFrame, spec: MetricSpec) -> DataFrame:
-    """Add a ``_d`` struct (id, ts_ms, values, reason) to every record."""
-    return messages.withColumn("_d", decode_payload(F.col("payload"), spec.value_columns))
+    """Add a ``_d`` struct (id, ts_ms, values, reason) to every record.
+
+    The payload is split once into a token column and every rule reads the
+    tokens, so the UTF-8 repair and the split run once per record.
+    """
+    return (
+        messages.withColumn("_tok", payload_tokens(F.col("payload")))
+        .withColumn("_d", decode_tokens(F.col("_tok"), spec.value_columns))
+        .drop("_tok")
+    )
 
 
 def decoded_samples(messages: DataFrame, spec: MetricSpec, *, distinct: bool = True,
