@@ -45,7 +45,7 @@ def with_gaps(attached: DataFrame, threshold_s: int = DEFAULT_GAP_THRESHOLD_S) -
 
 def _rate(cur: Column, prev: Column, elapsed_ms: Column, bits_per_byte: float) -> Column:
     diff = cur.cast("double") - prev.cast("double")
-    rate = diff * F.lit(float(bits_per_byte)) * F.lit(1000.0) / elapsed_ms.cast("double")
+    rate = F.try_divide(diff * F.lit(float(bits_per_byte)) * F.lit(1000.0), elapsed_ms.cast("double"))
     ok = (diff >= 0) & is_finite(diff) & is_finite(rate)
     return F.when(ok, rate)
 

@@ -63,6 +63,9 @@ def state_schema(spec: MetricSpec) -> T.StructType:
 
 
 def output_schema(spec: MetricSpec) -> T.StructType:
+    """Rows leaving the state function. pandas hands NaN to Arrow as NULL, so
+    each value travels with a ``_nan`` flag and NaN is restored in Spark."""
+    values = list(spec.value_columns) + [f"prev_{c}" for c in spec.value_columns]
     return T.StructType(
         [
             T.StructField("seq", T.LongType()),
@@ -76,13 +79,22 @@ def output_schema(spec: MetricSpec) -> T.StructType:
             *[T.StructField(f"prev_{c}", T.FloatType()) for c in spec.value_columns],
             T.StructField("inv_seq", T.LongType()),
             *[T.StructField(c, T.IntegerType() if c == "nms_region" else T.StringType()) for c in _inv_fields(spec)],
+            *[T.StructField(f"{c}_nan", T.BooleanType()) for c in values],
         ]
     )
 
 
 def make_state_function(spec: MetricSpec):
-    """The per-id state machine for ``applyInPandasWithState``."""
+    """The per-id state machine for ``applyInPandasWithState``.
+
+    Built as a closure over plain values so it pickles by value and Python
+    workers need nothing but pandas.
+    """
     inv = _inv_fields(spec)
+
+    def _is_nan(v) -> bool:
+        return isinstance(v, float) and v != v
+
     values = list(spec.value_columns)
     state_names = [f.name for f in state_schema(spec).fields]
     out_names = [f.name for f in output_schema(spec).fields]
@@ -123,6 +135,11 @@ def make_state_function(spec: MetricSpec):
                 rows.append(base + [False, reason, None, None, *[None for _ in values], None, *[None for _ in inv]])
         state.update(tuple(st[n] for n in state_names))
         if rows:
+            n_values = len(values)
+            for r in rows:
+                own = r[3:3 + n_values]
+                prev = r[5 + n_values:5 + 2 * n_values]
+                r.extend(_is_nan(v) for v in list(own) + list(prev))
             yield pd.DataFrame.from_records(rows, columns=out_names)
 
     return step
@@ -154,10 +171,14 @@ def stream_union(messages: DataFrame, changes: DataFrame, spec: MetricSpec) -> D
 def enrich_stream(messages: DataFrame, changes: DataFrame, spec: MetricSpec) -> DataFrame:
     """Streaming (or batch) enrichment: one output row per distinct sample."""
     union = stream_union(messages, changes, spec)
-    return union.groupBy("id").applyInPandasWithState(
+    out = union.groupBy("id").applyInPandasWithState(
         make_state_function(spec),
         outputStructType=output_schema(spec),
         stateStructType=state_schema(spec),
         outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )
+    values = list(spec.value_columns) + [f"prev_{c}" for c in spec.value_columns]
+    for c in values:
+        out = out.withColumn(c, F.when(F.col(f"{c}_nan"), F.lit(float("nan")).cast("float")).otherwise(F.col(c)))
+    return out.drop(*[f"{c}_nan" for c in values])

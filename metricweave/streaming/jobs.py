@@ -84,7 +84,7 @@ def _job_rows(enriched: DataFrame, spec: MetricSpec, threshold_s: int, bits_per_
 
         def rate(c):
             diff = F.col(c).cast("double") - F.col(f"prev_{c}").cast("double")
-            r = diff * F.lit(float(bits_per_byte)) * F.lit(1000.0) / elapsed.cast("double")
+            r = F.try_divide(diff * F.lit(float(bits_per_byte)) * F.lit(1000.0), elapsed.cast("double"))
             return F.when(has_time & (diff >= 0) & is_finite(diff) & is_finite(r), r)
 
         rows = rows.withColumn("max_bps", F.greatest(rate("in_bytes"), rate("out_bytes")))
