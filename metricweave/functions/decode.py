@@ -1,7 +1,7 @@
 """Column expressions that read comma-separated metric payloads.
 
-The wire format is ``ts_ms,id,value[,value...]`` in UTF-8. The rules follow the
-Java converters the jobs were written against:
+The wire format is ``ts_ms,id,value[,value...]`` in UTF-8, written and read by
+Java services, so the rules are those of the Java standard library:
 
 * bytes are decoded as UTF-8 with invalid sequences replaced by U+FFFD;
 * the text is split at every comma and trailing empty tokens are dropped, so a

@@ -1,6 +1,6 @@
 """Complete batch jobs: raw records and change feeds in, points and logs out.
 
-Each job has a query form (returning the DataFrame its contract describes) and
+Each job has a query form (returning the job rows as a DataFrame) and
 a ``run_*`` form that writes the outputs. The run forms write the enrichment
 once to a staging table under the output folder and derive points, gap log and
 drop log from it, so the expensive step is neither recomputed per output nor

@@ -50,7 +50,7 @@ def kafka_message_stream(spark: SparkSession, bootstrap_servers: str, topic: str
     Needs the Spark Kafka connector on the classpath. Live records carry no
     shared arrival position, so ``seq`` is derived from the broker append time
     in microseconds, scaled to leave room for the offset within a microsecond.
-    The default start is the newest offset, as the original jobs did.
+    The default start is the newest offset: a live job begins with what arrives next.
     """
     raw = (
         spark.readStream.format("kafka")
