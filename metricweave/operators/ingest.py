@@ -64,17 +64,16 @@ def rejected_records(messages: DataFrame, spec: MetricSpec) -> DataFrame:
 def strict(samples_with_reason: DataFrame, reason_col: str = "reason") -> DataFrame:
     """Fail the job on the first reject.
 
-    ``raise_error`` runs inside the executors, so the whole decode stays
-    distributed; the first failing task stops the job with the reason.
+    The check sits in a filter predicate, so the optimizer cannot prune it;
+    ``raise_error`` runs inside the executors and the first failing task
+    stops the job with the reason.
     """
-    return samples_with_reason.withColumn(
-        "_check",
-        F.when(
-            F.col(reason_col).isNotNull(),
-            F.raise_error(F.concat(F.lit("undecodable payload at seq "), F.col("seq").cast("string"),
-                                   F.lit(": "), F.col(reason_col))),
-        ),
-    ).drop("_check")
+    check = F.when(
+        F.col(reason_col).isNotNull(),
+        F.raise_error(F.concat(F.lit("undecodable payload at seq "), F.col("seq").cast("string"),
+                               F.lit(": "), F.col(reason_col))),
+    )
+    return samples_with_reason.filter(check.isNull())
 
 
 def decode_landing(messages: DataFrame, specs: list[MetricSpec], *, distinct: bool = True,
