@@ -170,19 +170,18 @@ def top_busy_cpus_hourly(spark: SparkSession, folder: str, top_n: int = 10, min_
     )
 
 
-def sustained_high_cpu(spark: SparkSession, folder: str, high_util: float = BUSY_UTIL, min_samples: int = 3) -> DataFrame:
-    """Runs of at least ``min_samples`` consecutive matched samples of an id
-    with finite util at or above ``high_util``.
+def high_util_runs(matched: DataFrame, *, high_util: float = BUSY_UTIL, min_samples: int = 3,
+                   buckets: int | None = None) -> DataFrame:
+    """Runs of at least ``min_samples`` consecutive rows (id, seq, ts_ms, util)
+    of an id with finite util at or above ``high_util``.
 
-    A run is labelled by the number of non-high samples seen so far in the
-    id's sequence (a skew-safe running count), then aggregated.
+    A run is labelled by the number of non-high rows seen so far in the id's
+    sequence (a skew-safe running count), then aggregated.
     """
-    t = Telemetry(spark, folder)
-    m = t.matched(CPU)
     high = is_finite(F.col("util")) & (F.col("util") >= F.lit(high_util))
-    flagged = m.select("seq", "id", "ts_ms", "util", high.alias("_high"),
-                       (~high).cast("int").alias("_breaks"))
-    labelled = with_running_sum(flagged, ["id"], "seq", "_breaks", name="_run", buckets=t.buckets)
+    flagged = matched.select("seq", "id", "ts_ms", "util", high.alias("_high"),
+                             (~high).cast("int").alias("_breaks"))
+    labelled = with_running_sum(flagged, ["id"], "seq", "_breaks", name="_run", buckets=buckets)
     return (
         labelled.filter("_high")
         .groupBy("id", "_run")
@@ -199,6 +198,12 @@ def sustained_high_cpu(spark: SparkSession, folder: str, high_util: float = BUSY
     )
 
 
+def sustained_high_cpu(spark: SparkSession, folder: str, high_util: float = BUSY_UTIL, min_samples: int = 3) -> DataFrame:
+    """Overload episodes: runs of consecutive high matched CPU samples per id."""
+    t = Telemetry(spark, folder)
+    return high_util_runs(t.matched(CPU), high_util=high_util, min_samples=min_samples, buckets=t.buckets)
+
+
 def cpu_util_ewma(spark: SparkSession, folder: str, alpha: float = 0.2) -> DataFrame:
     """Exponentially smoothed utilisation per id, updated per matched sample."""
     t = Telemetry(spark, folder)

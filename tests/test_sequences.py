@@ -56,3 +56,16 @@ def test_running_sum_crosses_buckets(spark):
     for seq, k, v in rows:
         totals[k] = totals.get(k, 0) + v
         assert got[seq] == totals[k]
+
+
+@pytest.mark.parametrize("buckets", [1, 4])
+def test_high_util_runs(spark, buckets):
+    from metricweave.plans.util_queries import high_util_runs
+
+    utils = [95, 96, 97, 50, 91, 92, float("nan"), 99, 99, 99, 99, 10, 90, 90]
+    rows = [(i + 1, "a", 1000 * (i + 1), float(u)) for i, u in enumerate(utils)]
+    rows += [(100 + i, "b", 5, 95.0) for i in range(2)]
+    df = spark.createDataFrame(rows, "seq bigint, id string, ts_ms bigint, util float")
+    got = sorted((r["id"], r["first_seq"], r["last_seq"], r["samples"], r["start_ts_ms"], r["end_ts_ms"], r["peak_util"])
+                 for r in high_util_runs(df, buckets=buckets).collect())
+    assert got == [("a", 1, 3, 3, 1000, 3000, 97.0), ("a", 8, 11, 4, 8000, 11000, 99.0)]
