@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metricweave.operators.enrich import EFFECTIVE_OPS, UPSERT_OPS
-from metricweave.operators.sequence import with_neighbour
+from metricweave.operators.sequence import order_range, with_neighbour
 from metricweave.specs import MetricSpec
 
 
@@ -82,7 +82,9 @@ def versions(changes: DataFrame, spec: MetricSpec, key: str = "id",
     effective change. Columns: id, from_seq, to_seq, ended_by, stored columns.
     """
     eff = distinct_changes(changes.filter(F.col("op").isin(*EFFECTIVE_OPS)))
-    nxt = with_neighbour(eff, [key], "seq", ["seq", "op"], direction="next", name="_next", buckets=buckets)
+    bounds = order_range(changes, "seq")  # raw feed: a plain column scan
+    nxt = with_neighbour(eff, [key], "seq", ["seq", "op"], direction="next", name="_next", buckets=buckets,
+                         bounds=bounds)
     others = [c for c in spec.inventory_columns if c != key]
     return nxt.filter(F.col("op").isin(*UPSERT_OPS)).select(
         F.col(key).alias("id"),
@@ -102,8 +104,10 @@ def change_anomalies(changes: DataFrame, spec: MetricSpec, buckets: int | None =
     """
     dedup = distinct_changes(changes)
     keys = list(spec.primary_key)
+    bounds = order_range(changes, "seq")  # raw feed: a plain column scan
     eff = dedup.filter(F.col("op").isin(*EFFECTIVE_OPS))
-    with_prev = with_neighbour(eff, keys, "seq", ["op"], direction="prev", name="_prev", buckets=buckets)
+    with_prev = with_neighbour(eff, keys, "seq", ["op"], direction="prev", name="_prev", buckets=buckets,
+                               bounds=bounds)
     live_before = F.col("_prev.op").isNotNull() & F.col("_prev.op").isin(*UPSERT_OPS)
     kind = (
         F.when((F.col("op") == "DELETE") & ~live_before, F.lit("delete_absent"))
@@ -113,7 +117,8 @@ def change_anomalies(changes: DataFrame, spec: MetricSpec, buckets: int | None =
     state_kinds = with_prev.select("seq", "op", "id", kind.alias("kind")).filter(F.col("kind").isNotNull())
 
     befores = with_neighbour(
-        dedup.select("seq", "op", "id"), [], "seq", ["op"], direction="next", name="_next", buckets=buckets
+        dedup.select("seq", "op", "id"), [], "seq", ["op"], direction="next", name="_next", buckets=buckets,
+        bounds=bounds,
     )
     orphans = befores.filter(
         (F.col("op") == "UPDATE_BEFORE")

@@ -70,13 +70,18 @@ def seq_range(*frames: DataFrame) -> tuple[int | None, int | None]:
 
 
 def bucket_plan(samples: DataFrame, changes: DataFrame, buckets: int | None,
-                bucket_width: int | None, seq_origin: int | None = None) -> tuple[int, int]:
-    """Return ``(origin, width)`` of the seq buckets."""
+                bucket_width: int | None, seq_origin: int | None = None,
+                seq_bounds: tuple[int | None, int | None] | None = None) -> tuple[int, int]:
+    """Return ``(origin, width)`` of the seq buckets.
+
+    ``seq_bounds`` (any range covering the input, such as the raw tables'
+    smallest and largest seq) saves the job that would otherwise find it.
+    """
     if bucket_width is not None:
         return (seq_origin or 0), max(1, int(bucket_width))
     spark = samples.sparkSession
     n = buckets or default_buckets(spark)
-    lo, hi = seq_range(samples.select("seq"), changes.select("seq"))
+    lo, hi = seq_bounds if seq_bounds is not None else seq_range(samples.select("seq"), changes.select("seq"))
     if lo is None:
         return 0, 1
     width = max(1, math.ceil((hi - lo + 1) / n))
@@ -97,6 +102,8 @@ def attach_inventory(
     buckets: int | None = None,
     bucket_width: int | None = None,
     seq_origin: int | None = None,
+    seq_bounds: tuple[int | None, int | None] | None = None,
+    sample_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Match every sample against the live inventory at its arrival.
 
@@ -105,6 +112,10 @@ def attach_inventory(
     the inventory columns (``key`` among them). Both may contain repeated
     records.
 
+    ``sample_keys`` (``seq`` and ``key``) may be any cheap superset of the
+    samples' keys, for example ids cut from raw payloads without validating
+    them; the bucket summary then skips the full decoding.
+
     Returns one row per distinct sample: its own columns, ``matched``,
     ``reason`` (NULL when matched), ``inv`` (the live row plus ``inv_seq``,
     NULL when unmatched) and ``prev`` (the previous matched sample's ``seq``,
@@ -112,7 +123,7 @@ def attach_inventory(
     """
     inventory_columns = list(inventory_columns)
     value_columns = list(value_columns)
-    origin, width = bucket_plan(samples, changes, buckets, bucket_width, seq_origin)
+    origin, width = bucket_plan(samples, changes, buckets, bucket_width, seq_origin, seq_bounds)
 
     extra = [c for c in samples.columns if c not in {key, "seq"}]
     sample_struct = F.struct(*[F.col(c) for c in extra])
@@ -147,7 +158,13 @@ def attach_inventory(
     # 1. last change per (key, bucket), carried into every later bucket. The
     #    summary keeps only the change's seq (fixed-width, so a hash
     #    aggregate); the carried row is fetched from the change feed by seq.
-    per_bucket = rows.groupBy("_k", "_b").agg(
+    keys_src = samples if sample_keys is None else sample_keys
+    summary_rows = keys_src.select(
+        F.col(key).alias("_k"), "seq", F.lit(True).alias("_is_sample"), F.lit(0).alias("_up")
+    ).unionByName(c_rows.select("_k", "seq", "_is_sample", "_up")).withColumn(
+        "_b", _bucket(F.col("seq"), origin, width)
+    )
+    per_bucket = summary_rows.groupBy("_k", "_b").agg(
         F.max(F.when(~F.col("_is_sample"), F.col("seq"))).alias("_last_cseq"),
         F.max("_up").alias("_any_up"),
     )

@@ -28,12 +28,12 @@ from metricweave.operators.sequence import bucket_column, plan_buckets
 
 
 def with_zscores(samples: DataFrame, *, history: int = 30, min_history: int = 10, threshold: float = 4.0,
-                 buckets: int | None = None) -> DataFrame:
+                 buckets: int | None = None, bounds: tuple[int | None, int | None] | None = None) -> DataFrame:
     """Score rows (id, seq, util): returns seq, id, util, zscore, is_anomaly.
 
     History is the finite util of the id's previous ``history`` finite rows.
     """
-    lo, width = plan_buckets(samples, "seq", buckets)
+    lo, width = plan_buckets(samples, "seq", buckets, bounds)
     data = samples.withColumn("_b", bucket_column(F.col("seq"), lo, width))
     finite = data.filter(is_finite(F.col("util"))).select(
         "id", "_b", "seq", "util", F.col("util").cast("double").alias("_u")
@@ -119,13 +119,14 @@ def _emit_pass(alpha: float):
     return emit
 
 
-def with_ewma(samples: DataFrame, *, alpha: float = 0.2, buckets: int | None = None) -> DataFrame:
+def with_ewma(samples: DataFrame, *, alpha: float = 0.2, buckets: int | None = None,
+              bounds: tuple[int | None, int | None] | None = None) -> DataFrame:
     """Rows (id, seq, util) with ewma: NULL until the id's first finite util,
     then ``alpha * u + (1 - alpha) * previous`` for every finite util; NaN and
     infinite values leave it unchanged."""
     if not 0.0 < alpha <= 1.0:
         raise ValueError("alpha must be in (0, 1]")
-    lo, width = plan_buckets(samples, "seq", buckets)
+    lo, width = plan_buckets(samples, "seq", buckets, bounds)
     data = samples.select("id", "seq", "util").withColumn("_b", bucket_column(F.col("seq"), lo, width))
     summary = data.groupBy("id", "_b").applyInPandas(
         _local_pass(alpha), "id string, _b bigint, _m bigint, _l double, _first double"

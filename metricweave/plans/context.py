@@ -12,6 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metricweave.functions.decode import payload_tokens
 from metricweave.operators.derive import DEFAULT_GAP_THRESHOLD_S, with_gaps, with_rates
 from metricweave.operators.enrich import attach_inventory
 from metricweave.operators.ingest import decoded_samples
@@ -43,6 +44,17 @@ class Telemetry:
     def samples(self, spec: MetricSpec, *, distinct: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
         return decoded_samples(self.messages(spec), spec, distinct=distinct, keep=keep)
 
+    @cached_property
+    def seq_bounds(self) -> tuple[int | None, int | None]:
+        """Smallest and largest seq over the raw feeds: one scan of four seq
+        columns, no decoding. Every frame derived from the feeds lies inside."""
+        frames = [self.messages(CPU), self.messages(INTERFACE), self.changes(CPU), self.changes(INTERFACE)]
+        seqs = frames[0].select("seq")
+        for f in frames[1:]:
+            seqs = seqs.unionByName(f.select("seq"))
+        row = seqs.agg(F.min("seq"), F.max("seq")).first()
+        return row[0], row[1]
+
     def attached(self, spec: MetricSpec) -> DataFrame:
         """Every distinct decoded sample with matched, reason, inv and prev."""
         if spec.family not in self._attached:
@@ -52,6 +64,10 @@ class Telemetry:
                 inventory_columns=spec.inventory_columns,
                 value_columns=spec.value_columns,
                 buckets=self.buckets,
+                seq_bounds=self.seq_bounds,
+                sample_keys=self.messages(spec).select(
+                    "seq", F.get(payload_tokens(F.col("payload")), 1).alias("id")
+                ),
             )
         return self._attached[spec.family]
 

@@ -171,7 +171,7 @@ def top_busy_cpus_hourly(spark: SparkSession, folder: str, top_n: int = 10, min_
 
 
 def high_util_runs(matched: DataFrame, *, high_util: float = BUSY_UTIL, min_samples: int = 3,
-                   buckets: int | None = None) -> DataFrame:
+                   buckets: int | None = None, bounds: tuple[int | None, int | None] | None = None) -> DataFrame:
     """Runs of at least ``min_samples`` consecutive rows (id, seq, ts_ms, util)
     of an id with finite util at or above ``high_util``.
 
@@ -181,7 +181,7 @@ def high_util_runs(matched: DataFrame, *, high_util: float = BUSY_UTIL, min_samp
     high = is_finite(F.col("util")) & (F.col("util") >= F.lit(high_util))
     flagged = matched.select("seq", "id", "ts_ms", "util", high.alias("_high"),
                              (~high).cast("int").alias("_breaks"))
-    labelled = with_running_sum(flagged, ["id"], "seq", "_breaks", name="_run", buckets=buckets)
+    labelled = with_running_sum(flagged, ["id"], "seq", "_breaks", name="_run", buckets=buckets, bounds=bounds)
     return (
         labelled.filter("_high")
         .groupBy("id", "_run")
@@ -201,13 +201,15 @@ def high_util_runs(matched: DataFrame, *, high_util: float = BUSY_UTIL, min_samp
 def sustained_high_cpu(spark: SparkSession, folder: str, high_util: float = BUSY_UTIL, min_samples: int = 3) -> DataFrame:
     """Overload episodes: runs of consecutive high matched CPU samples per id."""
     t = Telemetry(spark, folder)
-    return high_util_runs(t.matched(CPU), high_util=high_util, min_samples=min_samples, buckets=t.buckets)
+    return high_util_runs(t.matched(CPU), high_util=high_util, min_samples=min_samples, buckets=t.buckets,
+                          bounds=t.seq_bounds)
 
 
 def cpu_util_ewma(spark: SparkSession, folder: str, alpha: float = 0.2) -> DataFrame:
     """Exponentially smoothed utilisation per id, updated per matched sample."""
     t = Telemetry(spark, folder)
-    return with_ewma(t.matched(CPU).select("seq", "id", "util"), alpha=alpha, buckets=t.buckets).select(
+    return with_ewma(t.matched(CPU).select("seq", "id", "util"), alpha=alpha, buckets=t.buckets,
+                     bounds=t.seq_bounds).select(
         "seq", "id", "util", "ewma"
     )
 
@@ -217,4 +219,5 @@ def cpu_util_anomaly_scores(spark: SparkSession, folder: str, history: int = 30,
     """Z-score of each matched sample against the id's previous finite values."""
     t = Telemetry(spark, folder)
     return with_zscores(t.matched(CPU).select("seq", "id", "util"), history=history, min_history=min_history,
-                        threshold=threshold, buckets=t.buckets).select("seq", "id", "util", "zscore", "is_anomaly")
+                        threshold=threshold, buckets=t.buckets, bounds=t.seq_bounds).select(
+        "seq", "id", "util", "zscore", "is_anomaly")
