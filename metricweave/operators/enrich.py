@@ -153,6 +153,12 @@ def attach_inventory(
         change_struct.alias("_c"),
         F.col("op").isin(*UPSERT_OPS).cast("int").alias("_up"),
     )
+    # Decoded samples and changes always carry a key and a seq. Saying so up
+    # front keeps the filters Spark infers from later joins identical in every
+    # branch, which lets the branches share one exchange.
+    not_null = F.col("_k").isNotNull() & F.col("seq").isNotNull()
+    s_rows = s_rows.filter(not_null)
+    c_rows = c_rows.filter(not_null)
     rows = s_rows.unionByName(c_rows).withColumn("_b", _bucket(F.col("seq"), origin, width))
 
     # 1. last change per (key, bucket), carried into every later bucket. The
@@ -161,7 +167,7 @@ def attach_inventory(
     keys_src = samples if sample_keys is None else sample_keys
     summary_rows = keys_src.select(
         F.col(key).alias("_k"), "seq", F.lit(True).alias("_is_sample"), F.lit(0).alias("_up")
-    ).unionByName(c_rows.select("_k", "seq", "_is_sample", "_up")).withColumn(
+    ).filter(not_null).unionByName(c_rows.select("_k", "seq", "_is_sample", "_up")).withColumn(
         "_b", _bucket(F.col("seq"), origin, width)
     )
     per_bucket = summary_rows.groupBy("_k", "_b").agg(
@@ -207,9 +213,14 @@ def attach_inventory(
     )
     # Per-field max_by keeps the aggregation buffer fixed-width (hash aggregate).
     m_seq = F.when(F.col("matched"), F.col("seq"))
+    # The summary reads every column the main branch reads, so both branches
+    # prune the shuffled rows alike and Spark reuses one exchange (and one
+    # decode) for both. Its input is already sorted by (key, bucket), so the
+    # sort-based aggregate this implies costs no extra sort.
     last_matched = scanned.groupBy("_k", "_b").agg(
         F.max(m_seq).alias("_m_seq"),
         *[F.max_by(F.col("_s")[c], m_seq).alias(f"_m_{c}") for c in prev_fields[1:]],
+        F.max_by(F.struct("_s", "_cur", "_seen"), m_seq).alias("_m_all"),
     )
     carry_prev = last_matched.select(
         "_k",
