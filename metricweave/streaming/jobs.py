@@ -18,6 +18,7 @@ from metricweave.functions.decode import is_finite, truncate_ts
 from metricweave.functions.lineproto import render_line
 from metricweave.operators.derive import DEFAULT_GAP_THRESHOLD_S, elapsed_whole_seconds
 from metricweave.operators.enrich import EFFECTIVE_OPS
+from metricweave.operators.ingest import with_decoded
 from metricweave.sinks.files import write_lines, write_table
 from metricweave.sinks.versioned import latest_version, read_version, version_exists, write_version
 from metricweave.specs import INTERFACE, MESSAGE_SCHEMA, MetricSpec
@@ -144,6 +145,24 @@ def start_enrichment_job(
     return writer.start()
 
 
+def start_quarantine_stream(messages: DataFrame, spec: MetricSpec, out_dir: str, checkpoint_dir: str, *,
+                            available_now: bool = True) -> StreamingQuery:
+    """Write undecodable bus records (raw payload and the broken rule) as a
+    stream into a parquet folder. Re-delivered records are dropped by
+    coordinate; the state holds reject coordinates only, so it stays small.
+    The file sink's own commit log makes the output exactly once across
+    restarts."""
+    rejects = (
+        with_decoded(messages, spec)
+        .filter(F.col("_d.reason").isNotNull())
+        .select("topic", "kafka_partition", "kafka_offset", "seq", "payload", F.col("_d.reason").alias("reason"))
+        .dropDuplicates(["topic", "kafka_partition", "kafka_offset"])
+    )
+    writer = rejects.writeStream.format("parquet").option("path", out_dir).option("checkpointLocation", checkpoint_dir)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="2 seconds")
+    return writer.start()
+
+
 def read_job_rows(spark: SparkSession, out_dir: str, spec: MetricSpec) -> DataFrame:
     return spark.read.parquet(f"{out_dir}/rows").select(*job_columns(spec))
 
