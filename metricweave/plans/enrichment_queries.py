@@ -157,10 +157,13 @@ def silent_metric_ids(spark: SparkSession, folder: str, silence_ms: int = SILENC
     out = None
     for spec in (CPU, INTERFACE):
         per_id = t.matched(spec).groupBy("id").agg(F.max("ts_ms").alias("last_ts_ms"))
-        # The family's end time is one number; fetch it with a tiny aggregation.
-        end_ms = per_id.agg(F.max("last_ts_ms")).first()[0]
+        # The family's end time is a one-row aggregate of the same per-id rows;
+        # joining it on a constant broadcasts exactly one row.
+        end = per_id.agg(F.max("last_ts_ms").alias("end_ms")).withColumn("_one", F.lit(1))
         s = (
-            per_id.withColumn("silent_ms", F.try_subtract(F.lit(end_ms).cast("bigint"), F.col("last_ts_ms")))
+            per_id.withColumn("_one", F.lit(1))
+            .join(F.broadcast(end), on="_one")
+            .withColumn("silent_ms", F.try_subtract(F.col("end_ms"), F.col("last_ts_ms")))
             .filter(F.col("silent_ms") >= silence_ms)
             .select(F.lit(spec.family).alias("family"), "id", "last_ts_ms", "silent_ms")
         )

@@ -13,6 +13,7 @@ from metricweave.operators.changelog import (
     versions,
     with_proctime,
 )
+from metricweave.operators.sequence import kth_smallest
 from metricweave.plans.context import Telemetry
 from metricweave.specs import CPU, INTERFACE
 
@@ -55,11 +56,11 @@ def interface_inventory_by_id(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def median_change_seq(changes: DataFrame) -> int:
-    """Lower median of the distinct change positions (one small aggregation)."""
-    row = changes.select("seq").distinct().agg(
-        F.expr("percentile_disc(0.5) within group (order by seq)").alias("m")
-    ).first()
-    return int(row["m"])
+    """Lower median of the distinct change positions, found without sorting
+    the whole feed in one place (see ``kth_smallest``)."""
+    seqs = changes.select("seq").distinct()
+    n = seqs.count()
+    return int(kth_smallest(seqs, "seq", (n + 1) // 2))
 
 
 def cpu_inventory_as_of(spark: SparkSession, folder: str, as_of_seq: int | None = None) -> DataFrame:

@@ -69,3 +69,16 @@ def test_high_util_runs(spark, buckets):
     got = sorted((r["id"], r["first_seq"], r["last_seq"], r["samples"], r["start_ts_ms"], r["end_ts_ms"], r["peak_util"])
                  for r in high_util_runs(df, buckets=buckets).collect())
     assert got == [("a", 1, 3, 3, 1000, 3000, 97.0), ("a", 8, 11, 4, 8000, 11000, 99.0)]
+
+
+def test_kth_smallest_matches_sort(spark):
+    import random
+
+    from metricweave.operators.sequence import kth_smallest
+
+    rng = random.Random(5)
+    values = [rng.randrange(-(2**62), 2**62) for _ in range(3000)] + [7] * 50
+    df = spark.createDataFrame([(v,) for v in values], "seq bigint").repartition(4)
+    ordered = sorted(values)
+    for k in (1, 2, 1500, 1525, len(values)):
+        assert kth_smallest(df, "seq", k, splits=40) == ordered[k - 1]
