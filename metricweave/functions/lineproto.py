@@ -23,13 +23,14 @@ _KEY_CHAR = r"(?>\\[,= \\]|\\|[^,=\\ ])"
 _NAME = _KEY_CHAR + "++"
 _FLOAT = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 _INT = r"[+-]?[0-9]+[iu]"
-_BOOL = r"(?:t|T|true|True|TRUE|f|F|false|False|FALSE)"
+# Longer spellings first, so "true" is never read as "t" followed by junk.
+_BOOL = r"(?:true|True|TRUE|t|T|false|False|FALSE|f|F)"
 _STRING = r'"(?:[^"\\]|\\.)*+"'
 _VALUE = f"(?:{_INT}|{_FLOAT}|{_BOOL}|{_STRING})"
 _FIELD = f"{_NAME}={_VALUE}"
 
 LINE_PATTERN = (
-    rf"^({_MEAS_CHAR}++)((?:,{_NAME}={_NAME})*+) ({_FIELD}(?:,{_FIELD})*+)(?: ([+-]?[0-9]+))?[ \t]*\z"
+    rf"^({_MEAS_CHAR}++)((?:,{_NAME}={_NAME})*) ({_FIELD}(?:,{_FIELD})*)(?: ([+-]?[0-9]+))?[ \t]*\z"
 )
 TAG_PATTERN = rf",({_NAME})=({_NAME})"
 FIELD_PATTERN = rf"({_NAME})=({_VALUE})"

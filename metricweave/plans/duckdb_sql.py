@@ -410,3 +410,66 @@ INTERFACE_POINTS = f"""{INTERFACE}, {_INTF_RATES} SELECT seq, 'interface' AS mea
     MAP {{'maxBps': max_bps}} AS fields FROM intf_rates"""
 CPU_UTIL_MINUTE_STREAM = f"""{CPU}
 SELECT id, {_MINUTE} AS minute_start, count(*) AS samples, avg({_FINITE_UTIL}) AS avg_util FROM cpu_m GROUP BY ALL"""
+
+# --- line protocol ----------------------------------------------------------
+# RE2 has no atomic groups; reading every backslash together with the next
+# character accepts the same lines as the escape rules.
+_LP_MEAS = r"(?:\\.|[^, \\])+"
+_LP_NAME = r"(?:\\.|[^,= \\])+"
+_LP_FLOAT = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+_LP_INT = r"[+-]?[0-9]+[iu]"
+_LP_VALUE = rf'(?:{_LP_INT}|{_LP_FLOAT}|(?:t|T|true|True|TRUE|f|F|false|False|FALSE)|"(?:[^"\\]|\\.)*")'
+_LP_LINE = (
+    rf"^({_LP_MEAS})((?:,{_LP_NAME}={_LP_NAME})*) ({_LP_NAME}={_LP_VALUE}(?:,{_LP_NAME}={_LP_VALUE})*)"
+    r"(?: ([+-]?[0-9]+))?[ \t]*$"
+)
+_LP_UNESCAPE = r"regexp_replace({x}, '\\([,= \\])', '\1', 'g')"
+
+
+def _last_wins(entries: str) -> str:
+    return (f"map_from_entries(list_filter({entries}, lambda e, i: NOT coalesce(list_bool_or(list_transform("
+            f"list_slice({entries}, i + 1, len({entries})), lambda o: o.k = e.k)), false)))")
+
+
+POINT_LINE_PARSE = rf"""WITH l AS (
+    SELECT file_name, line_no, line FROM point_lines
+    WHERE NOT regexp_full_match(line, '[ \t\n\x0B\f\r]*(#.*)?')
+), p AS (
+    SELECT *, regexp_matches(line, '{_LP_LINE}') AS m,
+        regexp_extract(line, '{_LP_LINE}', 1) AS meas, regexp_extract(line, '{_LP_LINE}', 2) AS tag_text,
+        regexp_extract(line, '{_LP_LINE}', 3) AS field_text, regexp_extract(line, '{_LP_LINE}', 4) AS ts_text
+    FROM l
+), q AS (
+    SELECT *, m AND (ts_text = '' OR try_cast(ts_text AS BIGINT) IS NOT NULL) AS ok,
+        list_transform(regexp_extract_all(tag_text, ',({_LP_NAME})=({_LP_NAME})', 1), lambda x: {_LP_UNESCAPE.format(x='x')}) AS tk,
+        list_transform(regexp_extract_all(tag_text, ',({_LP_NAME})=({_LP_NAME})', 2), lambda x: {_LP_UNESCAPE.format(x='x')}) AS tv,
+        list_transform(regexp_extract_all(field_text, '({_LP_NAME})=({_LP_VALUE})', 1), lambda x: {_LP_UNESCAPE.format(x='x')}) AS fk,
+        list_transform(regexp_extract_all(field_text, '({_LP_NAME})=({_LP_VALUE})', 2), lambda v:
+            CASE WHEN regexp_full_match(v, '{_LP_INT}') THEN try_cast(substr(v, 1, length(v) - 1) AS DOUBLE)
+                 WHEN regexp_full_match(v, '{_LP_FLOAT}') THEN try_cast(v AS DOUBLE) END) AS fv
+    FROM p
+), r AS (
+    SELECT *, list_transform(range(1, len(tk) + 1), lambda i: {{'k': tk[i], 'v': tv[i]}}) AS tags_e,
+        list_filter(list_transform(range(1, len(fk) + 1), lambda i: {{'k': fk[i], 'v': fv[i]}}), lambda e: e.v IS NOT NULL) AS fields_e
+    FROM q
+)
+SELECT file_name, line_no, ok,
+    CASE WHEN ok THEN {_LP_UNESCAPE.format(x='meas')} END AS measurement,
+    CASE WHEN ok THEN {_last_wins('tags_e')} END AS tags,
+    CASE WHEN ok THEN {_last_wins('fields_e')} END AS fields,
+    CASE WHEN ok AND ts_text <> '' THEN try_cast(ts_text AS BIGINT) END AS ts_ms
+FROM r"""
+POINT_FILE_LOAD_JOB = f"""SELECT file_name, line_no, measurement, tags, fields, ts_ms FROM ({POINT_LINE_PARSE}) WHERE ok"""
+POINT_UPSERT_JOB = f"""WITH v AS (
+    SELECT *, list_sort(map_entries(tags)) AS tk FROM ({POINT_LINE_PARSE}) WHERE ok AND ts_ms IS NOT NULL
+), w AS (
+    SELECT measurement, tk, ts_ms, count(*) AS writes FROM v GROUP BY ALL
+), f AS (
+    SELECT measurement, tk, ts_ms, e.key AS k, arg_max(e.value, {{'f': file_name, 'l': line_no}}) AS val
+    FROM (SELECT *, unnest(map_entries(fields)) AS e FROM v) GROUP BY ALL
+), g AS (
+    SELECT measurement, tk, ts_ms, map_from_entries(list({{'k': k, 'v': val}})) AS fields FROM f GROUP BY ALL
+)
+SELECT w.measurement, map_from_entries(w.tk) AS tags, w.ts_ms, coalesce(g.fields, MAP {{}}::MAP(VARCHAR, DOUBLE)) AS fields,
+    w.writes
+FROM w LEFT JOIN g ON w.measurement = g.measurement AND w.tk = g.tk AND w.ts_ms = g.ts_ms"""

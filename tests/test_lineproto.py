@@ -82,3 +82,11 @@ def test_upsert_keeps_last_write_per_field(spark):
     assert len(rows) == 1
     assert rows[0]["fields"] == {"x": 2.0, "y": 1.0, "z": 0.0}
     assert rows[0]["writes"] == 3
+
+
+def test_boolean_spellings_are_whole_values(spark):
+    lines = ["m,id=a b=true,x=1 5", "m b=True,x=2 5", "m b=f,x=3", "m b=FALSE 5", "m b=tru 5"]
+    df = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "i int, line string")
+    got = [r["p"] for r in df.select("i", parse_line(F.col("line")).alias("p")).orderBy("i").collect()]
+    assert [p["ok"] for p in got] == [True, True, True, True, False]
+    assert [p["fields"] for p in got[:4]] == [{"x": 1.0}, {"x": 2.0}, {"x": 3.0}, {}]

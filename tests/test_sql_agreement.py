@@ -50,6 +50,8 @@ CASES = {
     "sustained_high_cpu": (utq.sustained_high_cpu, dsql.SUSTAINED_HIGH_CPU),
     "cpu_util_anomaly_scores": (utq.cpu_util_anomaly_scores, dsql.CPU_UTIL_ANOMALY_SCORES),
     "interface_points": (ptq.interface_points, dsql.INTERFACE_POINTS),
+    "point_line_parse": (ptq.point_line_parse, dsql.POINT_LINE_PARSE),
+    "point_upsert_job": (ptq.point_upsert_job, dsql.POINT_UPSERT_JOB),
     "interface_traffic_batch_job": (jobs.interface_traffic_batch_job, dsql.INTERFACE_TRAFFIC_BATCH_JOB),
     "cpu_util_backfill_job": (jobs.cpu_util_backfill_job, dsql.CPU_UTIL_BACKFILL_JOB),
 }
