@@ -11,7 +11,7 @@ stays in the JVM and in whole-stage codegen where Spark allows it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # One character of a measurement: an escape pair, a lone backslash, or any
@@ -81,38 +81,49 @@ def to_epoch_ms(ts: Column, precision: str) -> Column:
     return F.floor(ts.cast("decimal(20,0)") / F.lit(div)).cast("bigint")
 
 
-def parse_line(line: Column, precision: str = "ms") -> Column:
-    """Parse one line into a struct: ok, measurement, tags, fields, ts_ms.
+# Separator for the four captured parts; a control character no valid line holds.
+_SEP = "\u0001"
 
-    Invalid lines give ok=false and NULL parts. Numeric fields (floats and
-    i/u integers) become DOUBLE; boolean and string fields are left out.
+
+def parse_lines(df: DataFrame, line_col: str = "line", precision: str = "ms") -> DataFrame:
+    """Add ok, measurement, tags, fields and ts_ms parsed from ``line_col``.
+
+    Invalid lines get ok=false and NULL parts. Numeric fields (floats and i/u
+    integers) become DOUBLE; boolean and string fields are left out. The line
+    pattern runs once per line: one ``regexp_replace`` joins the four
+    captured parts with a separator and one split takes them apart, and each
+    later step reads those columns instead of re-running the pattern.
     """
     if precision not in PRECISION_DIVISORS:
         raise ValueError(f"unknown timestamp precision {precision!r}; expected s, ms, us or ns")
-    matches = line.rlike(LINE_PATTERN)
-    meas = _unescape(F.regexp_extract(line, LINE_PATTERN, 1))
-    tag_text = F.regexp_extract(line, LINE_PATTERN, 2)
-    field_text = F.regexp_extract(line, LINE_PATTERN, 3)
-    ts_text = F.regexp_extract(line, LINE_PATTERN, 4)
-    ts_raw = F.when(ts_text != "", ts_text.try_cast("bigint"))
-    ts_ms = to_epoch_ms(ts_raw, precision).cast("bigint")
-    ts_bad = (ts_text != "") & ts_ms.isNull()
-
-    tag_keys = F.transform(F.regexp_extract_all(tag_text, F.lit(TAG_PATTERN), 1), _unescape)
-    tag_vals = F.transform(F.regexp_extract_all(tag_text, F.lit(TAG_PATTERN), 2), _unescape)
-    f_keys = F.transform(F.regexp_extract_all(field_text, F.lit(FIELD_PATTERN), 1), _unescape)
-    f_vals = F.transform(F.regexp_extract_all(field_text, F.lit(FIELD_PATTERN), 2), _numeric_value)
-    numeric = F.filter(F.arrays_zip(f_keys.alias("k"), f_vals.alias("v")), lambda e: e["v"].isNotNull())
-    fields = _last_wins_map(F.transform(numeric, lambda e: e["k"]), F.transform(numeric, lambda e: e["v"]))
-    tags = _last_wins_map(tag_keys, tag_vals)
-
-    ok = matches & ~ts_bad
-    return F.struct(
+    line = F.col(line_col)
+    joined = F.regexp_replace(line, LINE_PATTERN, f"$1{_SEP}$2{_SEP}$3{_SEP}$4")
+    parts = df.withColumn(
+        "_lp", F.when(~line.contains(_SEP), F.split(joined, _SEP, -1))
+    ).withColumn("_lp", F.when(F.size("_lp") == 4, F.col("_lp")))
+    ts_text = F.col("_lp")[3]
+    ts_ms = to_epoch_ms(F.when(ts_text != "", ts_text.try_cast("bigint")), precision).cast("bigint")
+    parsed = parts.withColumn("_ts", ts_ms).withColumn(
+        "_ok", F.col("_lp").isNotNull() & ~((ts_text != "") & F.col("_ts").isNull())
+    )
+    tag_text, field_text = F.col("_lp")[1], F.col("_lp")[2]
+    parsed = (
+        parsed.withColumn("_tk", F.transform(F.regexp_extract_all(tag_text, F.lit(TAG_PATTERN), 1), _unescape))
+        .withColumn("_tv", F.transform(F.regexp_extract_all(tag_text, F.lit(TAG_PATTERN), 2), _unescape))
+        .withColumn("_fk", F.transform(F.regexp_extract_all(field_text, F.lit(FIELD_PATTERN), 1), _unescape))
+        .withColumn("_fv", F.transform(F.regexp_extract_all(field_text, F.lit(FIELD_PATTERN), 2), _numeric_value))
+        .withColumn("_num", F.filter(F.arrays_zip(F.col("_fk").alias("k"), F.col("_fv").alias("v")),
+                                     lambda e: e["v"].isNotNull()))
+    )
+    ok = F.col("_ok")
+    return parsed.select(
+        *[c for c in df.columns],
         ok.alias("ok"),
-        F.when(ok, meas).alias("measurement"),
-        F.when(ok, tags).alias("tags"),
-        F.when(ok, fields).alias("fields"),
-        F.when(ok, ts_ms).alias("ts_ms"),
+        F.when(ok, _unescape(F.col("_lp")[0])).alias("measurement"),
+        F.when(ok, _last_wins_map(F.col("_tk"), F.col("_tv"))).alias("tags"),
+        F.when(ok, _last_wins_map(F.transform("_num", lambda e: e["k"]), F.transform("_num", lambda e: e["v"])))
+        .alias("fields"),
+        F.when(ok, F.col("_ts")).alias("ts_ms"),
     )
 
 

@@ -6,8 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricweave.functions.lineproto import is_skipped_line, parse_line, point_key, render_line
+from metricweave.functions.lineproto import is_skipped_line, parse_lines, point_key, render_line
 from metricweave.plans.context import Telemetry
+from metricweave.session import run_folder
+from metricweave.sinks.files import write_table
 from metricweave.specs import CPU, INTERFACE
 
 
@@ -59,11 +61,8 @@ def point_line_render(spark: SparkSession, folder: str) -> DataFrame:
 def parse_point_lines(lines: DataFrame, precision: str = "ms") -> DataFrame:
     """file_name, line_no, ok, measurement, tags, fields, ts_ms per non-blank,
     non-comment line."""
-    return (
-        lines.filter(~is_skipped_line(F.col("line")))
-        .withColumn("_p", parse_line(F.col("line"), precision))
-        .select("file_name", "line_no", F.col("_p.ok").alias("ok"), F.col("_p.measurement").alias("measurement"),
-                F.col("_p.tags").alias("tags"), F.col("_p.fields").alias("fields"), F.col("_p.ts_ms").alias("ts_ms"))
+    return parse_lines(lines.filter(~is_skipped_line(F.col("line"))), "line", precision).select(
+        "file_name", "line_no", "ok", "measurement", "tags", "fields", "ts_ms"
     )
 
 
@@ -96,13 +95,21 @@ def point_roundtrip_mismatches(spark: SparkSession, folder: str) -> DataFrame:
         "seq", "measurement", "ts_ms", tags.alias("tags"), fields.alias("fields"),
         render_line(F.col("measurement"), F.col("tags"), F.col("fields"), F.col("ts_ms")).alias("line"),
     ).filter(F.col("line").isNotNull())
-    parsed = with_line.withColumn("_p", parse_line(F.col("line")))
+    renamed = with_line.select("seq", "line", *[F.col(c).alias(f"src_{c}") for c in
+                                                ("measurement", "tags", "fields", "ts_ms")])
+    # Write the rendered lines once as a table in the shared checkpoint folder
+    # and parse what was written. Without this barrier the optimizer pushes
+    # the final comparison through every projection and re-evaluates
+    # rendering and parsing once per referenced column.
+    staged = run_folder(spark, "rendered-points")
+    write_table(renamed, staged)
+    parsed = parse_lines(spark.read.parquet(staged), "line")
     same = (
-        F.col("_p.ok")
-        & (F.col("_p.measurement") == F.col("measurement"))
-        & (point_key(F.col("_p.tags")) == point_key(F.col("tags")))
-        & (point_key(F.col("_p.fields")) == point_key(F.col("fields")))
-        & F.col("_p.ts_ms").eqNullSafe(F.col("ts_ms"))
+        F.col("ok")
+        & (F.col("measurement") == F.col("src_measurement"))
+        & (point_key(F.col("tags")) == point_key(F.col("src_tags")))
+        & (point_key(F.col("fields")) == point_key(F.col("src_fields")))
+        & F.col("ts_ms").eqNullSafe(F.col("src_ts_ms"))
     )
     return parsed.filter(~F.coalesce(same, F.lit(False))).select("seq", "line")
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from metricweave.functions.lineproto import is_skipped_line, parse_line, render_line
+from metricweave.functions.lineproto import is_skipped_line, parse_lines, render_line
 from metricweave.plans.point_queries import upsert_points
 
 
@@ -48,7 +48,7 @@ LINES = [
 
 def test_parse_lines(spark):
     df = spark.createDataFrame([(i, line) for i, (line, _) in enumerate(LINES)], "i int, line string")
-    got = df.select("i", parse_line(F.col("line")).alias("p")).orderBy("i").collect()
+    got = [{"p": r} for r in parse_lines(df).orderBy("i").collect()]
     for (line, expected), row in zip(LINES, got):
         p = row["p"]
         if expected is None:
@@ -62,8 +62,8 @@ def test_skip_and_precision(spark):
     df = spark.createDataFrame([("",), ("   ",), ("\t",), ("# c",), ("  # c",), ("a x=1 1",)], "line string")
     assert [r[0] for r in df.select(is_skipped_line(F.col("line"))).collect()] == [True] * 5 + [False]
     one = spark.createDataFrame([("a x=1 1702310400216",), ("a x=1 -1500",)], "line string")
-    assert [r[0] for r in one.select(parse_line(F.col("line"), "us")["ts_ms"]).collect()] == [1702310400, -2]
-    assert [r[0] for r in one.select(parse_line(F.col("line"), "s")["ts_ms"]).collect()][1] == -1500000
+    assert [r["ts_ms"] for r in parse_lines(one, "line", "us").collect()] == [1702310400, -2]
+    assert [r["ts_ms"] for r in parse_lines(one, "line", "s").collect()][1] == -1500000
 
 
 def test_upsert_keeps_last_write_per_field(spark):
@@ -87,6 +87,6 @@ def test_upsert_keeps_last_write_per_field(spark):
 def test_boolean_spellings_are_whole_values(spark):
     lines = ["m,id=a b=true,x=1 5", "m b=True,x=2 5", "m b=f,x=3", "m b=FALSE 5", "m b=tru 5"]
     df = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "i int, line string")
-    got = [r["p"] for r in df.select("i", parse_line(F.col("line")).alias("p")).orderBy("i").collect()]
+    got = parse_lines(df).orderBy("i").collect()
     assert [p["ok"] for p in got] == [True, True, True, True, False]
     assert [p["fields"] for p in got[:4]] == [{"x": 1.0}, {"x": 2.0}, {"x": 3.0}, {}]
