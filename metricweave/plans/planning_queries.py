@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from metricweave.functions.decode import is_finite
 from metricweave.plans.context import Telemetry
+from metricweave.session import run_folder
+from metricweave.sinks.files import write_table
 from metricweave.specs import CPU
 
 MINUTE_MS = 60_000
@@ -89,7 +91,11 @@ def device_load_clusters(spark: SparkSession, folder: str, k: int = 4, seed: int
         .groupBy(F.col("inv.device_id").alias("device_id"))
         .agg(F.log10(F.avg("max_bps") + 1).alias("bps_mean_log"), F.log10(F.max("max_bps") + 1).alias("bps_peak_log"))
     )
-    features = cpu.join(traffic, on="device_id", how="outer").na.fill(0.0)
+    # One row per device: staged once, because fitting reads it several times
+    # and every read would otherwise redo the enrichment.
+    staged = run_folder(spark, "load-features")
+    write_table(cpu.join(traffic, on="device_id", how="outer").na.fill(0.0), staged)
+    features = spark.read.parquet(staged)
     cols = ["cpu_mean", "cpu_p95", "bps_mean_log", "bps_peak_log"]
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=cols, outputCol="_raw"),

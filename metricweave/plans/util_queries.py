@@ -9,6 +9,8 @@ from metricweave.functions.decode import floor_ms, is_finite, truncate_ts
 from metricweave.operators.sequence import with_running_sum
 from metricweave.operators.smoothing import with_ewma, with_zscores
 from metricweave.plans.context import Telemetry
+from metricweave.session import run_folder
+from metricweave.sinks.files import write_table
 from metricweave.specs import CPU, INTERFACE
 
 MINUTE_MS = 60_000
@@ -208,7 +210,11 @@ def sustained_high_cpu(spark: SparkSession, folder: str, high_util: float = BUSY
 def cpu_util_ewma(spark: SparkSession, folder: str, alpha: float = 0.2) -> DataFrame:
     """Exponentially smoothed utilisation per id, updated per matched sample."""
     t = Telemetry(spark, folder)
-    return with_ewma(t.matched(CPU).select("seq", "id", "util"), alpha=alpha, buckets=t.buckets,
+    # The pandas passes read the samples twice; stage them once in the shared
+    # checkpoint folder instead of enriching twice.
+    staged = run_folder(spark, "ewma-input")
+    write_table(t.matched(CPU).select("seq", "id", "util"), staged)
+    return with_ewma(spark.read.parquet(staged), alpha=alpha, buckets=t.buckets,
                      bounds=t.seq_bounds).select(
         "seq", "id", "util", "ewma"
     )
