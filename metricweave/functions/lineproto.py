@@ -165,6 +165,16 @@ def render_line(measurement: Column, tags: Column, fields: Column, ts_ms: Column
     return F.when(F.size(field_entries) > 0, line)
 
 
+def has_field(fields: Column) -> Column:
+    """True when a point keeps at least one field (non-NULL and finite), i.e.
+    when ``render_line`` gives a line. Cheap enough to filter on before
+    rendering."""
+    return F.exists(
+        F.map_values(fields),
+        lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))),
+    )
+
+
 def point_key(tags: Column) -> Column:
     """Tags as a key-sorted entry array, usable for grouping and equality."""
     return F.array_sort(F.map_entries(tags))

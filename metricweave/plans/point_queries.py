@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricweave.functions.lineproto import is_skipped_line, parse_lines, point_key, render_line
+from metricweave.functions.lineproto import has_field, is_skipped_line, parse_lines, point_key, render_line
 from metricweave.plans.context import Telemetry
 from metricweave.session import run_folder
 from metricweave.sinks.files import write_table
@@ -46,10 +46,14 @@ def interface_points(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rendered_lines(points: DataFrame) -> DataFrame:
-    """seq, measurement, line for every point that still has a field."""
-    return points.select(
+    """seq, measurement, line for every point that still has a field.
+
+    Points without a field are filtered before rendering, on a cheap test,
+    so the optimizer has no rendered column to push a filter through.
+    """
+    return points.filter(has_field(F.col("fields"))).select(
         "seq", "measurement", render_line(F.col("measurement"), F.col("tags"), F.col("fields"), F.col("ts_ms")).alias("line")
-    ).filter(F.col("line").isNotNull())
+    )
 
 
 def point_line_render(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,10 +95,10 @@ def point_roundtrip_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     t = Telemetry(spark, folder)
     points = cpu_point_frame(t).unionByName(interface_point_frame(t))
     tags, fields = _clean_point(F.col("tags"), F.col("fields"))
-    with_line = points.select(
+    with_line = points.filter(has_field(F.col("fields"))).select(
         "seq", "measurement", "ts_ms", tags.alias("tags"), fields.alias("fields"),
         render_line(F.col("measurement"), F.col("tags"), F.col("fields"), F.col("ts_ms")).alias("line"),
-    ).filter(F.col("line").isNotNull())
+    )
     renamed = with_line.select("seq", "line", *[F.col(c).alias(f"src_{c}") for c in
                                                 ("measurement", "tags", "fields", "ts_ms")])
     # Write the rendered lines once as a table in the shared checkpoint folder
@@ -141,5 +145,12 @@ def upsert_points(parsed: DataFrame) -> DataFrame:
 
 
 def point_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The point store after merging every parsed line with a timestamp."""
-    return upsert_points(point_line_parse(spark, folder))
+    """The point store after merging every parsed line with a timestamp.
+
+    The parsed lines are written once to the shared checkpoint folder and
+    merged from there: the merge reads them in two branches, and each branch
+    would otherwise re-run the parsing for every column it touches.
+    """
+    staged = run_folder(spark, "parsed-points")
+    write_table(point_line_parse(spark, folder), staged)
+    return upsert_points(spark.read.parquet(staged))

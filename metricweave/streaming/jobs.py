@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from metricweave.functions.decode import is_finite, truncate_ts
-from metricweave.functions.lineproto import render_line
+from metricweave.functions.lineproto import has_field, render_line
 from metricweave.operators.derive import DEFAULT_GAP_THRESHOLD_S, elapsed_whole_seconds
 from metricweave.operators.enrich import EFFECTIVE_OPS
 from metricweave.operators.ingest import with_decoded
@@ -98,7 +98,7 @@ def _point_lines(rows: DataFrame, spec: MetricSpec) -> DataFrame:
     else:
         field = F.create_map(F.lit("util"), F.col("util").cast("double"))
     line = render_line(F.lit(spec.measurement), F.create_map(F.lit("id"), F.col("id")), field, F.col("ts_ms"))
-    return rows.select(line.alias("line")).filter(F.col("line").isNotNull())
+    return rows.filter(has_field(field)).select(line.alias("line"))
 
 
 def job_columns(spec: MetricSpec) -> list[str]:
