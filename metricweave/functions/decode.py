@@ -99,10 +99,6 @@ def is_finite(value: Column) -> Column:
     return value.isNotNull() & ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
 
 
-def epoch_ms_to_ts(ms: Column) -> Column:
-    return F.timestamp_millis(ms)
-
-
 def floor_ms(ms: Column, width_ms: int) -> Column:
     """Round epoch milliseconds down to a multiple of ``width_ms`` (UTC-aligned)."""
     return ms - F.pmod(ms, F.lit(width_ms))

@@ -250,15 +250,3 @@ def attach_inventory(
         F.when(F.col("matched"), F.struct(*inv_fields)).alias("inv"),
         F.when(F.col("matched"), F.coalesce("_local_prev", "_carry_prev")).alias("prev"),
     )
-
-
-def flatten_enriched(df: DataFrame, key: str, value_columns, inventory_columns) -> DataFrame:
-    """Matched rows only, inventory columns flattened next to the sample."""
-    return df.filter("matched").select(
-        "seq",
-        key,
-        "ts_ms",
-        *value_columns,
-        *[F.col("inv")[c].alias(c) for c in inventory_columns if c != key],
-        F.col("inv.inv_seq").alias("inv_seq"),
-    )

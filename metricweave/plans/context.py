@@ -82,10 +82,6 @@ class Telemetry:
         """Matched interface samples with in_bps, out_bps and max_bps."""
         return with_rates(self.matched(INTERFACE), bits_per_byte)
 
-    @cached_property
-    def families(self) -> tuple[MetricSpec, MetricSpec]:
-        return (CPU, INTERFACE)
-
 
 def enriched_columns(spec: MetricSpec) -> list:
     """Flattened enriched-sample columns in the published order."""

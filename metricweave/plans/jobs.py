@@ -158,3 +158,47 @@ def load_point_files(spark: SparkSession, folder: str, out_dir: str, precision:
     lines = Telemetry(spark, folder).point_lines()
     bad = staged.filter(~F.col("ok")).select("file_name", "line_no").join(lines, ["file_name", "line_no"])
     write_table(bad, f"{out_dir}/quarantine")
+
+
+def write_inventory_tables(spark: SparkSession, folder: str, out_dir: str) -> dict[str, str]:
+    """Write both current inventory tables (the CPU one with its processing
+    time) under ``out_dir``."""
+    from metricweave.plans.inventory_queries import cpu_inventory_current, interface_inventory_current
+
+    paths = {"cpu": f"{out_dir}/cpu_inventory", "interface": f"{out_dir}/interface_inventory"}
+    write_table(cpu_inventory_current(spark, folder), paths["cpu"])
+    write_table(interface_inventory_current(spark, folder), paths["interface"])
+    return paths
+
+
+def merge_point_files(spark: SparkSession, lines: DataFrame, store_dir: str, *, precision: str = "ms") -> int:
+    """Merge point files into a point store kept as committed versions.
+
+    The store keeps the parsed lines it has applied, keyed by (file_name,
+    line_no), and the points they produce. New lines join the applied set
+    (a line already applied counts once), and the points are rebuilt from the
+    whole set, so merging the same files again leaves the store unchanged.
+    Returns the version written.
+    """
+    from metricweave.plans.point_queries import upsert_points
+    from metricweave.sinks.versioned import latest_version, read_version, write_version
+
+    parsed = parse_point_lines(lines, precision).filter("ok")
+    applied_root, points_root = f"{store_dir}/applied", f"{store_dir}/points"
+    last = latest_version(spark, applied_root)
+    if last is not None:
+        parsed = read_version(spark, applied_root, last).unionByName(parsed)
+    applied = parsed.dropDuplicates(["file_name", "line_no"])
+    version = 0 if last is None else last + 1
+    write_version(applied, applied_root, version)
+    write_version(upsert_points(read_version(spark, applied_root, version)), points_root, version)
+    return version
+
+
+def read_point_store(spark: SparkSession, store_dir: str) -> DataFrame:
+    from metricweave.sinks.versioned import latest_version, read_version
+
+    v = latest_version(spark, f"{store_dir}/points")
+    if v is None:
+        raise FileNotFoundError(f"no committed point store under {store_dir}")
+    return read_version(spark, f"{store_dir}/points", v)

@@ -66,3 +66,36 @@ def test_point_file_load_quarantines_bad_lines(spark, data_dir, scratch_dir):
     bad = spark.read.parquet(f"{scratch_dir}/quarantine")
     assert good > 0 and bad.count() > 0
     assert set(bad.columns) == {"file_name", "line_no", "line"}
+
+
+def test_inventory_tables_written(spark, data_dir, scratch_dir):
+    from metricweave.plans.inventory_queries import interface_inventory_current
+
+    sf = f"{data_dir}/sf0.001"
+    paths = jobs.write_inventory_tables(spark, sf, scratch_dir)
+    cpu = spark.read.parquet(paths["cpu"])
+    assert cpu.filter("t_proctime is null").count() == 0 and cpu.count() > 0
+    assert spark.read.parquet(paths["interface"]).count() == interface_inventory_current(spark, sf).count()
+
+
+def test_point_store_merge_is_idempotent(spark, data_dir, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from metricweave.plans.point_queries import point_upsert_job
+    from metricweave.sources.tables import read_point_lines, table_path
+
+    sf = f"{data_dir}/sf0.001"
+    lines = read_point_lines(spark, table_path(sf, "point_lines"))
+    first_file = lines.agg(F.min("file_name")).first()[0]
+    jobs.merge_point_files(spark, lines.filter(F.col("file_name") == first_file), scratch_dir)
+    jobs.merge_point_files(spark, lines, scratch_dir)
+    once = jobs.read_point_store(spark, scratch_dir)
+    jobs.merge_point_files(spark, lines, scratch_dir)
+    twice = jobs.read_point_store(spark, scratch_dir)
+    expected = point_upsert_job(spark, sf)
+
+    def rows(df):
+        return sorted((r["measurement"], tuple(sorted(r["tags"].items())), r["ts_ms"],
+                       tuple(sorted(r["fields"].items())), r["writes"]) for r in df.collect())
+
+    assert rows(once) == rows(twice) == rows(expected)
