@@ -2,9 +2,14 @@
 
 Each job has a query form (returning the job rows as a DataFrame) and
 a ``run_*`` form that writes the outputs. The run forms write the enrichment
-once to a staging table under the output folder and derive points, gap log and
-drop log from it, so the expensive step is neither recomputed per output nor
-lost with an executor: the staged files cut the lineage.
+once to a staging table in the shared checkpoint folder and derive points, gap
+log and drop log from it, so the expensive step is neither recomputed per
+output nor lost with an executor: the staged files cut the lineage.
+
+Outputs are append-only: every run adds a new committed version of each
+output folder (``<output>/v=<n>-<token>``) and nothing is deleted; readers
+take the newest version (``sinks.versioned.read_latest``). Re-running a job
+over the same input therefore yields the same newest table.
 """
 
 from __future__ import annotations
@@ -19,7 +24,9 @@ from metricweave.operators.enrich import attach_inventory
 from metricweave.operators.ingest import decode_landing, decoded_samples, rejected_records, strict
 from metricweave.plans.context import Telemetry
 from metricweave.plans.point_queries import parse_point_lines, rendered_lines
-from metricweave.sinks.files import write_lines, write_table
+from metricweave.session import run_folder
+from metricweave.sinks.files import write_table
+from metricweave.sinks.versioned import latest_version, read_latest, read_version, write_version
 from metricweave.specs import CPU, INTERFACE, MetricSpec
 
 CPU_JOB_COLUMNS = ["seq", "id", "ts_ms", "util", "prev_ts_ms", "is_gap"]
@@ -74,26 +81,27 @@ def cpu_util_backfill_job(spark: SparkSession, folder: str, window_start="2026-1
     return backfill_frame(spark, folder, window_start, window_end).drop("kafka_ts")
 
 
-def run_cpu_util_backfill(spark: SparkSession, folder: str, out_dir: str, window_start, window_end) -> None:
-    """Replace the window's rows in a job output partitioned by arrival minute.
+def run_cpu_util_backfill(spark: SparkSession, folder: str, out_dir: str, window_start, window_end) -> int:
+    """Replace the window's rows in the job output, leaving other rows as they were.
 
-    Dynamic partition overwrite rewrites only the minutes present in the
-    window, so other output stays untouched. Window bounds must fall on whole
-    minutes.
+    The output is versioned: the new version holds the previous version's
+    rows outside the window plus the recomputed window. Returns the version.
     """
     start, end = _utc(window_start), _utc(window_end)
-    if start.second or start.microsecond or end.second or end.microsecond:
-        raise ValueError("backfill windows must start and end on whole minutes")
-    rows = backfill_frame(spark, folder, start, end).withColumn(
-        "arrival_minute", F.date_format(F.date_trunc("minute", "kafka_ts"), "yyyy-MM-dd'T'HH:mm")
-    ).drop("kafka_ts")
-    write_table(rows, f"{out_dir}/rows", partition_by=["arrival_minute"], dynamic=True)
+    fresh = backfill_frame(spark, folder, start, end)
+    root = f"{out_dir}/rows"
+    if latest_version(spark, root) is not None:
+        kept = read_latest(spark, root).filter((F.col("kafka_ts") < F.lit(start)) | (F.col("kafka_ts") >= F.lit(end)))
+        fresh = kept.unionByName(fresh)
+    return write_version(fresh, root)
 
 
-def _stage(attached: DataFrame, path: str) -> DataFrame:
-    """Write the enrichment once and read it back; later outputs reuse the files."""
-    write_table(attached, path)
-    return attached.sparkSession.read.parquet(path)
+def _stage(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder in the shared checkpoint folder and
+    read it back; later outputs reuse the files."""
+    path = run_folder(df.sparkSession, name)
+    write_table(df, path)
+    return df.sparkSession.read.parquet(path)
 
 
 def run_family_batch(spark: SparkSession, folder: str, out_dir: str, spec: MetricSpec, *,
@@ -113,8 +121,8 @@ def run_family_batch(spark: SparkSession, folder: str, out_dir: str, spec: Metri
     if mode == "strict":
         strict(rejects).write.format("noop").mode("overwrite").save()
     else:
-        write_table(rejects, f"{out_dir}/quarantine")
-    staged = _stage(t.attached(spec), f"{out_dir}/_staged_enrichment")
+        write_version(rejects, f"{out_dir}/quarantine")
+    staged = _stage(t.attached(spec), f"staged-{spec.family}-enrichment")
     matched = with_gaps(staged.filter("matched"), threshold_s)
     if spec is INTERFACE:
         matched = with_rates(matched, bits_per_byte)
@@ -125,11 +133,11 @@ def run_family_batch(spark: SparkSession, folder: str, out_dir: str, spec: Metri
         field = F.create_map(F.lit("util"), F.col("util").cast("double"))
     points = matched.select("seq", F.lit(spec.measurement).alias("measurement"), "ts_ms",
                             F.create_map(F.lit("id"), F.col("id")).alias("tags"), field.alias("fields"))
-    write_table(rows, f"{out_dir}/rows")
-    write_lines(rendered_lines(points).select("line"), f"{out_dir}/points")
-    write_table(matched.filter("is_gap").select("seq", "id", "ts_ms", "prev_ts_ms", "gap_ms"), f"{out_dir}/gaps")
-    write_table(staged.filter(~F.col("matched")).select("seq", "id", "ts_ms", *spec.value_columns, "reason"),
-                f"{out_dir}/unmatched")
+    write_version(rows, f"{out_dir}/rows")
+    write_version(rendered_lines(points).select("line"), f"{out_dir}/points", fmt="text", compression="gzip")
+    write_version(matched.filter("is_gap").select("seq", "id", "ts_ms", "prev_ts_ms", "gap_ms"), f"{out_dir}/gaps")
+    write_version(staged.filter(~F.col("matched")).select("seq", "id", "ts_ms", *spec.value_columns, "reason"),
+                  f"{out_dir}/unmatched")
     return {k: f"{out_dir}/{k}" for k in ("rows", "points", "gaps", "unmatched", "quarantine")}
 
 
@@ -137,27 +145,28 @@ def land_messages(spark: SparkSession, folder: str, out_dir: str) -> None:
     """Land both topics as one typed table partitioned by topic and arrival
     hour, with undecodable records (raw payload kept) in ``quarantine/``.
 
-    Dynamic partition overwrite makes a re-run over the same input replace the
-    same partitions with the same rows.
+    Each run adds a version; a re-run over the same input adds an identical
+    one, so the newest table is unchanged.
     """
     landed = decode_landing(Telemetry(spark, folder).all_messages(), [CPU, INTERFACE]).withColumn(
         "hour", F.date_format(F.date_trunc("hour", "kafka_ts"), "yyyy-MM-dd'T'HH")
     )
-    write_table(landed.drop("reason", "payload"), f"{out_dir}/metrics", partition_by=["topic", "hour"], dynamic=True)
-    write_table(landed.filter(~F.col("ok")).select("topic", "kafka_partition", "kafka_offset", "seq", "payload",
-                                                  "reason", "hour"),
-                f"{out_dir}/quarantine", partition_by=["topic", "hour"], dynamic=True)
+    landed = _stage(landed, "landing")
+    write_version(landed.drop("reason", "payload"), f"{out_dir}/metrics", partition_by=["topic", "hour"])
+    write_version(landed.filter(~F.col("ok")).select("topic", "kafka_partition", "kafka_offset", "seq", "payload",
+                                                    "reason", "hour"),
+                  f"{out_dir}/quarantine", partition_by=["topic", "hour"])
 
 
 def load_point_files(spark: SparkSession, folder: str, out_dir: str, precision: str = "ms") -> None:
     """Write valid point lines as a table and invalid ones, with file name and
     line number, to ``quarantine/``."""
     parsed = parse_point_lines(Telemetry(spark, folder).point_lines(), precision)
-    staged = _stage(parsed, f"{out_dir}/_staged_parse")
-    write_table(staged.filter("ok").drop("ok"), f"{out_dir}/points")
+    staged = _stage(parsed, "parsed-point-files")
+    write_version(staged.filter("ok").drop("ok"), f"{out_dir}/points")
     lines = Telemetry(spark, folder).point_lines()
     bad = staged.filter(~F.col("ok")).select("file_name", "line_no").join(lines, ["file_name", "line_no"])
-    write_table(bad, f"{out_dir}/quarantine")
+    write_version(bad, f"{out_dir}/quarantine")
 
 
 def write_inventory_tables(spark: SparkSession, folder: str, out_dir: str) -> dict[str, str]:
@@ -166,8 +175,8 @@ def write_inventory_tables(spark: SparkSession, folder: str, out_dir: str) -> di
     from metricweave.plans.inventory_queries import cpu_inventory_current, interface_inventory_current
 
     paths = {"cpu": f"{out_dir}/cpu_inventory", "interface": f"{out_dir}/interface_inventory"}
-    write_table(cpu_inventory_current(spark, folder), paths["cpu"])
-    write_table(interface_inventory_current(spark, folder), paths["interface"])
+    write_version(cpu_inventory_current(spark, folder), paths["cpu"])
+    write_version(interface_inventory_current(spark, folder), paths["interface"])
     return paths
 
 
@@ -181,7 +190,6 @@ def merge_point_files(spark: SparkSession, lines: DataFrame, store_dir: str, *,
     Returns the version written.
     """
     from metricweave.plans.point_queries import upsert_points
-    from metricweave.sinks.versioned import latest_version, read_version, write_version
 
     parsed = parse_point_lines(lines, precision).filter("ok")
     applied_root, points_root = f"{store_dir}/applied", f"{store_dir}/points"
@@ -196,9 +204,4 @@ def merge_point_files(spark: SparkSession, lines: DataFrame, store_dir: str, *,
 
 
 def read_point_store(spark: SparkSession, store_dir: str) -> DataFrame:
-    from metricweave.sinks.versioned import latest_version, read_version
-
-    v = latest_version(spark, f"{store_dir}/points")
-    if v is None:
-        raise FileNotFoundError(f"no committed point store under {store_dir}")
-    return read_version(spark, f"{store_dir}/points", v)
+    return read_latest(spark, f"{store_dir}/points")

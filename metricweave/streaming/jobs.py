@@ -3,9 +3,10 @@ inventory sync.
 
 Sources are the bus (Kafka) or landed files read as a file stream; both yield
 the message schema. Every query gets its own checkpoint location. Sinks write
-through ``foreachBatch`` into folders keyed by batch id, so a micro-batch that
-is replayed after a failure overwrites exactly what it wrote before: delivery
-is at least once, output is exactly once.
+through ``foreachBatch`` into attempt folders under ``batch=<id>``; a batch
+whose output is already committed is not written again, and readers take one
+committed attempt per batch. Delivery is at least once, output exactly once,
+and nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -19,12 +20,22 @@ from metricweave.functions.lineproto import has_field, render_line
 from metricweave.operators.derive import DEFAULT_GAP_THRESHOLD_S, elapsed_whole_seconds
 from metricweave.operators.enrich import EFFECTIVE_OPS
 from metricweave.operators.ingest import with_decoded
-from metricweave.sinks.files import write_lines, write_table
-from metricweave.sinks.versioned import latest_version, read_version, version_exists, write_version
+from metricweave.sinks.versioned import (
+    batch_committed,
+    committed_batch_paths,
+    latest_version,
+    read_batches,
+    read_version,
+    version_exists,
+    write_batch,
+    write_version,
+)
 from metricweave.specs import INTERFACE, MESSAGE_SCHEMA, MetricSpec
 from metricweave.streaming.enrich_stream import enrich_stream
 
 MINUTE_MS = 60_000
+# Partial minute sums written per micro-batch.
+PARTIALS_SCHEMA = "id string, samples bigint, finite bigint, util_sum double, minute string"
 
 
 def read_message_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -129,18 +140,22 @@ def start_enrichment_job(
     enriched = enrich_stream(messages, changes, spec)
     spark = messages.sparkSession
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        part = f"batch={batch_id}"
-        write_table(batch, f"{out_dir}/enriched/{part}")
-        staged = spark.read.parquet(f"{out_dir}/enriched/{part}")
+    def write_outputs(batch: DataFrame, batch_id: int) -> None:
+        def once(name: str, make, **kw) -> None:
+            root = f"{out_dir}/{name}"
+            if not batch_committed(spark, root, batch_id):
+                write_batch(make(), root, batch_id, **kw)
+
+        once("enriched", lambda: batch)
+        staged = spark.read.parquet(committed_batch_paths_for(spark, f"{out_dir}/enriched", batch_id))
         rows = _job_rows(staged, spec, threshold_s, bits_per_byte)
-        write_table(rows.select(*job_columns(spec)), f"{out_dir}/rows/{part}")
-        write_lines(_point_lines(rows, spec), f"{out_dir}/points/{part}")
-        write_table(rows.filter("is_gap").select("seq", "id", "ts_ms", "prev_ts_ms", "gap_ms"), f"{out_dir}/gaps/{part}")
-        write_table(staged.filter(~F.col("matched")).select("seq", "id", "ts_ms", *spec.value_columns, "reason"),
-                    f"{out_dir}/unmatched/{part}")
+        once("rows", lambda: rows.select(*job_columns(spec)))
+        once("points", lambda: _point_lines(rows, spec), fmt="text", compression="gzip")
+        once("gaps", lambda: rows.filter("is_gap").select("seq", "id", "ts_ms", "prev_ts_ms", "gap_ms"))
+        once("unmatched", lambda: staged.filter(~F.col("matched")).select(
+            "seq", "id", "ts_ms", *spec.value_columns, "reason"))
 
-    writer = enriched.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
+    writer = enriched.writeStream.foreachBatch(write_outputs).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
 
@@ -163,8 +178,16 @@ def start_quarantine_stream(messages: DataFrame, spec: MetricSpec, out_dir: str,
     return writer.start()
 
 
+def committed_batch_paths_for(spark: SparkSession, root: str, batch_id: int) -> str:
+    """The committed attempt folder of one batch."""
+    for path in committed_batch_paths(spark, root):
+        if f"/batch={batch_id}/" in path:
+            return path
+    raise FileNotFoundError(f"batch {batch_id} not committed under {root}")
+
+
 def read_job_rows(spark: SparkSession, out_dir: str, spec: MetricSpec) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/rows").select(*job_columns(spec))
+    return read_batches(spark, f"{out_dir}/rows").select(*job_columns(spec))
 
 
 def start_minute_rollup(
@@ -179,28 +202,30 @@ def start_minute_rollup(
     """Per-id, per-minute sample count and mean finite utilisation, updated
     every micro-batch; late samples fold into their own minute.
 
-    Each batch writes its partial sums under ``partials/`` partitioned by
-    minute and the refreshed totals of the minutes it touched under
-    ``updates/batch=<id>``; only those minutes' partitions are read back.
+    Each batch writes its partial sums under ``partials/`` and the refreshed
+    totals of the minutes it touched under ``updates/``; the refresh reads the
+    partials of earlier batches (a compaction of old partials is not built
+    yet).
     """
     enriched = enrich_stream(messages, changes, spec)
     spark = messages.sparkSession
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
+    def write_outputs(batch: DataFrame, batch_id: int) -> None:
         m = batch.filter("matched")
         u = F.when(is_finite(F.col("util")), F.col("util").cast("double"))
         partial = m.groupBy("id", F.date_format(truncate_ts(F.col("ts_ms"), MINUTE_MS), "yyyy-MM-dd'T'HH:mm").alias("minute")).agg(
             F.count(F.lit(1)).alias("samples"), F.count(u).alias("finite"), F.sum(u).alias("util_sum")
-        ).withColumn("batch", F.lit(batch_id))
-        path = f"{out_dir}/partials"
-        write_table(partial, path, partition_by=["minute", "batch"], dynamic=True)
-        # Re-read only the touched minutes: the join on the partition column
-        # lets dynamic partition pruning skip every other minute folder.
+        )
+        root = f"{out_dir}/partials"
+        if not batch_committed(spark, root, batch_id):
+            write_batch(partial, root, batch_id)
+        # Refresh the totals of the minutes this batch touched.
         touched = partial.select("minute").distinct()
-        totals = minute_totals(spark.read.parquet(path).join(touched, on="minute", how="left_semi"))
-        write_table(totals, f"{out_dir}/updates/batch={batch_id}")
+        totals = minute_totals(read_batches(spark, root, PARTIALS_SCHEMA).join(touched, on="minute", how="left_semi"))
+        if not batch_committed(spark, f"{out_dir}/updates", batch_id):
+            write_batch(totals, f"{out_dir}/updates", batch_id)
 
-    writer = enriched.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
+    writer = enriched.writeStream.foreachBatch(write_outputs).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="2 seconds")
     return writer.start()
 
@@ -218,7 +243,7 @@ def minute_totals(partials: DataFrame) -> DataFrame:
 
 
 def read_minute_rollup(spark: SparkSession, out_dir: str) -> DataFrame:
-    return minute_totals(spark.read.parquet(f"{out_dir}/partials"))
+    return minute_totals(read_batches(spark, f"{out_dir}/partials", PARTIALS_SCHEMA))
 
 
 def start_inventory_sync(
@@ -254,7 +279,7 @@ def start_inventory_sync(
         latest = merged.groupBy(*key_columns).agg(
             F.max_by(F.struct("deleted", "inv_seq", *others), F.col("inv_seq")).alias("_r")
         )
-        write_version(latest.select(*key_columns, "_r.*"), target_dir, batch_id)
+        write_version(latest.select(*key_columns, "_r.*"), target_dir, batch_id)  # v=<batch id>
 
     writer = changes.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="2 seconds")

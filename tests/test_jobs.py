@@ -5,27 +5,29 @@ import pytest
 from metricweave.plans import jobs
 from metricweave.plans.enrichment_queries import cpu_unmatched_samples
 from metricweave.plans.ingest_queries import message_rejects
+from metricweave.sinks.versioned import latest_path, read_latest
 from metricweave.specs import CPU, INTERFACE
 
 
 def test_family_batch_outputs(spark, data_dir, scratch_dir):
     sf = f"{data_dir}/sf0.001"
     out = jobs.run_family_batch(spark, sf, f"{scratch_dir}/cpu", CPU)
-    rows = spark.read.parquet(out["rows"])
+    rows = read_latest(spark, out["rows"])
     assert rows.exceptAll(jobs.cpu_util_batch_job(spark, sf)).count() == 0
-    assert spark.read.parquet(out["unmatched"]).count() == cpu_unmatched_samples(spark, sf).count()
-    assert spark.read.parquet(out["gaps"]).count() == rows.filter("is_gap").count()
-    lines = spark.read.text(out["points"])
+    assert read_latest(spark, out["unmatched"]).count() == cpu_unmatched_samples(spark, sf).count()
+    assert read_latest(spark, out["gaps"]).count() == rows.filter("is_gap").count()
+    lines = spark.read.text(latest_path(spark, out["points"]))
     assert 0 < lines.count() <= rows.count()
     rejects = message_rejects(spark, sf).filter(f"topic = '{CPU.topic}'")
-    assert spark.read.parquet(out["quarantine"]).count() == rejects.count()
+    assert read_latest(spark, out["quarantine"]).count() == rejects.count()
 
 
 def test_interface_batch_skips_points_without_field(spark, data_dir, scratch_dir):
     sf = f"{data_dir}/sf0.001"
     out = jobs.run_family_batch(spark, sf, f"{scratch_dir}/intf", INTERFACE)
-    rows = spark.read.parquet(out["rows"])
-    assert spark.read.text(out["points"]).count() == rows.filter("max_bps is not null and not isnan(max_bps)").count()
+    rows = read_latest(spark, out["rows"])
+    points = spark.read.text(latest_path(spark, out["points"]))
+    assert points.count() == rows.filter("max_bps is not null and not isnan(max_bps)").count()
 
 
 def test_strict_mode_fails_on_reject(spark, data_dir, scratch_dir):
@@ -36,24 +38,26 @@ def test_strict_mode_fails_on_reject(spark, data_dir, scratch_dir):
 def test_landing_is_idempotent(spark, data_dir, scratch_dir):
     sf = f"{data_dir}/sf0.001"
     jobs.land_messages(spark, sf, scratch_dir)
-    spark.read.parquet(f"{scratch_dir}/metrics").write.parquet(f"{scratch_dir}/first")
+    first = read_latest(spark, f"{scratch_dir}/metrics")
+    first_path = latest_path(spark, f"{scratch_dir}/metrics")
     jobs.land_messages(spark, sf, scratch_dir)
-    first = spark.read.parquet(f"{scratch_dir}/first")
-    second = spark.read.parquet(f"{scratch_dir}/metrics")
+    second = read_latest(spark, f"{scratch_dir}/metrics")
+    assert latest_path(spark, f"{scratch_dir}/metrics") != first_path
     # Spark compares NaN equal to NaN, so exceptAll checks the rows exactly.
     assert first.count() == second.count()
     assert first.exceptAll(second).count() == 0 and second.exceptAll(first).count() == 0
-    assert spark.read.parquet(f"{scratch_dir}/quarantine").count() == message_rejects(spark, sf).count()
+    assert read_latest(spark, f"{scratch_dir}/quarantine").count() == message_rejects(spark, sf).count()
 
 
 def test_backfill_replaces_only_its_window(spark, data_dir, scratch_dir):
     sf = f"{data_dir}/sf0.001"
     jobs.run_cpu_util_backfill(spark, sf, scratch_dir, "2026-11-02 00:00:00", "2026-11-02 01:00:00")
     jobs.run_cpu_util_backfill(spark, sf, scratch_dir, "2026-11-02 01:00:00", "2026-11-02 01:30:00")
-    before = spark.read.parquet(f"{scratch_dir}/rows").count()
+    before = read_latest(spark, f"{scratch_dir}/rows")
     jobs.run_cpu_util_backfill(spark, sf, scratch_dir, "2026-11-02 01:00:00", "2026-11-02 01:30:00")
-    after = spark.read.parquet(f"{scratch_dir}/rows")
-    assert after.count() == before
+    after = read_latest(spark, f"{scratch_dir}/rows")
+    assert after.count() == before.count() > 0
+    assert after.exceptAll(before).count() == 0
     window = jobs.cpu_util_backfill_job(spark, sf)
     batch = jobs.cpu_util_batch_job(spark, sf)
     assert window.exceptAll(batch).count() == 0
@@ -62,8 +66,8 @@ def test_backfill_replaces_only_its_window(spark, data_dir, scratch_dir):
 def test_point_file_load_quarantines_bad_lines(spark, data_dir, scratch_dir):
     sf = f"{data_dir}/sf0.001"
     jobs.load_point_files(spark, sf, scratch_dir)
-    good = spark.read.parquet(f"{scratch_dir}/points").count()
-    bad = spark.read.parquet(f"{scratch_dir}/quarantine")
+    good = read_latest(spark, f"{scratch_dir}/points").count()
+    bad = read_latest(spark, f"{scratch_dir}/quarantine")
     assert good > 0 and bad.count() > 0
     assert set(bad.columns) == {"file_name", "line_no", "line"}
 
@@ -73,9 +77,9 @@ def test_inventory_tables_written(spark, data_dir, scratch_dir):
 
     sf = f"{data_dir}/sf0.001"
     paths = jobs.write_inventory_tables(spark, sf, scratch_dir)
-    cpu = spark.read.parquet(paths["cpu"])
+    cpu = read_latest(spark, paths["cpu"])
     assert cpu.filter("t_proctime is null").count() == 0 and cpu.count() > 0
-    assert spark.read.parquet(paths["interface"]).count() == interface_inventory_current(spark, sf).count()
+    assert read_latest(spark, paths["interface"]).count() == interface_inventory_current(spark, sf).count()
 
 
 def test_point_store_merge_is_idempotent(spark, data_dir, scratch_dir):
