@@ -1,7 +1,6 @@
 """Arrival-order enrichment: the golden scenario, rates and a model check."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from metricweave.operators.derive import with_gaps, with_rates
 from metricweave.operators.enrich import attach_inventory
