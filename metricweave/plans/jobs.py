@@ -19,6 +19,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metricweave.functions.decode import payload_tokens
 from metricweave.operators.derive import DEFAULT_GAP_THRESHOLD_S, with_gaps, with_rates
 from metricweave.operators.enrich import attach_inventory
 from metricweave.operators.ingest import decode_landing, decoded_samples, rejected_records, strict
@@ -67,10 +68,15 @@ def backfill_frame(spark: SparkSession, folder: str, window_start, window_end,
     if last_seq is None:
         return spark.createDataFrame([], "seq bigint, id string, ts_ms bigint, util float, "
                                          "prev_ts_ms bigint, is_gap boolean, kafka_ts timestamp")
-    samples = decoded_samples(msgs.filter(F.col("seq") <= last_seq), CPU, distinct=False, keep=("kafka_ts",))
+    upto = msgs.filter(F.col("seq") <= last_seq)
+    samples = decoded_samples(upto, CPU, distinct=False, keep=("kafka_ts",))
     changes = t.changes(CPU).filter(F.col("seq") <= last_seq)
-    attached = attach_inventory(samples, changes, inventory_columns=CPU.inventory_columns,
-                                value_columns=CPU.value_columns, buckets=t.buckets)
+    lo = t.seq_bounds[0]
+    attached = attach_inventory(
+        samples, changes, inventory_columns=CPU.inventory_columns, value_columns=CPU.value_columns,
+        buckets=t.buckets, seq_bounds=(lo, last_seq),
+        sample_keys=upto.select("seq", F.get(payload_tokens(F.col("payload")), 1).alias("id")),
+    )
     rows = with_gaps(attached.filter("matched"), threshold_s)
     return rows.filter(in_window).select(*CPU_JOB_COLUMNS, "kafka_ts")
 
