@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 
 from metricweave.functions.decode import payload_tokens
 from metricweave.operators.derive import DEFAULT_GAP_THRESHOLD_S, with_gaps, with_rates
-from metricweave.operators.enrich import attach_inventory
+from metricweave.operators.enrich import attach_inventory, default_buckets
 from metricweave.operators.ingest import decoded_samples
 from metricweave.sources.tables import family_changes, family_messages, read_point_lines, table_path
 from metricweave.specs import CPU, INTERFACE, MetricSpec
 
 
+ROWS_PER_BUCKET = 100_000
+
+
 class Telemetry:
     """Lazily built DataFrames over one folder of landed tables."""
 
@@ -45,15 +48,30 @@ class Telemetry:
         return decoded_samples(self.messages(spec), spec, distinct=distinct, keep=keep)
 
     @cached_property
-    def seq_bounds(self) -> tuple[int | None, int | None]:
-        """Smallest and largest seq over the raw feeds: one scan of four seq
-        columns, no decoding. Every frame derived from the feeds lies inside."""
+    def _feed_stats(self) -> tuple[int | None, int | None, int]:
         frames = [self.messages(CPU), self.messages(INTERFACE), self.changes(CPU), self.changes(INTERFACE)]
         seqs = frames[0].select("seq")
         for f in frames[1:]:
             seqs = seqs.unionByName(f.select("seq"))
-        row = seqs.agg(F.min("seq"), F.max("seq")).first()
-        return row[0], row[1]
+        row = seqs.agg(F.min("seq"), F.max("seq"), F.count(F.lit(1))).first()
+        return row[0], row[1], row[2]
+
+    @property
+    def seq_bounds(self) -> tuple[int | None, int | None]:
+        """Smallest and largest seq over the raw feeds: one scan of four seq
+        columns, no decoding. Every frame derived from the feeds lies inside."""
+        lo, hi, _ = self._feed_stats
+        return lo, hi
+
+    @property
+    def bucket_count(self) -> int:
+        """Seq buckets per key: one per ``ROWS_PER_BUCKET`` feed rows, at most
+        twice the shuffle parallelism. Small inputs stay in one bucket; large
+        ones split a hot key over as many tasks as the cluster runs at once."""
+        if self.buckets:
+            return self.buckets
+        _, _, rows = self._feed_stats
+        return max(1, min(default_buckets(self.spark), rows // ROWS_PER_BUCKET))
 
     def attached(self, spec: MetricSpec) -> DataFrame:
         """Every distinct decoded sample with matched, reason, inv and prev."""
@@ -63,7 +81,7 @@ class Telemetry:
                 self.changes(spec),
                 inventory_columns=spec.inventory_columns,
                 value_columns=spec.value_columns,
-                buckets=self.buckets,
+                buckets=self.bucket_count,
                 seq_bounds=self.seq_bounds,
                 sample_keys=self.messages(spec).select(
                     "seq", F.get(payload_tokens(F.col("payload")), 1).alias("id")

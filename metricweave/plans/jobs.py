@@ -74,7 +74,7 @@ def backfill_frame(spark: SparkSession, folder: str, window_start, window_end,
     lo = t.seq_bounds[0]
     attached = attach_inventory(
         samples, changes, inventory_columns=CPU.inventory_columns, value_columns=CPU.value_columns,
-        buckets=t.buckets, seq_bounds=(lo, last_seq),
+        buckets=t.bucket_count, seq_bounds=(lo, last_seq),
         sample_keys=upto.select("seq", F.get(payload_tokens(F.col("payload")), 1).alias("id")),
     )
     rows = with_gaps(attached.filter("matched"), threshold_s)
