@@ -13,23 +13,40 @@ from metricweave.llm.fingerprints import MinHasher
 from metricweave.llm.tables import staged
 
 
+_BITS = 1 << 26
+
+
+def id_filter(ids: DataFrame) -> np.ndarray:
+    """A Bloom filter of 8 MB over ``doc_id``: a bit for each hash that occurs, 64 to a word."""
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(_BITS))
+    words = ids.select(bit.alias("bit")).selectExpr("bit >> 6 as word", "1L << cast(bit & 63 as int) as bits")
+    found = words.groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
+    table = np.zeros(_BITS // 64, np.int64)
+    table[found["word"].to_numpy()] = found["bits"].to_numpy()
+    return table
+
+
 def confirmed_links(docs: DataFrame, pairs: DataFrame, hasher: MinHasher, percent: int = 80) -> DataFrame:
     """The ``pairs`` (a, b) of doc_id whose shingle sets share at least ``percent`` of their union.
 
-    Only documents that occur in a pair are read again. ``doc_id`` must be unique.
+    The documents are read again, and the sets made of those that the pairs name.
+    A Bloom filter finds these where they are read, so that no text is shuffled;
+    the few others that pass it meet no pair in the joins.
     """
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    wanted = docs.sparkSession.sparkContext.broadcast(id_filter(pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            bit = batch["bit"].to_numpy(zero_copy_only=False)
+            batch = batch.filter(pa.array((wanted.value[bit >> 6] >> (bit & 63)) & 1 == 1))
             hashes, bounds = hasher.shingles(batch["text"])
             distinct = [np.unique(hashes[i:j]) for i, j in zip(bounds[:-1], bounds[1:])]
             ends = np.cumsum([0, *map(len, distinct)])
             values = np.concatenate([*distinct, np.zeros(0, np.uint64)]).view(np.int64)
             yield pa.record_batch([batch["doc_id"], pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)], names=["doc_id", "shingles"])
 
-    wanted = docs.select("doc_id", "text").join(ids, "doc_id", "left_semi")
-    sets = staged(wanted.mapInArrow(sets, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, shingles array<long>"), "shingle-sets")
+    rows = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(_BITS)).alias("bit"))
+    sets = staged(rows.mapInArrow(sets, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, shingles array<long>"), "shingle-sets")
     both = F.size(F.array_intersect("left", "right")).cast("long")
     return (
         pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left")), "a")
