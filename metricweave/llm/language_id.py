@@ -36,8 +36,10 @@ class LanguageModel:
         known n-grams. The likelihood is taken to the power 1 / sqrt(words), as
         the words of a text depend on each other. Without a letter: ``und``, 0.
         """
+        if not self.languages or not any(map(str.isalpha, text or "")):
+            return UNDETERMINED, 0.0
         total, count = np.zeros(len(self.languages)), 0
-        for piece in pieces(text or ""):
+        for piece in pieces(text):
             found = LETTERS.findall(piece.lower())
             count += len(found)
             rows = [self.words.get(word, -1) for word in found]
@@ -50,8 +52,6 @@ class LanguageModel:
                 shares += [shares[at]] * (len(known) - 1)
             if rows:
                 total += np.asarray(shares) @ self.scores[rows]
-        if not count or not self.languages:
-            return UNDETERMINED, 0.0
         likely = np.exp((total - total.max()) / math.sqrt(count))
         best = int(likely.argmax())
         return self.languages[best], float(likely[best] / likely.sum())
