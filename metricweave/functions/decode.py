@@ -27,6 +27,8 @@ LONG_PATTERN = r"^[+-]?[0-9]+\z"
 # Java float literal without hex forms: NaN, Infinity, or digits with optional
 # fraction, exponent and type suffix.
 FLOAT_PATTERN = r"^[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?)\z"
+# Microseconds of a TIMESTAMP are 64-bit; a day is left for rounding down.
+MAX_TS_MS = (2**63 - 1) // 1000 - 86_400_000
 # Java's String.trim() removes every code point at or below U+0020.
 BLANKS = "".join(chr(c) for c in range(0x21))
 
@@ -107,6 +109,7 @@ def floor_ms(ms: Column, width_ms: int) -> Column:
 def truncate_ts(ts_ms: Column, width_ms: int) -> Column:
     """UTC-aligned bucket start of an epoch-ms column as a TIMESTAMP.
 
-    Works on epoch numbers, so the session time zone plays no part.
+    Works on epoch numbers, so the session time zone plays no part. NULL for
+    times that a TIMESTAMP can't hold, which senders with a broken clock produce.
     """
-    return F.timestamp_millis(floor_ms(ts_ms, width_ms))
+    return F.when(ts_ms.between(-MAX_TS_MS, MAX_TS_MS), F.timestamp_millis(floor_ms(ts_ms, width_ms)))

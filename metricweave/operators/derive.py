@@ -54,18 +54,19 @@ def with_rates(attached: DataFrame, bits_per_byte: float = 8.0) -> DataFrame:
     """Add in_bps, out_bps and max_bps from cumulative byte counters.
 
     Counters are widened from FLOAT to DOUBLE before subtracting. A negative
-    difference is a counter reset and gives NULL for that direction; max_bps is
-    the larger non-NULL rate, NULL without a predecessor or when no time
+    difference is a counter reset and gives NULL for that direction. A late
+    sample, older than its predecessor, has direction rates below zero; max_bps
+    is the larger non-NULL rate, NULL without a predecessor or unless time
     elapsed.
     """
     elapsed = F.try_subtract(F.col("ts_ms"), F.col("prev.ts_ms"))
-    has_time = F.col("matched") & F.col("prev").isNotNull() & (elapsed > 0)
-    in_bps = F.when(has_time, _rate(F.col("in_bytes"), F.col("prev.in_bytes"), elapsed, bits_per_byte))
-    out_bps = F.when(has_time, _rate(F.col("out_bytes"), F.col("prev.out_bytes"), elapsed, bits_per_byte))
+    follows = F.col("matched") & F.col("prev").isNotNull()
+    in_bps = F.when(follows, _rate(F.col("in_bytes"), F.col("prev.in_bytes"), elapsed, bits_per_byte))
+    out_bps = F.when(follows, _rate(F.col("out_bytes"), F.col("prev.out_bytes"), elapsed, bits_per_byte))
     return (
         attached.withColumn("in_bps", in_bps)
         .withColumn("out_bps", out_bps)
-        .withColumn("max_bps", F.greatest("in_bps", "out_bps"))
+        .withColumn("max_bps", F.when(elapsed > 0, F.greatest("in_bps", "out_bps")))
     )
 
 

@@ -163,7 +163,7 @@ def attach_inventory(
 
     # 1. last change per (key, bucket), carried into every later bucket. The
     #    summary keeps only the change's seq (fixed-width, so a hash
-    #    aggregate); the carried row is fetched from the change feed by seq.
+    #    aggregate); the carried row is fetched from the change feed by key and seq.
     keys_src = samples if sample_keys is None else sample_keys
     summary_rows = keys_src.select(
         F.col(key).alias("_k"), "seq", F.lit(True).alias("_is_sample"), F.lit(0).alias("_up")
@@ -183,8 +183,8 @@ def attach_inventory(
     ).filter(F.col("_carry_seq").isNotNull())
     # Repeated changes yield identical carry rows, removed by the in-bucket
     # de-duplication below.
-    change_rows = c_rows.select(F.col("seq").alias("_carry_seq"), F.col("_c"))
-    carry = carried_seq.join(change_rows, on="_carry_seq", how="inner").select(
+    change_rows = c_rows.select("_k", F.col("seq").alias("_carry_seq"), "_c")
+    carry = carried_seq.join(change_rows, on=["_k", "_carry_seq"], how="inner").select(
         "_k",
         F.lit(_MIN_SEQ).cast("bigint").alias("seq"),
         F.lit(False).alias("_is_sample"),

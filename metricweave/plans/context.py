@@ -7,20 +7,18 @@ the drops plans the expensive step a single time.
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricweave.functions.decode import payload_tokens
 from metricweave.operators.derive import DEFAULT_GAP_THRESHOLD_S, with_gaps, with_rates
-from metricweave.operators.enrich import attach_inventory, default_buckets
+from metricweave.operators.enrich import attach_inventory
 from metricweave.operators.ingest import decoded_samples
 from metricweave.sources.tables import family_changes, family_messages, read_point_lines, table_path
 from metricweave.specs import CPU, INTERFACE, MetricSpec
 
 
-ROWS_PER_BUCKET = 100_000
+ROWS_PER_BUCKET = 2_000_000
 
 
 class Telemetry:
@@ -30,7 +28,8 @@ class Telemetry:
         self.spark = spark
         self.folder = folder
         self.buckets = buckets
-        self._attached: dict[str, DataFrame] = {}
+        self._attached: dict[tuple[str, tuple[str, ...]], DataFrame] = {}
+        self._stats: dict[str, tuple] = {}
 
     def messages(self, spec: MetricSpec) -> DataFrame:
         return family_messages(self.spark, self.folder, spec)
@@ -47,47 +46,38 @@ class Telemetry:
     def samples(self, spec: MetricSpec, *, distinct: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
         return decoded_samples(self.messages(spec), spec, distinct=distinct, keep=keep)
 
-    @cached_property
-    def _feed_stats(self) -> tuple[int | None, int | None, int]:
-        frames = [self.messages(CPU), self.messages(INTERFACE), self.changes(CPU), self.changes(INTERFACE)]
-        seqs = frames[0].select("seq")
-        for f in frames[1:]:
-            seqs = seqs.unionByName(f.select("seq"))
-        row = seqs.agg(F.min("seq"), F.max("seq"), F.count(F.lit(1))).first()
-        return row[0], row[1], row[2]
-
-    @property
-    def seq_bounds(self) -> tuple[int | None, int | None]:
-        """Smallest and largest seq over the raw feeds: one scan of four seq
-        columns, no decoding. Every frame derived from the feeds lies inside."""
-        lo, hi, _ = self._feed_stats
-        return lo, hi
-
-    @property
-    def bucket_count(self) -> int:
-        """Seq buckets per key: one per ``ROWS_PER_BUCKET`` feed rows, at most
-        twice the shuffle parallelism. Small inputs stay in one bucket; large
-        ones split a hot key over as many tasks as the cluster runs at once."""
-        if self.buckets:
-            return self.buckets
-        _, _, rows = self._feed_stats
-        return max(1, min(default_buckets(self.spark), rows // ROWS_PER_BUCKET))
-
-    def attached(self, spec: MetricSpec) -> DataFrame:
-        """Every distinct decoded sample with matched, reason, inv and prev."""
-        if spec.family not in self._attached:
-            self._attached[spec.family] = attach_inventory(
-                self.samples(spec, distinct=False),
+    def _feed_stats(self, spec: MetricSpec) -> tuple[int | None, int | None, int]:
+        if spec.family not in self._stats:
+            seqs = self.messages(spec).select("seq").unionByName(self.changes(spec).select("seq"))
+            self._stats[spec.family] = tuple(seqs.agg(F.min("seq"), F.max("seq"), F.count(F.lit(1))).first())
+        return self._stats[spec.family]
+
+    def seq_bounds(self, spec: MetricSpec) -> tuple[int | None, int | None]:
+        """Smallest and largest seq over the family's raw feeds: one scan of two
+        seq columns, no decoding. Every frame derived from the feeds lies inside."""
+        return self._feed_stats(spec)[:2]
+
+    def bucket_count(self, spec: MetricSpec) -> int:
+        """Seq buckets per key: one per ``ROWS_PER_BUCKET`` rows of the family's
+        feeds, so that what one task sorts of a hot key doesn't grow with them."""
+        return self.buckets or max(1, -(-self._feed_stats(spec)[2] // ROWS_PER_BUCKET))
+
+    def attached(self, spec: MetricSpec, keep: tuple[str, ...] = ()) -> DataFrame:
+        """Every distinct decoded sample with matched, reason, inv and prev, and
+        the message columns named in ``keep``."""
+        if (spec.family, keep) not in self._attached:
+            self._attached[spec.family, keep] = attach_inventory(
+                self.samples(spec, distinct=False, keep=keep),
                 self.changes(spec),
                 inventory_columns=spec.inventory_columns,
                 value_columns=spec.value_columns,
-                buckets=self.bucket_count,
-                seq_bounds=self.seq_bounds,
+                buckets=self.bucket_count(spec),
+                seq_bounds=self.seq_bounds(spec),
                 sample_keys=self.messages(spec).select(
                     "seq", F.get(payload_tokens(F.col("payload")), 1).alias("id")
                 ),
             )
-        return self._attached[spec.family]
+        return self._attached[spec.family, keep]
 
     def matched(self, spec: MetricSpec) -> DataFrame:
         return self.attached(spec).filter(F.col("matched"))

@@ -89,17 +89,17 @@ BOTH = f"WITH {CPU_DECODE}, {CPU_ENRICH}, {INTERFACE_DECODE}, {INTERFACE_ENRICH}
 # Interface rates per matched sample (bits per byte 8).
 _INTF_RATES = """intf_r AS (
     SELECT *, ts_ms - prev_ts_ms AS el,
-        CASE WHEN prev_seq IS NOT NULL AND ts_ms - prev_ts_ms > 0
+        CASE WHEN prev_seq IS NOT NULL AND ts_ms - prev_ts_ms <> 0
              AND in_bytes::DOUBLE - prev_in_bytes::DOUBLE >= 0
              AND isfinite((in_bytes::DOUBLE - prev_in_bytes::DOUBLE) * 8 * 1000 / (ts_ms - prev_ts_ms)::DOUBLE)
              THEN (in_bytes::DOUBLE - prev_in_bytes::DOUBLE) * 8 * 1000 / (ts_ms - prev_ts_ms)::DOUBLE END AS in_bps,
-        CASE WHEN prev_seq IS NOT NULL AND ts_ms - prev_ts_ms > 0
+        CASE WHEN prev_seq IS NOT NULL AND ts_ms - prev_ts_ms <> 0
              AND out_bytes::DOUBLE - prev_out_bytes::DOUBLE >= 0
              AND isfinite((out_bytes::DOUBLE - prev_out_bytes::DOUBLE) * 8 * 1000 / (ts_ms - prev_ts_ms)::DOUBLE)
              THEN (out_bytes::DOUBLE - prev_out_bytes::DOUBLE) * 8 * 1000 / (ts_ms - prev_ts_ms)::DOUBLE END AS out_bps
     FROM intf_m
 ), intf_rates AS (
-    SELECT *, CASE WHEN in_bps IS NULL THEN out_bps WHEN out_bps IS NULL THEN in_bps ELSE greatest(in_bps, out_bps) END AS max_bps
+    SELECT *, CASE WHEN el <= 0 THEN NULL WHEN in_bps IS NULL THEN out_bps WHEN out_bps IS NULL THEN in_bps ELSE greatest(in_bps, out_bps) END AS max_bps
     FROM intf_r
 )"""
 

@@ -186,8 +186,8 @@ def reporting_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Per CPU id, runs of matched samples between reporting gaps."""
     t = Telemetry(spark, folder)
     g = t.gaps(CPU).select("seq", "id", "ts_ms", F.col("is_gap").cast("int").alias("_gap"))
-    numbered = with_running_sum(g, ["id"], "seq", "_gap", name="_gaps_so_far", buckets=t.bucket_count,
-                                bounds=t.seq_bounds)
+    numbered = with_running_sum(g, ["id"], "seq", "_gap", name="_gaps_so_far", buckets=t.bucket_count(CPU),
+                                bounds=t.seq_bounds(CPU))
     return numbered.groupBy("id", (F.col("_gaps_so_far") + 1).cast("int").alias("session_no")).agg(
         F.min("seq").alias("first_seq"),
         F.max("seq").alias("last_seq"),

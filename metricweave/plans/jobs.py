@@ -71,10 +71,10 @@ def backfill_frame(spark: SparkSession, folder: str, window_start, window_end,
     upto = msgs.filter(F.col("seq") <= last_seq)
     samples = decoded_samples(upto, CPU, distinct=False, keep=("kafka_ts",))
     changes = t.changes(CPU).filter(F.col("seq") <= last_seq)
-    lo = t.seq_bounds[0]
+    lo = t.seq_bounds(CPU)[0]
     attached = attach_inventory(
         samples, changes, inventory_columns=CPU.inventory_columns, value_columns=CPU.value_columns,
-        buckets=t.bucket_count, seq_bounds=(lo, last_seq),
+        buckets=t.bucket_count(CPU), seq_bounds=(lo, last_seq),
         sample_keys=upto.select("seq", F.get(payload_tokens(F.col("payload")), 1).alias("id")),
     )
     rows = with_gaps(attached.filter("matched"), threshold_s)
@@ -117,7 +117,8 @@ def run_family_batch(spark: SparkSession, folder: str, out_dir: str, spec: Metri
 
     mode 'quarantine' writes undecodable records to ``quarantine/``; 'strict'
     fails the job on the first one. Outputs: ``points/`` (line-protocol text),
-    ``gaps/``, ``unmatched/`` and ``rows/`` (the job rows).
+    ``gaps/``, ``unmatched/`` and ``rows/`` (the job rows with
+    their arrival time, which a backfill needs).
     """
     if mode not in ("quarantine", "strict"):
         raise ValueError("mode must be 'quarantine' or 'strict'")
@@ -128,14 +129,14 @@ def run_family_batch(spark: SparkSession, folder: str, out_dir: str, spec: Metri
         strict(rejects).write.format("noop").mode("overwrite").save()
     else:
         write_version(rejects, f"{out_dir}/quarantine")
-    staged = _stage(t.attached(spec), f"staged-{spec.family}-enrichment")
+    staged = _stage(t.attached(spec, keep=("kafka_ts",)), f"staged-{spec.family}-enrichment")
     matched = with_gaps(staged.filter("matched"), threshold_s)
     if spec is INTERFACE:
         matched = with_rates(matched, bits_per_byte)
-        rows = matched.select(*INTERFACE_JOB_COLUMNS)
+        rows = matched.select(*INTERFACE_JOB_COLUMNS, "kafka_ts")
         field = F.create_map(F.lit("maxBps"), F.col("max_bps"))
     else:
-        rows = matched.select(*CPU_JOB_COLUMNS)
+        rows = matched.select(*CPU_JOB_COLUMNS, "kafka_ts")
         field = F.create_map(F.lit("util"), F.col("util").cast("double"))
     points = matched.select("seq", F.lit(spec.measurement).alias("measurement"), "ts_ms",
                             F.create_map(F.lit("id"), F.col("id")).alias("tags"), field.alias("fields"))

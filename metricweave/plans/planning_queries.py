@@ -28,8 +28,8 @@ def cpu_util_forecast(spark: SparkSession, folder: str, horizon_min: int = 60, m
     partial aggregation per id however much the id reports. The forecast is
     the line over the ``horizon_min`` minutes after the id's last minute,
     clamped to 0-100 %; ``alert`` marks ids whose forecast peak reaches
-    ``alert_util``. Ids with fewer than ``min_minutes`` minutes get no
-    forecast.
+    ``alert_util``. Ids with fewer than ``min_minutes`` minutes
+    show no trend yet; their mean is their forecast.
     """
     m = Telemetry(spark, folder).matched(CPU).filter(is_finite(F.col("util")))
     per_minute = m.groupBy("id", F.floor(F.col("ts_ms") / MINUTE_MS).cast("bigint").alias("minute")).agg(
@@ -43,8 +43,8 @@ def cpu_util_forecast(spark: SparkSession, folder: str, horizon_min: int = 60, m
         F.covar_pop("minute", "y").alias("_cxy"),
         F.var_pop("minute").alias("_vx"),
         F.avg("minute").alias("_mx"),
-    ).filter(F.col("minutes") >= min_minutes)
-    slope = F.when(F.col("_vx") > 0, F.col("_cxy") / F.col("_vx")).otherwise(F.lit(0.0))
+    )
+    slope = F.when((F.col("_vx") > 0) & (F.col("minutes") >= min_minutes), F.col("_cxy") / F.col("_vx")).otherwise(F.lit(0.0))
     fitted = stats.withColumn("_slope", slope).withColumn(
         "_intercept", F.col("mean_util") - F.col("_slope") * F.col("_mx")
     )

@@ -203,8 +203,8 @@ def high_util_runs(matched: DataFrame, *, high_util: float = BUSY_UTIL, min_samp
 def sustained_high_cpu(spark: SparkSession, folder: str, high_util: float = BUSY_UTIL, min_samples: int = 3) -> DataFrame:
     """Overload episodes: runs of consecutive high matched CPU samples per id."""
     t = Telemetry(spark, folder)
-    return high_util_runs(t.matched(CPU), high_util=high_util, min_samples=min_samples, buckets=t.bucket_count,
-                          bounds=t.seq_bounds)
+    return high_util_runs(t.matched(CPU), high_util=high_util, min_samples=min_samples, buckets=t.bucket_count(CPU),
+                          bounds=t.seq_bounds(CPU))
 
 
 def cpu_util_ewma(spark: SparkSession, folder: str, alpha: float = 0.2) -> DataFrame:
@@ -214,8 +214,8 @@ def cpu_util_ewma(spark: SparkSession, folder: str, alpha: float = 0.2) -> DataF
     # checkpoint folder instead of enriching twice.
     staged = run_folder(spark, "ewma-input")
     write_table(t.matched(CPU).select("seq", "id", "util"), staged)
-    return with_ewma(spark.read.parquet(staged), alpha=alpha, buckets=t.bucket_count,
-                     bounds=t.seq_bounds).select(
+    return with_ewma(spark.read.parquet(staged), alpha=alpha, buckets=t.bucket_count(CPU),
+                     bounds=t.seq_bounds(CPU)).select(
         "seq", "id", "util", "ewma"
     )
 
@@ -225,5 +225,5 @@ def cpu_util_anomaly_scores(spark: SparkSession, folder: str, history: int = 30,
     """Z-score of each matched sample against the id's previous finite values."""
     t = Telemetry(spark, folder)
     return with_zscores(t.matched(CPU).select("seq", "id", "util"), history=history, min_history=min_history,
-                        threshold=threshold, buckets=t.bucket_count, bounds=t.seq_bounds).select(
+                        threshold=threshold, buckets=t.bucket_count(CPU), bounds=t.seq_bounds(CPU)).select(
         "seq", "id", "util", "zscore", "is_anomaly")

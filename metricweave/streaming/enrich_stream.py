@@ -5,13 +5,15 @@ would match old inventory versions and release dropped samples later. The
 stream therefore runs one ``applyInPandasWithState`` keyed by id over the union
 of decoded samples and effective changes. Per id the state holds the live
 inventory row, whether an upsert was ever seen, the last matched sample and the
-last applied ``seq`` (a record at or below it is a re-delivery and is skipped).
+last applied ``seq`` of each feed (a record at or below its own feed's is a
+re-delivery and is skipped, so one feed running ahead costs the other nothing).
 State is checkpointed with the query and never expires, because a predecessor
 survives any silence.
 
 Within a micro-batch an id's records are sorted by ``seq``; across micro-batches
-the source delivers in arrival order, so the output equals the batch job for any
-cut of the input into micro-batches. Everything after the state step (gap
+each feed delivers in arrival order. Where micro-batches cover the same ``seq``
+range of both feeds, the output equals the batch job; where one feed runs ahead,
+a sample meets the inventory known when it is processed. Everything after the state step (gap
 flags, rates, points) is plain column expressions inside ``foreachBatch``.
 """
 
@@ -50,7 +52,8 @@ def input_schema(spec: MetricSpec) -> T.StructType:
 def state_schema(spec: MetricSpec) -> T.StructType:
     return T.StructType(
         [
-            T.StructField("last_seq", T.LongType()),
+            T.StructField("last_sample_seq", T.LongType()),
+            T.StructField("last_change_seq", T.LongType()),
             T.StructField("live", T.BooleanType()),
             T.StructField("seen_upsert", T.BooleanType()),
             T.StructField("inv_seq", T.LongType()),
@@ -110,9 +113,10 @@ def make_state_function(spec: MetricSpec):
         rows = []
         for rec in pdf.to_dict("records"):
             seq = int(rec["seq"])
-            if st["last_seq"] is not None and seq <= st["last_seq"]:
+            mark = f"last_{rec['kind']}_seq"
+            if st[mark] is not None and seq <= st[mark]:
                 continue  # re-delivered record
-            st["last_seq"] = seq
+            st[mark] = seq
             if rec["kind"] == "change":
                 if rec["op"] in UPSERT_OPS:
                     st["live"], st["seen_upsert"], st["inv_seq"] = True, True, seq

@@ -71,3 +71,10 @@ def test_payload_id_bytes_are_raw(spark):
     df = spark.createDataFrame([(b"1,ab\xff,3",), (b"1,x",), (b"nocomma",)], "payload binary")
     got = [r[0] for r in df.select(payload_id_bytes(F.col("payload"))).collect()]
     assert got == [bytearray(b"ab\xff"), bytearray(b"x"), None]
+
+
+def test_minutes_of_impossible_times_are_null(spark):
+    from metricweave.functions.decode import truncate_ts
+
+    rows = spark.createDataFrame([(2**63 - 1,), (-(2**63),), (60_001,)], "ts_ms bigint")
+    assert [r[0] for r in rows.select(F.unix_millis(truncate_ts(F.col("ts_ms"), 60_000))).collect()] == [None, None, 60_000]

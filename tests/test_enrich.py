@@ -5,6 +5,7 @@ import pytest
 from metricweave.operators.derive import with_gaps, with_rates
 from metricweave.operators.enrich import attach_inventory
 from metricweave.operators.ingest import decoded_samples
+from metricweave.sources.jdbc import numbered_inserts
 from metricweave.sources.tables import family_changes, family_messages
 from metricweave.specs import CPU, INTERFACE
 from tests import model
@@ -91,8 +92,34 @@ def test_peak_bit_rate(spark):
     changes = spark.createDataFrame([(1, "INSERT", "x", "row")], "seq bigint, op string, id string, attr string")
     out = with_rates(attach_inventory(samples, changes, inventory_columns=INV,
                                       value_columns=("in_bytes", "out_bytes"), buckets=2))
-    got = [r["max_bps"] for r in out.orderBy("seq").collect()]
-    assert got == [e for *_, e in RATE_ROWS]
+    rows = out.orderBy("seq").collect()
+    assert [r["max_bps"] for r in rows] == [e for *_, e in RATE_ROWS]
+
+
+def test_late_sample_keeps_its_direction_rates(spark):
+    samples = spark.createDataFrame([(2, "x", 2000, 100.0, 100.0), (3, "x", 1000, 225.0, 50.0)],
+                                    "seq bigint, id string, ts_ms bigint, in_bytes float, out_bytes float")
+    changes = spark.createDataFrame([(1, "INSERT", "x", "row")], "seq bigint, op string, id string, attr string")
+    late = with_rates(attach_inventory(samples, changes, inventory_columns=INV,
+                                       value_columns=("in_bytes", "out_bytes"))).where("seq = 3").first()
+    assert (late["in_bps"], late["out_bps"], late["max_bps"]) == (-1000.0, None, None)
+
+
+@pytest.mark.parametrize("buckets", [1, 4, 50])
+def test_changes_that_share_a_position_stay_with_their_ids(spark, buckets):
+    ids = [f"m{i}" for i in range(20)]
+    changes = spark.createDataFrame([(1, "INSERT", i, f"row of {i}") for i in ids], "seq bigint, op string, id string, attr string")
+    samples = spark.createDataFrame([(10 + 7 * n, i, 1000, 1.0) for n, i in enumerate(ids)], "seq bigint, id string, ts_ms bigint, util float")
+    out = attach_inventory(samples, changes, inventory_columns=INV, value_columns=("util",), buckets=buckets).collect()
+    assert sorted((r["id"], r["inv"]["attr"]) for r in out) == sorted((i, f"row of {i}") for i in ids)
+
+
+def test_snapshot_rows_get_positions_below_later_changes(spark):
+    fields = CPU.inventory_schema().fields
+    rows = spark.range(100, numPartitions=7).selectExpr(*[f"cast({'id' if f.name == 'id' else 1} as {f.dataType.simpleString()}) as {f.name}" for f in fields])
+    found = numbered_inserts(rows, CPU, 5000)
+    assert sorted(r["seq"] for r in found.collect()) == list(range(4900, 5000))
+    assert numbered_inserts(rows.where("false"), CPU, 5000).count() == 0
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])

@@ -1,5 +1,7 @@
 """Batch job writers: outputs, quarantine, strict mode and idempotent re-runs."""
 
+import os
+
 import pytest
 
 from metricweave.plans import jobs
@@ -13,7 +15,7 @@ def test_family_batch_outputs(spark, data_dir, scratch_dir):
     sf = f"{data_dir}/sf0.001"
     out = jobs.run_family_batch(spark, sf, f"{scratch_dir}/cpu", CPU)
     rows = read_latest(spark, out["rows"])
-    assert rows.exceptAll(jobs.cpu_util_batch_job(spark, sf)).count() == 0
+    assert rows.drop("kafka_ts").exceptAll(jobs.cpu_util_batch_job(spark, sf)).count() == 0
     assert read_latest(spark, out["unmatched"]).count() == cpu_unmatched_samples(spark, sf).count()
     assert read_latest(spark, out["gaps"]).count() == rows.filter("is_gap").count()
     lines = spark.read.text(latest_path(spark, out["points"]))
@@ -63,6 +65,22 @@ def test_backfill_replaces_only_its_window(spark, data_dir, scratch_dir):
     assert window.exceptAll(batch).count() == 0
 
 
+def test_backfill_over_the_batch_job_output(spark, data_dir, scratch_dir):
+    sf = f"{data_dir}/sf0.001"
+    jobs.run_family_batch(spark, sf, scratch_dir, jobs.CPU)
+    before = read_latest(spark, f"{scratch_dir}/rows")
+    jobs.run_cpu_util_backfill(spark, sf, scratch_dir, "2026-11-02 01:00:00", "2026-11-02 01:30:00")
+    after = read_latest(spark, f"{scratch_dir}/rows")
+    assert after.count() == before.count() > 0
+    assert after.exceptAll(before.select(*after.columns)).count() == 0
+
+
+def test_cpu_job_needs_only_the_cpu_tables(spark, data_dir, scratch_dir):
+    for table in ("cpu_messages", "cpu_inventory_changes"):
+        os.symlink(f"{data_dir}/sf0.001/{table}.parquet", f"{scratch_dir}/{table}.parquet")
+    assert jobs.cpu_util_batch_job(spark, scratch_dir).count() == jobs.cpu_util_batch_job(spark, f"{data_dir}/sf0.001").count()
+
+
 def test_point_file_load_quarantines_bad_lines(spark, data_dir, scratch_dir):
     sf = f"{data_dir}/sf0.001"
     jobs.load_point_files(spark, sf, scratch_dir)

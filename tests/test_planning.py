@@ -19,7 +19,7 @@ def test_forecast_trend_matches_least_squares(spark, data_dir):
     checked = 0
     for key, minutes in per.items():
         if len(minutes) < 5:
-            assert key not in got
+            assert got[key]["trend_per_hour"] == 0  # too little data for a trend, but a forecast
             continue
         x = np.array(sorted(minutes), dtype=float)
         y = np.array([np.mean(minutes[int(v)]) for v in x])

@@ -39,6 +39,7 @@ CASES = {
     "silent_metric_ids": (enq.silent_metric_ids, dsql.SILENT_METRIC_IDS),
     "reporting_sessions": (enq.reporting_sessions, dsql.REPORTING_SESSIONS),
     "reporting_interval_per_id": (enq.reporting_interval_per_id, dsql.REPORTING_INTERVAL_PER_ID),
+    "interface_peak_bit_rate": (trq.interface_peak_bit_rate, dsql.INTERFACE_PEAK_BIT_RATE),
     "counter_resets": (trq.counter_resets, dsql.COUNTER_RESETS),
     "top_interfaces_by_peak_hourly": (trq.top_interfaces_by_peak_hourly, dsql.TOP_INTERFACES_BY_PEAK_HOURLY),
     "interface_traffic_volume_per_device": (trq.interface_traffic_volume_per_device,

@@ -1,9 +1,12 @@
 """Streaming pieces on a small feed: quarantine stream and restart behaviour."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from metricweave.operators.ingest import decoded_samples
 from metricweave.plans.ingest_queries import message_rejects
-from metricweave.sources.tables import family_messages
+from metricweave.sources.tables import family_changes, family_messages
+from metricweave.sinks.versioned import read_batches
 from metricweave.specs import CPU
 from metricweave.streaming import jobs as sj
 
@@ -23,3 +26,22 @@ def test_quarantine_stream_writes_each_reject_once(spark, data_dir, scratch_dir)
     got = sorted((r["seq"], r["reason"]) for r in spark.read.parquet(f"{scratch_dir}/q").collect())
     want = sorted((r["seq"], r["reason"]) for r in message_rejects(spark, sf).filter(f"topic = '{CPU.topic}'").collect())
     assert got == want
+
+
+@pytest.mark.parametrize("cuts", [(1, 3), (3, 1)], ids=["changes ahead", "messages ahead"])
+def test_no_sample_is_lost_when_a_feed_runs_ahead(spark, data_dir, scratch_dir, cuts):
+    sf = f"{data_dir}/sf0.001"
+    feeds = {"changes": family_changes(spark, sf, CPU), "messages": family_messages(spark, sf, CPU)}
+    for (name, feed), files in zip(feeds.items(), cuts):
+        low, high = feed.agg(F.min("seq"), F.max("seq")).first()
+        for number in range(files):
+            part = F.floor((F.col("seq") - low) * files / (high - low + 1)) == number
+            feed.where(part).coalesce(1).write.parquet(f"{scratch_dir}/{name}", mode="append")
+    sj.start_enrichment_job(
+        sj.read_message_stream(spark, f"{scratch_dir}/messages", max_files_per_trigger=1),
+        sj.read_change_stream(spark, f"{scratch_dir}/changes", CPU, max_files_per_trigger=1),
+        CPU, f"{scratch_dir}/out", f"{scratch_dir}/checkpoint",
+    ).awaitTermination()
+    written = read_batches(spark, f"{scratch_dir}/out/rows").select("seq").union(read_batches(spark, f"{scratch_dir}/out/unmatched").select("seq"))
+    decoded = decoded_samples(feeds["messages"], CPU).select("seq")
+    assert written.count() == decoded.count() and written.exceptAll(decoded).count() == 0
