@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricweave.llm.fingerprints import MinHasher
@@ -74,3 +74,28 @@ def connected_groups(links: DataFrame) -> DataFrame:
         tied = staged(below.select("tie.*").where("node != to").distinct(), "links")
     groups = tied.select("node", F.col("to").alias("group"))
     return groups.union(groups.select("group", "group").distinct())
+
+
+def near_equal_pairs(docs: DataFrame, hasher: MinHasher = MinHasher(), rows: int = 4, reach: int = 16, percent: int = 80) -> DataFrame:
+    """Pairs (a, b) of doc_id whose fingerprints agree in a band of ``rows`` minima and whose shingle sets confirm it.
+
+    Equal bands are brought together in Spark, where each document meets the
+    ``reach`` next ones by doc_id, so a band that many share gives a chain of
+    pairs, not all of them. Texts without words and null ids are in no pair;
+    repeated ids pair with others once.
+    """
+
+    def bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes, bounds = hasher.shingles(batch["text"])
+            batch = batch.filter(pa.array(np.diff(bounds) > 0))
+            found = hasher(batch["text"]).reshape(len(batch), hasher.size // rows, rows)
+            yield pa.record_batch([batch["doc_id"], pa.array([[band.tobytes() for band in row] for row in found], pa.list_(pa.binary()))], names=["doc_id", "bands"])
+
+    docs = docs.select(docs["doc_id"].alias("doc_id"), docs["text"].alias("text")).where("doc_id is not null")
+    banded = docs.mapInArrow(bands, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, bands array<binary>")
+    order = Window.partitionBy("band", "minima").orderBy("doc_id")
+    following = F.array(*[F.lead("doc_id", ahead).over(order) for ahead in range(1, reach + 1)])
+    met = banded.select("doc_id", F.posexplode("bands").alias("band", "minima")).distinct()
+    met = met.select("doc_id", following.alias("following")).select(F.col("doc_id").alias("a"), F.explode("following").alias("b"))
+    return confirmed_links(docs, staged(met.where("a < b").distinct(), "band-pairs"), hasher, percent).distinct()

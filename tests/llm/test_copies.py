@@ -5,7 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from metricweave.llm.exact_dedup import exact_groups
-from metricweave.llm.links import connected_groups
+from metricweave.llm.links import connected_groups, near_equal_pairs
 from metricweave.llm.near_dedup import near_groups
 
 
@@ -60,3 +60,14 @@ def test_long_chains_and_stars_become_one_group(spark):
     star = [(100, 100 + i) for i in range(1, 50)]
     found = {r["node"]: r["group"] for r in connected_groups(spark.createDataFrame(chain + star + [(7, 7)], "a long, b long")).collect()}
     assert found == {i: 0 for i in range(41)} | {100 + i: 100 for i in range(50)}
+
+
+def test_banded_pairs_equal_brute_force(documents, odd_rows):
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(200)]
+    rows = [(i, " ".join(f"e{i}" if at in set(range(i * 9, i * 9 + 4 * (i % 4))) else w for at, w in enumerate(base))) for i in range(12)]
+    rows += [(100 + i, " ".join(f"v{rng.randrange(9999)}" for _ in range(50))) for i in range(5)]
+    sets = {i: shingles(t, 5) for i, t in rows}
+    expected = {(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+    assert expected and {(r["a"], r["b"]) for r in near_equal_pairs(documents(rows)).collect()} == expected
+    assert {(r["a"], r["b"]) for r in near_equal_pairs(documents(odd_rows)).collect()} == {(4, 5)}
