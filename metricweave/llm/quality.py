@@ -54,17 +54,21 @@ class GradeModel:
         return 1 / (1 + np.exp(np.clip(self.thresholds - (sums[bounds[1:]] - sums[bounds[:-1]])[:, None], -500, 500)))
 
 
-def fit_grades(ids: np.ndarray, values: np.ndarray, bounds: np.ndarray, grades: np.ndarray, epochs: int = 12, batch: int = 128, rate: float = 0.05, least_texts: int = 10) -> GradeModel:
+def fit_grades(ids: np.ndarray, values: np.ndarray, bounds: np.ndarray, grades: np.ndarray, epochs: int = 12, batch: int = 128, rate: float = 0.15, least_texts: int = 10, least_deviation: float = 4.0) -> GradeModel:
     """Fit a proportional-odds model by adaptive gradient steps on the log-likelihood.
 
-    Features in fewer than ``least_texts`` texts keep the weight 0. The gaps
-    between thresholds are kept positive, so the grades stay in order.
+    Features in fewer than ``least_texts`` texts keep the weight 0, and so do
+    those whose texts have a mean grade within ``least_deviation`` standard errors
+    of the overall one: the many words that tell nothing would drown the few that
+    do. The gaps between thresholds are kept positive, so the grades stay in order.
     """
     top = max(1, int(grades.max(initial=1)))
     above = np.array([(grades > k).mean() if len(grades) else 0.5 for k in range(top)])
     thresholds = -np.log(np.clip(above, 0.01, 0.99) / np.clip(1 - above, 0.01, 0.99)) + np.arange(top) * 1e-3
     weights, squares, moved = np.zeros(_FEATURES), np.full(_FEATURES, 1e-3), np.full(top, 1e-3)
-    used = np.bincount(ids, minlength=_FEATURES) >= least_texts
+    texts = np.bincount(ids, minlength=_FEATURES)
+    apart = np.bincount(ids, np.repeat(grades - (grades.mean() if len(grades) else 0), np.diff(bounds)), minlength=_FEATURES)
+    used = (texts >= least_texts) & (np.abs(apart) >= least_deviation * np.sqrt(texts) * (grades.std() if len(grades) else 0))
     values = np.where(used[ids], values, 0)
     random = np.random.default_rng(1)
     for _ in range(epochs):
