@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from metricweave.functions.decode import is_finite, truncate_ts
 from metricweave.operators.derive import DEFAULT_GAP_THRESHOLD_S
+from metricweave.operators.ranks import nearest_rank, ranked_values
 from metricweave.operators.sequence import with_running_sum
 from metricweave.plans.context import Telemetry, enriched_columns
 from metricweave.plans.inventory_queries import cpu_current
@@ -201,9 +202,9 @@ def reporting_interval_per_id(spark: SparkSession, folder: str) -> DataFrame:
     """Each CPU id's reporting period from positive intervals between
     consecutive matched samples (lower median, min, max)."""
     g = Telemetry(spark, folder).gaps(CPU).filter(F.col("gap_ms") > 0)
-    return g.groupBy("id").agg(
-        F.count(F.lit(1)).alias("intervals"),
-        F.expr("percentile_disc(0.5) within group (order by gap_ms)").cast("bigint").alias("median_ms"),
+    return ranked_values(g, ["id"], "gap_ms").groupBy("id").agg(
+        F.sum("n").alias("intervals"),
+        nearest_rank("gap_ms", 0.5).alias("median_ms"),
         F.min("gap_ms").alias("min_ms"),
         F.max("gap_ms").alias("max_ms"),
     )

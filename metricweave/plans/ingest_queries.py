@@ -13,6 +13,7 @@ from metricweave.operators.ingest import (
     distinct_records,
     rejected_records,
 )
+from metricweave.operators.ranks import nearest_rank, ranked_values
 from metricweave.plans.context import Telemetry
 from metricweave.specs import CPU, INTERFACE, spec_for
 
@@ -115,12 +116,12 @@ def ingest_delay_per_minute(spark: SparkSession, folder: str, late_ms: int = 15_
     d = d.withColumn("delay_ms", F.try_subtract(kts, F.col("ts_ms"))).withColumn(
         "minute_start", truncate_ts(kts, MINUTE_MS)
     )
-    return d.groupBy("topic", "minute_start").agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.expr("percentile_disc(0.5) within group (order by delay_ms)").cast("bigint").alias("p50_ms"),
-        F.expr("percentile_disc(0.99) within group (order by delay_ms)").cast("bigint").alias("p99_ms"),
+    return ranked_values(d, ["topic", "minute_start"], "delay_ms").groupBy("topic", "minute_start").agg(
+        F.sum("n").alias("messages"),
+        nearest_rank("delay_ms", 0.5).alias("p50_ms"),
+        nearest_rank("delay_ms", 0.99).alias("p99_ms"),
         F.max("delay_ms").alias("max_ms"),
-        F.count_if(F.col("delay_ms") > late_ms).alias("late_messages"),
+        F.sum(F.when(F.col("delay_ms") > late_ms, F.col("n")).otherwise(0)).alias("late_messages"),
     )
 
 

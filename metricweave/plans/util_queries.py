@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from metricweave.functions.decode import floor_ms, is_finite, truncate_ts
+from metricweave.operators.ranks import nearest_rank, ranked_values
 from metricweave.operators.sequence import with_running_sum
 from metricweave.operators.smoothing import with_ewma, with_zscores
 from metricweave.plans.context import Telemetry
@@ -102,13 +103,12 @@ def _finite_matched(t: Telemetry) -> DataFrame:
 
 def cpu_util_percentiles_exact(spark: SparkSession, folder: str) -> DataFrame:
     """Nearest-rank p50, p95 and p99 of finite utilisation per id."""
-    m = _finite_matched(Telemetry(spark, folder))
-
-    def disc(p):
-        return F.expr(f"percentile_disc({p}) within group (order by util)").cast("float")
-
-    return m.groupBy("id").agg(
-        F.count(F.lit(1)).alias("n"), disc(0.5).alias("p50"), disc(0.95).alias("p95"), disc(0.99).alias("p99")
+    ranked = ranked_values(_finite_matched(Telemetry(spark, folder)), ["id"], "util")
+    return ranked.groupBy("id").agg(
+        F.sum("n").alias("n"),
+        nearest_rank("util", 0.5).alias("p50"),
+        nearest_rank("util", 0.95).alias("p95"),
+        nearest_rank("util", 0.99).alias("p99"),
     )
 
 
