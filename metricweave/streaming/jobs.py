@@ -11,7 +11,7 @@ and nothing is ever deleted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -55,13 +55,23 @@ def read_change_stream(spark: SparkSession, path: str, spec: MetricSpec,
     return reader.parquet(path)
 
 
+def arrival_position(appended: Column, offset: Column) -> Column:
+    """Position of a live record: the broker's append time in milliseconds, then
+    the last six digits of the offset.
+
+    Records of one partition keep their order, except where the offset passes a
+    multiple of a million within a millisecond. Records of different partitions
+    can share a position, which is harmless where the bus is keyed by id.
+    """
+    return F.unix_millis(appended) * F.lit(1_000_000) + F.pmod(offset, F.lit(1_000_000))
+
+
 def kafka_message_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
                          starting_offsets: str = "latest") -> DataFrame:
     """Bus records from Kafka in the message schema.
 
     Needs the Spark Kafka connector on the classpath. Live records carry no
-    shared arrival position, so ``seq`` is derived from the broker append time
-    in microseconds, scaled to leave room for the offset within a microsecond.
+    shared arrival position, so ``seq`` is their ``arrival_position``.
     The default start is the newest offset: a live job begins with what arrives next.
     """
     raw = (
@@ -72,7 +82,7 @@ def kafka_message_stream(spark: SparkSession, bootstrap_servers: str, topic: str
         .load()
     )
     return raw.select(
-        (F.unix_micros("timestamp") * F.lit(1000) + F.pmod(F.col("offset"), F.lit(1000))).alias("seq"),
+        arrival_position(F.col("timestamp"), F.col("offset")).alias("seq"),
         F.col("topic"),
         F.col("partition").alias("kafka_partition"),
         F.col("offset").alias("kafka_offset"),

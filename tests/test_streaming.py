@@ -45,3 +45,10 @@ def test_no_sample_is_lost_when_a_feed_runs_ahead(spark, data_dir, scratch_dir,
     written = read_batches(spark, f"{scratch_dir}/out/rows").select("seq").union(read_batches(spark, f"{scratch_dir}/out/unmatched").select("seq"))
     decoded = decoded_samples(feeds["messages"], CPU).select("seq")
     assert written.count() == decoded.count() and written.exceptAll(decoded).count() == 0
+
+
+def test_live_records_of_one_millisecond_keep_their_order(spark):
+    rows = spark.range(1990, 2010).selectExpr("id as offset", "timestamp_millis(1790000000123 + id div 2005) as appended")
+    placed = rows.select("offset", sj.arrival_position(rows["appended"], rows["offset"]).alias("seq")).collect()
+    assert [r["offset"] for r in sorted(placed, key=lambda r: r["seq"])] == list(range(1990, 2010))
+    assert len({r["seq"] for r in placed}) == 20
