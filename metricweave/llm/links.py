@@ -26,14 +26,14 @@ def id_filter(ids: DataFrame) -> np.ndarray:
     return table
 
 
-def confirmed_links(docs: DataFrame, pairs: DataFrame, hasher: MinHasher, percent: int = 80) -> DataFrame:
-    """The ``pairs`` (a, b) of doc_id whose shingle sets share at least ``percent`` of their union.
+def shingle_sets(docs: DataFrame, ids: DataFrame, hasher: MinHasher) -> DataFrame:
+    """doc_id and shingles (the set of their hashes) of the documents in ``ids``, and of a few others.
 
-    The documents are read again, and the sets made of those that the pairs name.
-    A Bloom filter finds these where they are read, so that no text is shuffled;
-    the few others that pass it meet no pair in the joins.
+    The documents are read again. A Bloom filter finds the wanted ones where they
+    are read, so that no text is shuffled; the few others that pass it are left to
+    the joins that follow.
     """
-    wanted = docs.sparkSession.sparkContext.broadcast(id_filter(pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))))
+    wanted = docs.sparkSession.sparkContext.broadcast(id_filter(ids))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -46,7 +46,12 @@ def confirmed_links(docs: DataFrame, pairs: DataFrame, hasher: MinHasher, percen
             yield pa.record_batch([batch["doc_id"], pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)], names=["doc_id", "shingles"])
 
     rows = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(_BITS)).alias("bit"))
-    sets = staged(rows.mapInArrow(sets, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, shingles array<long>"), "shingle-sets")
+    return staged(rows.mapInArrow(sets, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, shingles array<long>"), "shingle-sets")
+
+
+def confirmed_links(docs: DataFrame, pairs: DataFrame, hasher: MinHasher, percent: int = 80) -> DataFrame:
+    """The ``pairs`` (a, b) of doc_id whose shingle sets share at least ``percent`` of their union."""
+    sets = shingle_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), hasher)
     both = F.size(F.array_intersect("left", "right")).cast("long")
     return (
         pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left")), "a")
@@ -56,6 +61,73 @@ def confirmed_links(docs: DataFrame, pairs: DataFrame, hasher: MinHasher, percen
     )
 
 
+def joining_links(labels: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links (places in ``sets``) that join all labels between which there is a pair of near-equal sets.
+
+    Every set is compared with all sets of other labels, by lists of the sets that
+    hold each shingle. Those with the most common shingles come first: the centre of
+    a star joins its rays at once, and these are then not compared with each other.
+    """
+    sizes, labels, found = np.array([*map(len, sets)], np.int64), np.unique(labels, return_inverse=True)[1], []
+    _, codes, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    holders = np.repeat(np.arange(len(sets)), sizes)[np.argsort(codes, kind="stable")]
+    firsts, bounds = np.cumsum(counts) - counts, np.concatenate([[0], np.cumsum(sizes)])
+    common = np.add.reduceat(counts[codes], bounds[:-1]) / sizes
+    for i in np.argsort(-common, kind="stable"):
+        other = labels != labels[i]
+        if not other.any():
+            break
+        own = codes[bounds[i] : bounds[i + 1]]
+        own = own[counts[own] > 1]
+        ends = np.cumsum(counts[own])
+        places = np.arange(ends[-1] if len(own) else 0) + np.repeat(firsts[own] - ends + counts[own], counts[own])
+        both = np.bincount(holders[places], minlength=len(sets))
+        near = np.flatnonzero(other & (100 * both >= percent * (sizes + sizes[i] - both)))
+        _, one = np.unique(labels[near], return_index=True)
+        found += [(i, j) for j in near[one]]
+        labels[np.isin(labels, labels[near])] = labels[i]
+    return found
+
+
+def region_links(docs: DataFrame, regions: DataFrame, groups: DataFrame, hasher: MinHasher, percent: int = 80, block: int = 500_000) -> DataFrame:
+    """Links (a, b) that join all groups of a region between which there is a pair of near-equal texts.
+
+    ``regions`` and ``groups`` have node and group; a text without a group is one of
+    its own. All pairs of a region's texts are compared, except those within a group.
+    To spread this, a region is cut into blocks of about ``block`` shingles, and each
+    two blocks meet in a cell. Large groups have blocks of their own, which do not
+    meet each other.
+    """
+    members = regions.select("node", F.col("group").alias("region")).join(groups, "node", "left").select("node", "region", F.coalesce("group", "node").alias("label"))
+    mixed = members.groupBy("region").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least != most")
+    members = staged(members.join(mixed.select("region"), "region"), "region-members")
+    sets = shingle_sets(docs, members.select(F.col("node").alias("doc_id")), hasher)
+    sized = staged(members.join(sets.select(F.col("doc_id").alias("node"), (F.size("shingles") + 500).alias("load")), "node"), "region-loads")
+    labels = sized.groupBy("region", "label").agg(F.sum("load").alias("load")).withColumn("large", F.col("load") >= block)
+    labels = labels.withColumn("party", F.when(F.col("large"), F.col("label")).otherwise(F.col("region")))
+    parties = labels.groupBy("region", "large", "party").agg(F.ceil(F.sum("load") / block).alias("blocks"))
+    placed = (
+        members.distinct().join(labels.drop("load"), ["region", "label"]).join(parties, ["region", "large", "party"])
+        .select("node", "label", "region", F.struct("large", "party", F.expr("pmod(xxhash64(node), blocks)").alias("part")).alias("block"))
+    )
+    blocks = parties.select("region", F.explode(F.expr("transform(sequence(0L, blocks - 1), part -> struct(large, party, part))")).alias("block"))
+    cells = blocks.withColumnRenamed("block", "left").join(blocks.withColumnRenamed("block", "right"), "region")
+    cells = cells.where("left <= right and not (left.large and right.large and left.party = right.party)")
+    cells = cells.select("region", F.xxhash64("region", "left", "right").alias("cell"), F.explode(F.array_distinct(F.array("left", "right"))).alias("block"))
+    kind = members.schema["node"].dataType.simpleString()
+
+    def link(cell: pa.Table) -> pa.Table:
+        ids = cell["node"].to_numpy()
+        shingles = cell["shingles"].combine_chunks()
+        found = joining_links(cell["label"].to_numpy(), np.split(shingles.flatten().to_numpy(), np.cumsum(shingles.value_lengths().to_numpy())[:-1]), percent)
+        a, b = np.array(found, np.int64).reshape(-1, 2).T
+        return pa.table({"a": ids[a], "b": ids[b]})
+
+    met = placed.join(cells, ["region", "block"]).select("cell", "node", "label")
+    met = met.join(sets.where(F.size("shingles") > 0).select(F.col("doc_id").alias("node"), "shingles"), "node")
+    return met.groupBy("cell").applyInArrow(lambda cell: link(cell.select(["node", "label", "shingles"])), f"a {kind}, b {kind}")
+
+
 def connected_groups(links: DataFrame) -> DataFrame:
     """node and group: for each node of ``links`` (a, b), the smallest node that it is connected with.
 

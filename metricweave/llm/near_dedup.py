@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricweave.llm.fingerprints import MinHasher
-from metricweave.llm.links import confirmed_links, connected_groups
+from metricweave.llm.links import confirmed_links, connected_groups, region_links
 from metricweave.llm.tables import read_documents, staged
 
 TREES, DEPTH = 16, 8  # each tree sorts the texts by so many minima of its own
@@ -38,7 +38,7 @@ def sketched(docs: DataFrame, hasher: MinHasher) -> DataFrame:
 
 
 def forest_pairs(texts: DataFrame, reach: int = 16, least_depth: int = 3, least_alike: float = 0.6) -> DataFrame:
-    """Candidate pairs (a, b) of doc_id from sorted signature orders.
+    """Candidate pairs (a, b) of doc_id from sorted signature orders, and members of crowded runs.
 
     In each tree a text meets the ``reach`` texts that follow it, provided that
     they have at least the first ``least_depth`` minima in common. As the order
@@ -46,10 +46,14 @@ def forest_pairs(texts: DataFrame, reach: int = 16, least_depth: int = 3, least_
     of alike texts is searched at a greater depth than a sparse one, and no
     region costs more than ``reach`` comparisons a text. Pairs whose sketches
     agree in less than ``least_alike`` are left out.
+
+    Where more than ``reach`` texts follow each other with those minima in common,
+    some do not meet. Rows with ``crowded`` name these: b is such a text, and a the
+    first text of its run.
     """
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
+        held, heads = None, None
         for batch in batches:
             column = lambda name, kind, width: np.frombuffer(b"".join(batch[name].to_pylist()), kind).reshape(-1, width)
             rows = [batch["tree"].to_numpy(), column("key", np.uint32, DEPTH), column("sketch", np.uint8, TREES * DEPTH // 2), batch["n_shingles"].to_numpy(), batch["doc_id"].to_numpy()]
@@ -65,15 +69,32 @@ def forest_pairs(texts: DataFrame, reach: int = 16, least_depth: int = 3, least_
                 first, second = first[near], second[near]
                 alike = (sketch[first] == sketch[second]).mean(axis=1) >= least_alike
                 found.append(np.stack([doc[first[alike]], doc[second[alike]]]))
+            starts = np.arange(len(tree))
+            starts[1:][(tree[1:] == tree[:-1]) & (key[1:, :least_depth] == key[:-1, :least_depth]).all(axis=1)] = 0
+            starts = np.maximum.accumulate(starts)
+            heads = np.where(starts == 0, heads[0], doc[starts]) if old else doc[starts]
+            last = np.arange(max(old, reach + 1), len(tree))
+            last = last[starts[last] == starts[last - reach - 1]]
+            members = np.unique(np.concatenate([last, last - reach - 1]))
             a, b = np.concatenate(found, axis=1)
-            yield pa.record_batch([np.minimum(a, b), np.maximum(a, b)], names=["a", "b"])
-            held = [r[-reach:] for r in rows]
+            yield pa.record_batch({
+                "a": np.concatenate([np.minimum(a, b), heads[members]]), "b": np.concatenate([np.maximum(a, b), doc[members]]),
+                "crowded": np.repeat([False, True], [len(a), len(members)]),
+            })
+            held, heads = [r[-reach - 1 :] for r in rows], heads[-reach - 1 :]
 
     trees = texts.select("doc_id", "n_shingles", "sketch", "signature", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
     trees = trees.select("tree", F.expr(f"substring(signature, tree * {DEPTH * 4} + 1, {DEPTH * 4})").alias("key"), "doc_id", "n_shingles", "sketch")
     ordered = trees.repartitionByRange("tree", "key", "doc_id").sortWithinPartitions("tree", "key", "doc_id")
     kind = texts.schema["doc_id"].dataType.simpleString()
-    return ordered.mapInArrow(neighbours, f"a {kind}, b {kind}").where("a != b").distinct()
+    return ordered.mapInArrow(neighbours, f"a {kind}, b {kind}, crowded boolean").where("crowded or a != b").distinct()
+
+
+def crowded_regions(members: DataFrame) -> DataFrame:
+    """node and group (region) of the texts b in crowded runs a: runs with a text in common are one region."""
+    texts = members.groupBy("b").agg(F.min("a").alias("run"), F.collect_set("a").alias("runs"))
+    joined = connected_groups(texts.select(F.col("run").alias("a"), F.explode("runs").alias("b")).where("a != b").distinct())
+    return texts.select("b", "run").join(joined, F.col("run") == joined["node"], "left").select(F.col("b").alias("node"), F.coalesce("group", "run").alias("group"))
 
 
 def near_groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -83,8 +104,8 @@ def near_groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFra
     ``percent`` of their union; linked texts form a group, also over several
     links. Texts with the same set are one text in the search. Candidates come
     from :func:`forest_pairs` and are confirmed on the whole sets: a pair at the
-    threshold is missed by all trees once in 50,000 times, and in regions of
-    hundreds of alike texts single pairs are, which their other links make up for.
+    threshold is missed by all trees once in 50,000 times. In crowded regions, where
+    not all texts meet, the groups found so far are compared in full.
 
     Returns doc_id, n_shingles, component_id (the smallest doc_id of the group)
     and kept (whether it is this document). Texts without words, empty or null,
@@ -97,8 +118,10 @@ def near_groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFra
     texts = staged(sketched(docs, hasher), "signatures")
     copies = texts.where("n_shingles > 0").groupBy("content").agg(F.min("doc_id").alias("first_id"))
     searched = texts.join(copies.where("first_id is not null").select(F.col("first_id").alias("doc_id"), "content"), ["doc_id", "content"], "left_semi")
-    links = confirmed_links(docs, staged(forest_pairs(searched), "near-pairs"), hasher, percent)
-    groups = connected_groups(links)
+    pairs = staged(forest_pairs(searched), "near-pairs")
+    groups = connected_groups(confirmed_links(docs, pairs.where("not crowded").select("a", "b"), hasher, percent))
+    regions = crowded_regions(pairs.where("crowded"))
+    groups = connected_groups(groups.toDF("a", "b").union(region_links(docs, regions, groups, hasher, percent)))
     found = copies.join(groups, copies["first_id"] == groups["node"], "left").select("content", F.coalesce("group", "first_id").alias("component_id"))
     return (
         texts.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("content")).alias("content"))

@@ -5,7 +5,8 @@ import random
 from pyspark.sql import functions as F
 
 from metricweave.llm.exact_dedup import exact_groups
-from metricweave.llm.links import connected_groups, near_equal_pairs
+from metricweave.llm.fingerprints import MinHasher
+from metricweave.llm.links import connected_groups, near_equal_pairs, region_links
 from metricweave.llm.near_dedup import near_groups
 
 
@@ -48,6 +49,33 @@ def test_near_copies_equal_brute_force(documents, odd_rows):
     assert all(r["n_shingles"] == len(sets[i]) and r["kept"] == (root[i] == i) for i, r in found.items())
 
 
+def test_copies_that_only_their_base_links_are_one_group(documents):
+    rng = random.Random(6)
+    base = [f"w{i}" for i in range(300)]
+    rows = [(2000, " ".join(base))]
+    for i in range(900):
+        changed = {50 * part + rng.randrange(5, 45) for part in range(6)}
+        rows.append((i, " ".join(f"e{i}" if at in changed else word for at, word in enumerate(base))))
+    rows += [(3000 + i, " ".join(f"v{i}" if at % 20 == 9 else word for at, word in enumerate(base))) for i in range(40)]  # too far from all
+    found = {r["doc_id"]: r["component_id"] for r in near_groups(documents(rows)).collect()}
+    assert found == {i: 0 for i in range(900)} | {2000: 0} | {3000 + i: 3000 + i for i in range(40)}
+
+
+def test_blocks_of_a_region_all_meet(documents):
+    base = [f"w{i}" for i in range(100)]
+    texts = [" ".join(f"e{i}" if at in (10 * (i % 9) + 5, 97) else w for at, w in enumerate(base)) for i in range(60)]
+    docs = documents([*enumerate(texts)]).select("doc_id", "text")
+    sets = [shingles(t, 5) for t in texts]
+    near = [(a, b) for a in range(60) for b in range(a) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    regions = docs.selectExpr("doc_id as node", "0L as `group`")
+    groups = docs.where("doc_id % 2 = 0").selectExpr("doc_id as node", "0L as `group`")
+    for block in (1_000, 5_000, 500_000):
+        links = region_links(docs, regions, groups, MinHasher(), 80, block)
+        found = connected_groups(groups.toDF("a", "b").union(links)).collect()
+        expected = connected_groups(groups.toDF("a", "b").union(docs.sparkSession.createDataFrame(near, "a long, b long"))).collect()
+        assert {tuple(r) for r in found} == {tuple(r) for r in expected}
+
+
 def test_near_copies_of_odd_rows(documents, odd_rows):
     found = {r["doc_id"]: r for r in near_groups(documents(odd_rows)).collect()}
     assert {k: r["component_id"] for k, r in found.items()} == {1: 1, 2: 2, 3: 3, 4: 4, 5: 4, None: 4, 7: 7, 8: 8, 9: 9}
