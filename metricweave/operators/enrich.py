@@ -41,6 +41,7 @@ Everything is built-in Spark SQL: no Python evaluation, whole-stage codegen.
 from __future__ import annotations
 
 import math
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -88,8 +89,9 @@ def bucket_plan(samples: DataFrame, changes: DataFrame, buckets: int | None,
     return lo, width
 
 
-def _bucket(seq: Column, origin: int, width: int) -> Column:
-    return F.floor((seq.cast("decimal(20,0)") - F.lit(origin)) / F.lit(width)).cast("bigint")
+def _bucket(seq: Column, kind: str, origin: int, width: int) -> Column:
+    seq = seq.cast("decimal(20,0)") if kind == "bigint" else seq
+    return F.floor((seq - F.lit(Decimal(origin))) / F.lit(Decimal(width))).cast("bigint")
 
 
 def attach_inventory(
@@ -110,7 +112,7 @@ def attach_inventory(
     ``samples`` has ``seq``, ``key``, ``ts_ms``, the value columns and optionally
     more columns, which are carried through. ``changes`` has ``seq``, ``op`` and
     the inventory columns (``key`` among them). Both may contain repeated
-    records.
+    records. ``seq`` is a BIGINT or a DECIMAL without fraction, alike in both.
 
     ``sample_keys`` (``seq`` and ``key``) may be any cheap superset of the
     samples' keys, for example ids cut from raw payloads without validating
@@ -124,6 +126,7 @@ def attach_inventory(
     inventory_columns = list(inventory_columns)
     value_columns = list(value_columns)
     origin, width = bucket_plan(samples, changes, buckets, bucket_width, seq_origin, seq_bounds)
+    seq_type = samples.schema["seq"].dataType.simpleString()
 
     extra = [c for c in samples.columns if c not in {key, "seq"}]
     sample_struct = F.struct(*[F.col(c) for c in extra])
@@ -159,7 +162,7 @@ def attach_inventory(
     not_null = F.col("_k").isNotNull() & F.col("seq").isNotNull()
     s_rows = s_rows.filter(not_null)
     c_rows = c_rows.filter(not_null)
-    rows = s_rows.unionByName(c_rows).withColumn("_b", _bucket(F.col("seq"), origin, width))
+    rows = s_rows.unionByName(c_rows).withColumn("_b", _bucket(F.col("seq"), seq_type, origin, width))
 
     # 1. last change per (key, bucket), carried into every later bucket. The
     #    summary keeps only the change's seq (fixed-width, so a hash
@@ -168,7 +171,7 @@ def attach_inventory(
     summary_rows = keys_src.select(
         F.col(key).alias("_k"), "seq", F.lit(True).alias("_is_sample"), F.lit(0).alias("_up")
     ).filter(not_null).unionByName(c_rows.select("_k", "seq", "_is_sample", "_up")).withColumn(
-        "_b", _bucket(F.col("seq"), origin, width)
+        "_b", _bucket(F.col("seq"), seq_type, origin, width)
     )
     per_bucket = summary_rows.groupBy("_k", "_b").agg(
         F.max(F.when(~F.col("_is_sample"), F.col("seq"))).alias("_last_cseq"),
@@ -186,7 +189,7 @@ def attach_inventory(
     change_rows = c_rows.select("_k", F.col("seq").alias("_carry_seq"), "_c")
     carry = carried_seq.join(change_rows, on=["_k", "_carry_seq"], how="inner").select(
         "_k",
-        F.lit(_MIN_SEQ).cast("bigint").alias("seq"),
+        F.lit(_MIN_SEQ).cast(seq_type).alias("seq"),
         F.lit(False).alias("_is_sample"),
         F.lit(None).cast(sample_type).alias("_s"),
         "_c",
@@ -213,14 +216,9 @@ def attach_inventory(
     )
     # Per-field max_by keeps the aggregation buffer fixed-width (hash aggregate).
     m_seq = F.when(F.col("matched"), F.col("seq"))
-    # The summary reads every column the main branch reads, so both branches
-    # prune the shuffled rows alike and Spark reuses one exchange (and one
-    # decode) for both. Its input is already sorted by (key, bucket), so the
-    # sort-based aggregate this implies costs no extra sort.
     last_matched = scanned.groupBy("_k", "_b").agg(
         F.max(m_seq).alias("_m_seq"),
         *[F.max_by(F.col("_s")[c], m_seq).alias(f"_m_{c}") for c in prev_fields[1:]],
-        F.max_by(F.struct("_s", "_cur", "_seen"), m_seq).alias("_m_all"),
     )
     carry_prev = last_matched.select(
         "_k",

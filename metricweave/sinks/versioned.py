@@ -119,6 +119,20 @@ def write_batch(df: DataFrame, root: str, batch_id: int, *, fmt: str = "parquet"
     writer.format(fmt).save(f"{root.rstrip('/')}/batch={batch_id}/{uuid.uuid4().hex[:12]}")
 
 
+def read_batch(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
+    """The committed output of one micro-batch."""
+    attempts = sorted(_committed_children(spark, f"{root.rstrip('/')}/batch={batch_id}", ""))
+    if not attempts:
+        raise FileNotFoundError(f"batch {batch_id} not committed under {root}")
+    return spark.read.parquet(attempts[0][1])
+
+
+def last_batch(spark: SparkSession, root: str) -> int | None:
+    """The highest number of a committed micro-batch."""
+    numbers = sorted((int(name.split("=")[1]) for name in _all_children(spark, root, "batch=")), reverse=True)
+    return next((n for n in numbers if batch_committed(spark, root, n)), None)
+
+
 def committed_batch_paths(spark: SparkSession, root: str) -> list[str]:
     """One committed attempt folder per batch under ``root``."""
     paths = []

@@ -15,27 +15,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from metricweave.functions.decode import is_finite, truncate_ts
+from metricweave.functions.decode import floor_ms, is_finite, truncate_ts
 from metricweave.functions.lineproto import has_field, render_line
-from metricweave.operators.derive import DEFAULT_GAP_THRESHOLD_S, elapsed_whole_seconds
+from metricweave.operators.derive import DEFAULT_GAP_THRESHOLD_S, with_gaps, with_rates
 from metricweave.operators.enrich import EFFECTIVE_OPS
 from metricweave.operators.ingest import with_decoded
 from metricweave.sinks.versioned import (
-    batch_committed,
-    committed_batch_paths,
     latest_version,
     read_batches,
     read_version,
     version_exists,
-    write_batch,
     write_version,
 )
 from metricweave.specs import INTERFACE, MESSAGE_SCHEMA, MetricSpec
-from metricweave.streaming.enrich_stream import enrich_stream
+from metricweave.streaming.ordered import FeedOrder, OrderedEnrichment
 
 MINUTE_MS = 60_000
-# Partial minute sums written per micro-batch.
-PARTIALS_SCHEMA = "id string, samples bigint, finite bigint, util_sum double, minute string"
+# Partial minute sums written per release.
+PARTIALS_SCHEMA = "id string, samples bigint, finite bigint, util_sum double, minute_ms bigint"
 
 
 def read_message_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -92,27 +89,6 @@ def kafka_message_stream(spark: SparkSession, bootstrap_servers: str, topic: str
     )
 
 
-def _job_rows(enriched: DataFrame, spec: MetricSpec, threshold_s: int, bits_per_byte: float) -> DataFrame:
-    gap = (
-        F.col("prev_ts_ms").isNotNull()
-        & (elapsed_whole_seconds(F.col("ts_ms"), F.col("prev_ts_ms")) > F.lit(threshold_s))
-    )
-    rows = enriched.filter("matched").withColumn("is_gap", F.coalesce(gap, F.lit(False))).withColumn(
-        "gap_ms", F.try_subtract(F.col("ts_ms"), F.col("prev_ts_ms"))
-    )
-    if spec is INTERFACE:
-        elapsed = F.try_subtract(F.col("ts_ms"), F.col("prev_ts_ms"))
-        has_time = F.col("prev_seq").isNotNull() & (elapsed > 0)
-
-        def rate(c):
-            diff = F.col(c).cast("double") - F.col(f"prev_{c}").cast("double")
-            r = F.try_divide(diff * F.lit(float(bits_per_byte)) * F.lit(1000.0), elapsed.cast("double"))
-            return F.when(has_time & (diff >= 0) & is_finite(diff) & is_finite(r), r)
-
-        rows = rows.withColumn("max_bps", F.greatest(rate("in_bytes"), rate("out_bytes")))
-    return rows
-
-
 def _point_lines(rows: DataFrame, spec: MetricSpec) -> DataFrame:
     if spec is INTERFACE:
         field = F.create_map(F.lit("maxBps"), F.col("max_bps"))
@@ -127,47 +103,27 @@ def job_columns(spec: MetricSpec) -> list[str]:
     return cols + (["max_bps"] if spec is INTERFACE else [])
 
 
-def start_enrichment_job(
-    messages: DataFrame,
-    changes: DataFrame,
-    spec: MetricSpec,
-    out_dir: str,
-    checkpoint_dir: str,
-    *,
-    threshold_s: int = DEFAULT_GAP_THRESHOLD_S,
-    bits_per_byte: float = 8.0,
-    available_now: bool = True,
-    processing_time: str = "2 seconds",
-) -> StreamingQuery:
-    """Start the whole job as a stream.
+def enrichment_job(spark: SparkSession, spec: MetricSpec, out_dir: str, order: FeedOrder, *, partitions: int = 1,
+                   threshold_s: int = DEFAULT_GAP_THRESHOLD_S, bits_per_byte: float = 8.0) -> OrderedEnrichment:
+    """The whole job of one family as a stream; ``start`` it over its feeds.
 
-    Each micro-batch writes ``enriched/`` (all samples with match result),
-    ``rows/`` (job rows), ``points/`` (line-protocol text), ``gaps/`` and
-    ``unmatched/``, every one under ``batch=<id>``. The enriched batch is
-    written first and the other outputs are derived from those files, so the
-    state step runs once per batch.
+    Each release of samples writes ``enriched/`` (all samples with match
+    result), ``rows/`` (matched samples with bus coordinates, gap flag and the
+    device met), ``points/`` (line-protocol text), ``gaps/`` and
+    ``unmatched/``, every one under ``batch=<id>``. The enriched samples are
+    written first and the other outputs derived from those files.
     """
-    enriched = enrich_stream(messages, changes, spec)
-    spark = messages.sparkSession
-
-    def write_outputs(batch: DataFrame, batch_id: int) -> None:
-        def once(name: str, make, **kw) -> None:
-            root = f"{out_dir}/{name}"
-            if not batch_committed(spark, root, batch_id):
-                write_batch(make(), root, batch_id, **kw)
-
-        once("enriched", lambda: batch)
-        staged = spark.read.parquet(committed_batch_paths_for(spark, f"{out_dir}/enriched", batch_id))
-        rows = _job_rows(staged, spec, threshold_s, bits_per_byte)
-        once("rows", lambda: rows.select(*job_columns(spec)))
-        once("points", lambda: _point_lines(rows, spec), fmt="text", compression="gzip")
-        once("gaps", lambda: rows.filter("is_gap").select("seq", "id", "ts_ms", "prev_ts_ms", "gap_ms"))
-        once("unmatched", lambda: staged.filter(~F.col("matched")).select(
-            "seq", "id", "ts_ms", *spec.value_columns, "reason"))
-
-    writer = enriched.writeStream.foreachBatch(write_outputs).option("checkpointLocation", checkpoint_dir)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    return writer.start()
+
+    def write_outputs(enriched: DataFrame, once) -> None:
+        rows = with_gaps(enriched.filter("matched"), threshold_s)
+        if spec is INTERFACE:
+            rows = with_rates(rows, bits_per_byte)
+        once("rows", rows.select(*job_columns(spec), "topic", "kafka_partition", "kafka_offset", "inv.device_id", "inv.nms_region"))
+        once("points", _point_lines(rows, spec), fmt="text", compression="gzip")
+        once("gaps", rows.filter("is_gap").select("seq", "id", "ts_ms", "prev_ts_ms", "gap_ms"))
+        once("unmatched", enriched.filter(~F.col("matched")).select("seq", "id", "ts_ms", *spec.value_columns, "reason"))
+
+    return OrderedEnrichment(spark, spec, out_dir, order, write_outputs, partitions)
 
 
 def start_quarantine_stream(messages: DataFrame, spec: MetricSpec, out_dir: str, checkpoint_dir: str, *,
@@ -188,65 +144,35 @@ def start_quarantine_stream(messages: DataFrame, spec: MetricSpec, out_dir: str,
     return writer.start()
 
 
-def committed_batch_paths_for(spark: SparkSession, root: str, batch_id: int) -> str:
-    """The committed attempt folder of one batch."""
-    for path in committed_batch_paths(spark, root):
-        if f"/batch={batch_id}/" in path:
-            return path
-    raise FileNotFoundError(f"batch {batch_id} not committed under {root}")
-
-
 def read_job_rows(spark: SparkSession, out_dir: str, spec: MetricSpec) -> DataFrame:
     return read_batches(spark, f"{out_dir}/rows").select(*job_columns(spec))
 
 
-def start_minute_rollup(
-    messages: DataFrame,
-    changes: DataFrame,
-    spec: MetricSpec,
-    out_dir: str,
-    checkpoint_dir: str,
-    *,
-    available_now: bool = True,
-) -> StreamingQuery:
+def minute_rollup_job(spark: SparkSession, spec: MetricSpec, out_dir: str, order: FeedOrder, *, partitions: int = 1) -> OrderedEnrichment:
     """Per-id, per-minute sample count and mean finite utilisation, updated
-    every micro-batch; late samples fold into their own minute.
+    with every release; late samples fold into their own minute.
 
-    Each batch writes its partial sums under ``partials/`` and the refreshed
-    totals of the minutes it touched under ``updates/``; the refresh reads the
-    partials of earlier batches (a compaction of old partials is not built
-    yet).
+    Each release writes its partial sums under ``partials/``;
+    ``read_minute_rollup`` adds them up.
     """
-    enriched = enrich_stream(messages, changes, spec)
-    spark = messages.sparkSession
 
-    def write_outputs(batch: DataFrame, batch_id: int) -> None:
-        m = batch.filter("matched")
+    def write_outputs(enriched: DataFrame, once) -> None:
         u = F.when(is_finite(F.col("util")), F.col("util").cast("double"))
-        partial = m.groupBy("id", F.date_format(truncate_ts(F.col("ts_ms"), MINUTE_MS), "yyyy-MM-dd'T'HH:mm").alias("minute")).agg(
+        minute = floor_ms(F.col("ts_ms"), MINUTE_MS).alias("minute_ms")
+        once("partials", enriched.filter("matched").groupBy("id", minute).agg(
             F.count(F.lit(1)).alias("samples"), F.count(u).alias("finite"), F.sum(u).alias("util_sum")
-        )
-        root = f"{out_dir}/partials"
-        if not batch_committed(spark, root, batch_id):
-            write_batch(partial, root, batch_id)
-        # Refresh the totals of the minutes this batch touched.
-        touched = partial.select("minute").distinct()
-        totals = minute_totals(read_batches(spark, root, PARTIALS_SCHEMA).join(touched, on="minute", how="left_semi"))
-        if not batch_committed(spark, f"{out_dir}/updates", batch_id):
-            write_batch(totals, f"{out_dir}/updates", batch_id)
-
-    writer = enriched.writeStream.foreachBatch(write_outputs).option("checkpointLocation", checkpoint_dir)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="2 seconds")
-    return writer.start()
+        ))
+
+    return OrderedEnrichment(spark, spec, out_dir, order, write_outputs, partitions)
 
 
 def minute_totals(partials: DataFrame) -> DataFrame:
-    agg = partials.groupBy("id", "minute").agg(
+    agg = partials.groupBy("id", "minute_ms").agg(
         F.sum("samples").cast("bigint").alias("samples"), F.sum("finite").alias("finite"), F.sum("util_sum").alias("s")
     )
     return agg.select(
         "id",
-        F.to_timestamp(F.col("minute"), "yyyy-MM-dd'T'HH:mm").alias("minute_start"),
+        truncate_ts(F.col("minute_ms"), MINUTE_MS).alias("minute_start"),
         "samples",
         F.when(F.col("finite") > 0, F.col("s") / F.col("finite")).alias("avg_util"),
     )

@@ -9,6 +9,8 @@ from metricweave.sources.tables import family_changes, family_messages
 from metricweave.sinks.versioned import read_batches
 from metricweave.specs import CPU
 from metricweave.streaming import jobs as sj
+from metricweave.streaming.ordered import by_source_time
+from tests.model import replay
 
 
 def test_quarantine_stream_writes_each_reject_once(spark, data_dir, scratch_dir):
@@ -28,23 +30,48 @@ def test_quarantine_stream_writes_each_reject_once(spark, data_dir, scratch_dir)
     assert got == want
 
 
-@pytest.mark.parametrize("cuts", [(1, 3), (3, 1)], ids=["changes ahead", "messages ahead"])
-def test_no_sample_is_lost_when_a_feed_runs_ahead(spark, data_dir, scratch_dir, cuts):
+def appended(feed, folder, parts, first, last):
+    """Append the parts ``first`` up to ``last`` of a feed cut into ``parts``, one file each, in order."""
+    low, high = feed.agg(F.min("seq"), F.max("seq")).first()
+    for number in range(first, last):
+        part = F.floor((F.col("seq") - low) * parts / (high - low + 1)) == number
+        feed.where(part).coalesce(1).write.parquet(folder, mode="append")
+
+
+@pytest.fixture(scope="module")
+def replayed_by_time(spark, data_dir):
+    """What a processor that takes one record at a time, in the sources' order of time, gives each sample."""
+    sf = f"{data_dir}/sf0.001"
+    samples = [r.asDict() for r in decoded_samples(family_messages(spark, sf, CPU), CPU, keep=("kafka_ts", "kafka_partition", "kafka_offset")).collect()]
+    changes = [r.asDict() for r in family_changes(spark, sf, CPU).dropDuplicates(["seq"]).collect()]
+    keys = [(r["kafka_ts"].timestamp(), 1, r["kafka_partition"], r["kafka_offset"]) for r in samples]
+    keys += [(r["commit_ts"].timestamp() if r["commit_ts"] else 0, 0, r["seq"], 0) for r in changes]
+    for place, (_, record) in enumerate(sorted(zip(keys, samples + changes), key=lambda x: x[0])):
+        record["position"], record["seq"] = record["seq"], place
+    found = {}
+    at = {r["seq"]: r for r in samples}
+    for seq, result in replay(samples, changes).items():
+        previous = result["prev"] and result["prev"]["ts_ms"]
+        found[at[seq]["kafka_partition"], at[seq]["kafka_offset"]] = (result["matched"], previous, result["inv"] and result["inv"]["device_id"])
+    return found
+
+
+@pytest.mark.parametrize("cuts", [(1, 3), (3, 1), (2, 2)], ids=["changes ahead", "messages ahead", "in step"])
+def test_live_feeds_give_one_result_for_any_cut(spark, data_dir, scratch_dir, replayed_by_time, cuts):
     sf = f"{data_dir}/sf0.001"
     feeds = {"changes": family_changes(spark, sf, CPU), "messages": family_messages(spark, sf, CPU)}
-    for (name, feed), files in zip(feeds.items(), cuts):
-        low, high = feed.agg(F.min("seq"), F.max("seq")).first()
-        for number in range(files):
-            part = F.floor((F.col("seq") - low) * files / (high - low + 1)) == number
-            feed.where(part).coalesce(1).write.parquet(f"{scratch_dir}/{name}", mode="append")
-    sj.start_enrichment_job(
-        sj.read_message_stream(spark, f"{scratch_dir}/messages", max_files_per_trigger=1),
-        sj.read_change_stream(spark, f"{scratch_dir}/changes", CPU, max_files_per_trigger=1),
-        CPU, f"{scratch_dir}/out", f"{scratch_dir}/checkpoint",
-    ).awaitTermination()
-    written = read_batches(spark, f"{scratch_dir}/out/rows").select("seq").union(read_batches(spark, f"{scratch_dir}/out/unmatched").select("seq"))
-    decoded = decoded_samples(feeds["messages"], CPU).select("seq")
-    assert written.count() == decoded.count() and written.exceptAll(decoded).count() == 0
+    job = sj.enrichment_job(spark, CPU, f"{scratch_dir}/job", by_source_time())
+    for half in (0, 1):  # stopped in between, and resumed with a file that repeats earlier records
+        for (name, feed), parts in zip(feeds.items(), cuts):
+            appended(feed, f"{scratch_dir}/{name}", parts, *((0, (parts + 1) // 2), ((parts + 1) // 2 - 1, parts))[half])
+        job.start(
+            sj.read_message_stream(spark, f"{scratch_dir}/messages", max_files_per_trigger=1),
+            sj.read_change_stream(spark, f"{scratch_dir}/changes", CPU, max_files_per_trigger=1),
+        ).awaitTermination()
+    job.finish()
+    rows = read_batches(spark, f"{scratch_dir}/job/enriched").select("kafka_partition", "kafka_offset", "matched", "prev.ts_ms", "inv.device_id").collect()
+    assert len(rows) == len(replayed_by_time)
+    assert {tuple(r[:2]): tuple(r[2:]) for r in rows} == replayed_by_time
 
 
 def test_live_records_of_one_millisecond_keep_their_order(spark):
