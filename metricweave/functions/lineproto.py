@@ -34,7 +34,7 @@ LINE_PATTERN = (
 )
 TAG_PATTERN = rf",({_NAME})=({_NAME})"
 FIELD_PATTERN = rf"({_NAME})=({_VALUE})"
-SKIP_PATTERN = r"^\s*(#.*)?\z"
+SKIP_PATTERN = r"^\s*(?:#|\z)"
 
 PRECISION_DIVISORS = {"ms": None, "s": None, "us": 1_000, "ns": 1_000_000}
 
@@ -81,7 +81,7 @@ def to_epoch_ms(ts: Column, precision: str) -> Column:
     return F.floor(ts.cast("decimal(20,0)") / F.lit(div)).cast("bigint")
 
 
-# Separator for the four captured parts; a control character no valid line holds.
+# Separator for the four captured parts. The rare lines that hold it themselves are matched once for each part.
 _SEP = "\u0001"
 
 
@@ -98,8 +98,9 @@ def parse_lines(df: DataFrame, line_col: str = "line", precision: str = "ms") ->
         raise ValueError(f"unknown timestamp precision {precision!r}; expected s, ms, us or ns")
     line = F.col(line_col)
     joined = F.regexp_replace(line, LINE_PATTERN, f"$1{_SEP}$2{_SEP}$3{_SEP}$4")
+    one_by_one = F.when(line.rlike(LINE_PATTERN), F.array(*[F.regexp_extract(line, LINE_PATTERN, i) for i in range(1, 5)]))
     parts = df.withColumn(
-        "_lp", F.when(~line.contains(_SEP), F.split(joined, _SEP, -1))
+        "_lp", F.when(line.contains(_SEP), one_by_one).otherwise(F.split(joined, _SEP, -1))
     ).withColumn("_lp", F.when(F.size("_lp") == 4, F.col("_lp")))
     ts_text = F.col("_lp")[3]
     ts_ms = to_epoch_ms(F.when(ts_text != "", ts_text.try_cast("bigint")), precision).cast("bigint")

@@ -24,9 +24,10 @@ from metricweave.operators.derive import DEFAULT_GAP_THRESHOLD_S, with_gaps, wit
 from metricweave.operators.enrich import attach_inventory
 from metricweave.operators.ingest import decode_landing, decoded_samples, rejected_records, strict
 from metricweave.plans.context import Telemetry
-from metricweave.plans.point_queries import parse_point_lines, rendered_lines
+from metricweave.plans.point_queries import cpu_point_frame, interface_point_frame, parse_point_lines, rendered_lines
 from metricweave.session import run_folder
 from metricweave.sinks.files import write_table
+from metricweave.sinks.points import PointDelivery, delivered_points, file_transport, latest_points, stored_points
 from metricweave.sinks.versioned import latest_version, read_latest, read_version, write_version
 from metricweave.specs import CPU, INTERFACE, MetricSpec
 
@@ -212,3 +213,25 @@ def merge_point_files(spark: SparkSession, lines: DataFrame, store_dir: str, *,
 
 def read_point_store(spark: SparkSession, store_dir: str) -> DataFrame:
     return read_latest(spark, f"{store_dir}/points")
+
+
+def deliver_points(spark: SparkSession, folder: str, delivery: PointDelivery) -> int:
+    """Send what the store lacks of the points of both metric jobs; returns the delivery's number.
+
+    Of several samples that give one point, the store gets the one that arrived
+    last. Sending again, or after a failure, leaves it with the same points.
+    """
+    t = Telemetry(spark, folder)
+    return delivery.update(latest_points(cpu_point_frame(t).unionByName(interface_point_frame(t))))
+
+
+def point_store_delivery_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The points that a store holds after the delivery, with the position of the sample each came from.
+
+    The store here is a folder of the delivered files.
+    """
+    root = run_folder(spark, "delivery")
+    deliver_points(spark, folder, PointDelivery(spark, root, file_transport(f"{root}/store")))
+    stored, sent = stored_points(spark, f"{root}/store"), delivered_points(spark, root)
+    same = [stored[c].eqNullSafe(sent[c]) for c in ("measurement", "id", "ts_ms", "field")]
+    return stored.join(sent, same, "left").select(*[stored[c] for c in ("measurement", "id", "ts_ms", "value")], sent["last_seq"])

@@ -20,6 +20,7 @@ from metricweave.functions.lineproto import has_field, render_line
 from metricweave.operators.derive import DEFAULT_GAP_THRESHOLD_S, with_gaps, with_rates
 from metricweave.operators.enrich import EFFECTIVE_OPS
 from metricweave.operators.ingest import with_decoded
+from metricweave.sinks.points import PointDelivery, Transport, latest_points
 from metricweave.sinks.versioned import (
     latest_version,
     read_batches,
@@ -89,13 +90,15 @@ def kafka_message_stream(spark: SparkSession, bootstrap_servers: str, topic: str
     )
 
 
-def _point_lines(rows: DataFrame, spec: MetricSpec) -> DataFrame:
+def _fields(spec: MetricSpec) -> Column:
     if spec is INTERFACE:
-        field = F.create_map(F.lit("maxBps"), F.col("max_bps"))
-    else:
-        field = F.create_map(F.lit("util"), F.col("util").cast("double"))
-    line = render_line(F.lit(spec.measurement), F.create_map(F.lit("id"), F.col("id")), field, F.col("ts_ms"))
-    return rows.filter(has_field(field)).select(line.alias("line"))
+        return F.create_map(F.lit("maxBps"), F.col("max_bps"))
+    return F.create_map(F.lit("util"), F.col("util").cast("double"))
+
+
+def rendered(points: DataFrame) -> DataFrame:
+    line = render_line(F.col("measurement"), F.col("tags"), F.col("fields"), F.col("ts_ms"))
+    return points.filter(has_field(F.col("fields"))).select(line.alias("line"))
 
 
 def job_columns(spec: MetricSpec) -> list[str]:
@@ -104,9 +107,14 @@ def job_columns(spec: MetricSpec) -> list[str]:
 
 
 def enrichment_job(spark: SparkSession, spec: MetricSpec, out_dir: str, order: FeedOrder, *, partitions: int = 1,
-                   threshold_s: int = DEFAULT_GAP_THRESHOLD_S, bits_per_byte: float = 8.0) -> OrderedEnrichment:
+                   threshold_s: int = DEFAULT_GAP_THRESHOLD_S, bits_per_byte: float = 8.0,
+                   transport: Transport | None = None) -> OrderedEnrichment:
     """The whole job of one family as a stream; ``start`` it over its feeds.
 
+    With a ``transport``, the points of each release also go to a time-series
+    store, at the latest when the next micro-batch starts, by default after 2
+    seconds.
+
     Each release of samples writes ``enriched/`` (all samples with match
     result), ``rows/`` (matched samples with bus coordinates, gap flag and the
     device met), ``points/`` (line-protocol text), ``gaps/`` and
@@ -114,12 +122,17 @@ def enrichment_job(spark: SparkSession, spec: MetricSpec, out_dir: str, order: F
     written first and the other outputs derived from those files.
     """
 
-    def write_outputs(enriched: DataFrame, once) -> None:
+    delivery = PointDelivery(spark, f"{out_dir.rstrip('/')}/delivery", transport) if transport else None
+
+    def write_outputs(enriched: DataFrame, number: int, once) -> None:
         rows = with_gaps(enriched.filter("matched"), threshold_s)
         if spec is INTERFACE:
             rows = with_rates(rows, bits_per_byte)
         once("rows", rows.select(*job_columns(spec), "topic", "kafka_partition", "kafka_offset", "inv.device_id", "inv.nms_region"))
-        once("points", _point_lines(rows, spec), fmt="text", compression="gzip")
+        points = rows.select("position", F.lit(spec.measurement).alias("measurement"), "ts_ms", F.create_map(F.lit("id"), F.col("id")).alias("tags"), _fields(spec).alias("fields"))
+        once("points", rendered(points), fmt="text", compression="gzip")
+        if delivery:
+            delivery.send(latest_points(points.withColumnRenamed("position", "seq")), number)
         once("gaps", rows.filter("is_gap").select("seq", "id", "ts_ms", "prev_ts_ms", "gap_ms"))
         once("unmatched", enriched.filter(~F.col("matched")).select("seq", "id", "ts_ms", *spec.value_columns, "reason"))
 
@@ -156,7 +169,7 @@ def minute_rollup_job(spark: SparkSession, spec: MetricSpec, out_dir: str, order
     ``read_minute_rollup`` adds them up.
     """
 
-    def write_outputs(enriched: DataFrame, once) -> None:
+    def write_outputs(enriched: DataFrame, number: int, once) -> None:
         u = F.when(is_finite(F.col("util")), F.col("util").cast("double"))
         minute = floor_ms(F.col("ts_ms"), MINUTE_MS).alias("minute_ms")
         once("partials", enriched.filter("matched").groupBy("id", minute).agg(

@@ -95,7 +95,7 @@ def feed_records(messages: DataFrame, changes: DataFrame, spec: MetricSpec, orde
 class OrderedEnrichment:
     """The enrichment of one metric family as a restartable job over two feeds.
 
-    ``write_outputs(enriched, once)`` derives a release's outputs from its
+    ``write_outputs(enriched, number, once)`` derives a release's outputs from its
     enriched samples, which have the columns that ``attach_inventory`` gives;
     ``once(name, frame, **options)`` writes one of them, unless an earlier attempt
     did. With ``partitions``, nothing is released before so many bus partitions
@@ -210,7 +210,7 @@ class OrderedEnrichment:
             F.when(F.col("inv").isNotNull(), inventory).alias("inv"), F.when(F.col("prev").isNotNull(), previous).alias("prev"),
         ))
         enriched = read_batch(self.spark, f"{self.root}/enriched", number)
-        self.write_outputs(enriched, lambda name, frame, **options: self._once(name, number, frame, **options))
+        self.write_outputs(enriched, number, lambda name, frame, **options: self._once(name, number, frame, **options))
 
         sample = F.struct("seq", "topic", "kafka_partition", "kafka_offset", "ts_ms", *values)
         matched = enriched.where("matched").select("id", "position", F.lit(None).cast("string").alias("op"), sample.alias("sample"))
