@@ -473,3 +473,49 @@ POINT_UPSERT_JOB = f"""WITH v AS (
 SELECT w.measurement, map_from_entries(w.tk) AS tags, w.ts_ms, coalesce(g.fields, MAP {{}}::MAP(VARCHAR, DOUBLE)) AS fields,
     w.writes
 FROM w LEFT JOIN g ON w.measurement = g.measurement AND w.tk = g.tk AND w.ts_ms = g.ts_ms"""
+
+# --- second looks -----------------------------------------------------------
+
+_RECOVERED = """SELECT '{f}' AS family, s.seq, s.id, s.ts_ms, {values}, c.seq AS inv_seq, c.device_id, c.nms_region, c.inv_acna
+FROM (SELECT * FROM {p}_att WHERE reason = 'never') s
+ASOF JOIN (SELECT * FROM {p}_changes WHERE op <> 'DELETE') c ON s.id = c.id AND s.seq < c.seq"""
+DROPPED_SAMPLE_RECOVERY_JOB = f"""{BOTH}
+{_RECOVERED.format(f='cpu', p='cpu', values='s.util, NULL::FLOAT AS in_bytes, NULL::FLOAT AS out_bytes')}
+UNION ALL {_RECOVERED.format(f='interface', p='intf', values='NULL::FLOAT, s.in_bytes, s.out_bytes')}"""
+
+_DRIFT_CTES = """{p}_all AS (
+    SELECT DISTINCT ON (seq) * FROM (
+        SELECT seq, op, id, device_id, nms_region FROM {p}_changes
+        UNION ALL SELECT seq, 'UPDATE_AFTER', id, device_id, nms_region FROM inventory_moves WHERE family = '{f}')
+), {p}_met AS (
+    SELECT s.seq, s.id, s.ts_ms, c.op, c.device_id, c.nms_region FROM {p}_samples s ASOF JOIN {p}_all c ON s.id = c.id AND s.seq >= c.seq
+), {p}_drift AS (
+    SELECT '{f}' AS family, seq, id, ts_ms, lag(seq) OVER w AS prev_seq, lag(device_id) OVER w AS prev_device_id, device_id,
+        lag(nms_region) OVER w AS prev_nms_region, nms_region
+    FROM {p}_met WHERE op <> 'DELETE' WINDOW w AS (PARTITION BY id ORDER BY seq)
+)"""
+DEVICE_INVENTORY_DRIFT = f"""{BOTH}, {_DRIFT_CTES.format(p='cpu', f='cpu')}, {_DRIFT_CTES.format(p='intf', f='interface')}
+SELECT * FROM (SELECT * FROM cpu_drift UNION ALL SELECT * FROM intf_drift)
+WHERE prev_seq IS NOT NULL AND (prev_device_id <> device_id OR prev_nms_region <> nms_region)"""
+
+_REVIEW = """SELECT '{f}' AS family, a.seq, a.id, a.prev_ts_ms, a.ts_ms, max(s.ts_ms - s.before) AS longest_ms, max(s.ts_ms - s.before) >= 16000 AS confirmed
+FROM {p}_m a JOIN (SELECT id, ts_ms, lag(ts_ms) OVER (PARTITION BY id ORDER BY ts_ms) AS before FROM (SELECT DISTINCT id, ts_ms FROM {p}_m)) s
+ON s.id = a.id AND s.before >= a.prev_ts_ms AND s.ts_ms <= a.ts_ms
+WHERE a.is_gap GROUP BY a.seq, a.id, a.prev_ts_ms, a.ts_ms"""
+GAP_ALERT_REVIEW = f"{BOTH} {_REVIEW.format(f='cpu', p='cpu')} UNION ALL {_REVIEW.format(f='interface', p='intf')}"
+
+_MOVED = """CASE WHEN {c}::DOUBLE >= b_{c}::DOUBLE THEN {c}::DOUBLE - b_{c}::DOUBLE
+    WHEN b_{c}::DOUBLE - {c}::DOUBLE > 2147483648 AND b_{c} BETWEEN 0 AND 4294967296 AND {c} BETWEEN 0 AND 4294967296
+    THEN {c}::DOUBLE - b_{c}::DOUBLE + 4294967296 ELSE 0 END"""
+ACCOUNT_TRAFFIC_BILLING_JOB = f"""{INTERFACE}, pairs AS (
+    SELECT inv_acna, id, ts_ms, in_bytes, out_bytes, lag(in_bytes) OVER w AS b_in_bytes, lag(out_bytes) OVER w AS b_out_bytes
+    FROM intf_m WHERE isfinite(in_bytes) AND isfinite(out_bytes) WINDOW w AS (PARTITION BY id ORDER BY ts_ms, seq)
+), rates AS (
+    SELECT inv_acna, id, ts_ms // 300000 AS win, sum({_MOVED.format(c='in_bytes')}) * 8 / 300 AS i, sum({_MOVED.format(c='out_bytes')}) * 8 / 300 AS o
+    FROM pairs WHERE b_in_bytes IS NOT NULL GROUP BY ALL
+), months AS (
+    SELECT inv_acna, id, date_trunc('month', make_timestamp(win * 300000000))::DATE AS month_start, count(*) AS windows,
+        list_sort(list(i))[((95 * count(*) + 99) // 100)::INT] AS in_p95_bps, list_sort(list(o))[((95 * count(*) + 99) // 100)::INT] AS out_p95_bps
+    FROM rates GROUP BY ALL
+)
+SELECT *, greatest(in_p95_bps, out_p95_bps) AS billed_bps FROM months"""

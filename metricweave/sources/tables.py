@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from metricweave.specs import CPU, INTERFACE, MESSAGE_SCHEMA, POINT_LINES_SCHEMA, MetricSpec
+from metricweave.specs import CPU, INTERFACE, MESSAGE_SCHEMA, MOVES_SCHEMA, POINT_LINES_SCHEMA, MetricSpec
 
 
 def table_path(folder: str, table: str) -> str:
@@ -40,6 +40,11 @@ def read_point_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(POINT_LINES_SCHEMA).parquet(path)
 
 
+def read_moves(spark: SparkSession, path: str) -> DataFrame:
+    """Metric ids moved to another device or region, by family."""
+    return spark.read.schema(MOVES_SCHEMA).parquet(path)
+
+
 def family_messages(spark: SparkSession, folder: str, spec: MetricSpec) -> DataFrame:
     return read_messages(spark, table_path(folder, message_table(spec)))
 

@@ -64,6 +64,17 @@ POINT_LINES_SCHEMA = T.StructType(
     ]
 )
 
+MOVES_SCHEMA = T.StructType(
+    [
+        T.StructField("seq", T.LongType(), True),
+        T.StructField("family", T.StringType(), True),
+        T.StructField("moved_ts", T.TimestampType(), True),
+        T.StructField("id", T.StringType(), True),
+        T.StructField("nms_region", T.ShortType(), True),
+        T.StructField("device_id", T.StringType(), True),
+    ]
+)
+
 CPU = MetricSpec(
     family="cpu",
     topic="cpu_utilization",

@@ -8,11 +8,13 @@ import pytest
 
 from metricweave.plans import duckdb_sql as dsql
 from metricweave.plans import (
+    billing,
     enrichment_queries as enq,
     ingest_queries as inq,
     inventory_queries as ivq,
     jobs,
     point_queries as ptq,
+    review_queries as rvq,
     traffic_queries as trq,
     util_queries as utq,
 )
@@ -57,7 +59,14 @@ CASES = {
     "cpu_util_backfill_job": (jobs.cpu_util_backfill_job, dsql.CPU_UTIL_BACKFILL_JOB),
 }
 
-TABLES = ("cpu_messages", "interface_messages", "cpu_inventory_changes", "interface_inventory_changes", "point_lines")
+CASES |= {
+    "dropped_sample_recovery_job": (rvq.dropped_sample_recovery_job, dsql.DROPPED_SAMPLE_RECOVERY_JOB),
+    "device_inventory_drift": (rvq.device_inventory_drift, dsql.DEVICE_INVENTORY_DRIFT),
+    "gap_alert_review": (rvq.gap_alert_review, dsql.GAP_ALERT_REVIEW),
+    "account_traffic_billing_job": (billing.account_traffic_billing_job, dsql.ACCOUNT_TRAFFIC_BILLING_JOB),
+}
+
+TABLES = ("inventory_moves", "cpu_messages", "interface_messages", "cpu_inventory_changes", "interface_inventory_changes", "point_lines")
 
 
 def _norm(v):
