@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricweave.functions.decode import is_finite
+from metricweave.specs import MetricSpec
 
 DEFAULT_GAP_THRESHOLD_S = 15
 
@@ -70,6 +71,21 @@ def with_rates(attached: DataFrame, bits_per_byte: float = 8.0) -> DataFrame:
     )
 
 
+def with_job_values(attached: DataFrame, spec: MetricSpec, threshold_s: int | None = None, bits_per_byte: float = 8.0) -> DataFrame:
+    """Add the gap flag and, for families that publish them, the bit rates."""
+    rows = with_gaps(attached, spec.gap_threshold_s if threshold_s is None else threshold_s)
+    return with_rates(rows, bits_per_byte) if spec.has_rates else rows
+
+
+def point_tags(spec: MetricSpec) -> Column:
+    """A matched sample's tags, from the sample itself or the row it met."""
+    return F.create_map(*[x for tag, c in spec.tags.items() for x in (F.lit(tag), F.col(c) if c == spec.join_key else F.col("inv")[c].cast("string"))])
+
+
+def point_fields(spec: MetricSpec) -> Column:
+    return F.create_map(*[x for name, c in spec.fields.items() for x in (F.lit(name), F.col(c).cast("double"))])
+
+
 def counter_increase(cur: Column, prev: Column) -> Column:
     """Positive, finite counter increase in DOUBLE; NULL otherwise."""
     diff = cur.cast("double") - prev.cast("double")

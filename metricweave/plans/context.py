@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricweave.functions.decode import payload_tokens
-from metricweave.operators.derive import DEFAULT_GAP_THRESHOLD_S, with_gaps, with_rates
+from metricweave.operators.derive import with_gaps, with_rates
 from metricweave.operators.enrich import attach_inventory
 from metricweave.operators.ingest import decoded_samples
 from metricweave.sources.tables import family_changes, family_messages, read_point_lines, table_path
@@ -82,9 +82,9 @@ class Telemetry:
     def matched(self, spec: MetricSpec) -> DataFrame:
         return self.attached(spec).filter(F.col("matched"))
 
-    def gaps(self, spec: MetricSpec, threshold_s: int = DEFAULT_GAP_THRESHOLD_S) -> DataFrame:
+    def gaps(self, spec: MetricSpec, threshold_s: int | None = None) -> DataFrame:
         """Matched samples with prev_seq, prev_ts_ms, gap_ms and is_gap."""
-        return with_gaps(self.matched(spec), threshold_s)
+        return with_gaps(self.matched(spec), spec.gap_threshold_s if threshold_s is None else threshold_s)
 
     def rates(self, bits_per_byte: float = 8.0) -> DataFrame:
         """Matched interface samples with in_bps, out_bps and max_bps."""
@@ -94,11 +94,6 @@ class Telemetry:
 def enriched_columns(spec: MetricSpec) -> list:
     """Flattened enriched-sample columns in the published order."""
     value_cols = [F.col(c) for c in spec.value_columns]
-    if spec is CPU:
-        inv = ["nms_region", "device_id", "nms_device_name", "nms_instance_description",
-               "nms_ds0_description", "inv_acna"]
-    else:
-        inv = ["nms_region", "intf_id", "device_id", "nms_device_name", "nms_instance_description",
-               "nms_ds0_description", "nms_ds1_description", "inv_acna"]
+    inv = [c for c in spec.inventory_columns if c != spec.join_key]
     return [F.col("seq"), F.col("id"), F.col("ts_ms"), *value_cols,
             *[F.col("inv")[c].alias(c) for c in inv], F.col("inv.inv_seq").alias("inv_seq")]

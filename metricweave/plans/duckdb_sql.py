@@ -519,3 +519,9 @@ ACCOUNT_TRAFFIC_BILLING_JOB = f"""{INTERFACE}, pairs AS (
     FROM rates GROUP BY ALL
 )
 SELECT *, greatest(in_p95_bps, out_p95_bps) AS billed_bps FROM months"""
+
+METRIC_FAMILY_FROM_SPEC_JOB = f"""{INTERFACE}
+SELECT seq, 'interface_octets' AS measurement, ts_ms, MAP {{'id': id, 'device_id': device_id, 'inv_acna': inv_acna}} AS tags,
+    MAP {{'inOctets': in_bytes::DOUBLE, 'outOctets': out_bytes::DOUBLE}} AS fields,
+    coalesce(ts_ms::HUGEINT - prev_ts_ms::HUGEINT >= 61000, false) AS is_gap
+FROM intf_m"""

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricweave.functions.decode import payload_tokens
-from metricweave.operators.derive import DEFAULT_GAP_THRESHOLD_S, with_gaps, with_rates
+from metricweave.operators.derive import DEFAULT_GAP_THRESHOLD_S, point_fields, point_tags, with_gaps, with_job_values, with_rates
 from metricweave.operators.enrich import attach_inventory
 from metricweave.operators.ingest import decode_landing, decoded_samples, rejected_records, strict
 from metricweave.plans.context import Telemetry
@@ -47,10 +47,33 @@ def interface_traffic_batch_job(spark: SparkSession, folder: str, threshold_s: i
     return with_rates(with_gaps(t.matched(INTERFACE), threshold_s), bits_per_byte).select(*INTERFACE_JOB_COLUMNS)
 
 
+# A further family: the octet counters of the interfaces, with their account.
+OCTETS = {
+    "family": "octets",
+    "topic": INTERFACE.topic,
+    "message_table": "interface_messages",
+    "value_columns": ["in_bytes", "out_bytes"],
+    "change_table": "interface_inventory_changes",
+    "inventory_columns": list(INTERFACE.inventory_columns),
+    "primary_key": ["id"],
+    "gap_threshold_s": 60,
+    "measurement": "interface_octets",
+    "tags": {"id": "id", "device_id": "device_id", "inv_acna": "inv_acna"},
+    "fields": {"inOctets": "in_bytes", "outOctets": "out_bytes"},
+}
+
+
+def metric_family_from_spec_job(spark: SparkSession, folder: str, specification: dict = OCTETS) -> DataFrame:
+    """The points of a metric family that only a specification describes, with their gap flags."""
+    spec = MetricSpec.from_dict(specification)
+    rows = with_job_values(Telemetry(spark, folder).matched(spec), spec)
+    return rows.select("seq", F.lit(spec.measurement).alias("measurement"), "ts_ms", point_tags(spec).alias("tags"), point_fields(spec).alias("fields"), "is_gap")
+
+
 def _utc(ts: str | datetime) -> datetime:
-    if isinstance(ts, datetime):
-        return ts if ts.tzinfo else ts.replace(tzinfo=timezone.utc)
-    return datetime.fromisoformat(ts).replace(tzinfo=timezone.utc)
+    """A time in UTC, which it is taken to be in unless it says otherwise."""
+    ts = datetime.fromisoformat(ts) if isinstance(ts, str) else ts
+    return ts.astimezone(timezone.utc) if ts.tzinfo else ts.replace(tzinfo=timezone.utc)
 
 
 def backfill_frame(spark: SparkSession, folder: str, window_start, window_end,
@@ -112,7 +135,7 @@ def _stage(df: DataFrame, name: str) -> DataFrame:
 
 
 def run_family_batch(spark: SparkSession, folder: str, out_dir: str, spec: MetricSpec, *,
-                     mode: str = "quarantine", threshold_s: int = DEFAULT_GAP_THRESHOLD_S,
+                     mode: str = "quarantine", threshold_s: int | None = None,
                      bits_per_byte: float = 8.0) -> dict[str, str]:
     """Run one family's whole batch job and write its outputs.
 
@@ -131,16 +154,11 @@ def run_family_batch(spark: SparkSession, folder: str, out_dir: str, spec: Metri
     else:
         write_version(rejects, f"{out_dir}/quarantine")
     staged = _stage(t.attached(spec, keep=("kafka_ts",)), f"staged-{spec.family}-enrichment")
-    matched = with_gaps(staged.filter("matched"), threshold_s)
-    if spec is INTERFACE:
-        matched = with_rates(matched, bits_per_byte)
-        rows = matched.select(*INTERFACE_JOB_COLUMNS, "kafka_ts")
-        field = F.create_map(F.lit("maxBps"), F.col("max_bps"))
-    else:
-        rows = matched.select(*CPU_JOB_COLUMNS, "kafka_ts")
-        field = F.create_map(F.lit("util"), F.col("util").cast("double"))
+    matched = with_job_values(staged.filter("matched"), spec, threshold_s, bits_per_byte)
+    rates = ["max_bps"] if spec.has_rates else []
+    rows = matched.select("seq", "id", "ts_ms", *spec.value_columns, "prev_ts_ms", "is_gap", *rates, "kafka_ts")
     points = matched.select("seq", F.lit(spec.measurement).alias("measurement"), "ts_ms",
-                            F.create_map(F.lit("id"), F.col("id")).alias("tags"), field.alias("fields"))
+                            point_tags(spec).alias("tags"), point_fields(spec).alias("fields"))
     write_version(rows, f"{out_dir}/rows")
     write_version(rendered_lines(points).select("line"), f"{out_dir}/points", fmt="text", compression="gzip")
     write_version(matched.filter("is_gap").select("seq", "id", "ts_ms", "prev_ts_ms", "gap_ms"), f"{out_dir}/gaps")

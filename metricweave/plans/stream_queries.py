@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from metricweave.plans.inventory_queries import CPU_CURRENT_COLUMNS, INTERFACE_CURRENT_COLUMNS
 from metricweave.session import run_folder
-from metricweave.sources.tables import change_table, message_table, table_path
+from metricweave.sources.tables import table_path
 from metricweave.specs import CPU, INTERFACE, MetricSpec
 from metricweave.streaming import jobs as sj
 from metricweave.streaming.ordered import OrderedEnrichment, by_arrival, by_source_time
@@ -25,8 +25,8 @@ def stream_path(folder: str, table: str) -> str:
 
 def _run(job: OrderedEnrichment, folder: str) -> None:
     spark, spec = job.spark, job.spec
-    messages = sj.read_message_stream(spark, stream_path(folder, message_table(spec)))
-    changes = sj.read_change_stream(spark, stream_path(folder, change_table(spec)), spec)
+    messages = sj.read_message_stream(spark, stream_path(folder, spec.message_table))
+    changes = sj.read_change_stream(spark, stream_path(folder, spec.change_table), spec)
     job.start(messages, changes).awaitTermination()
     job.finish()
 
@@ -70,13 +70,13 @@ def live_feeds_enrichment_job(spark: SparkSession, folder: str) -> DataFrame:
 def live_rows(spark: SparkSession, out: str, spec: MetricSpec) -> DataFrame:
     """What a live job wrote for its matched samples."""
     rows = sj.read_batches(spark, f"{out}/rows")
-    rate = F.col("max_bps") if spec is INTERFACE else F.lit(None).cast("double").alias("max_bps")
+    rate = F.col("max_bps") if spec.has_rates else F.lit(None).cast("double").alias("max_bps")
     return rows.select(F.lit(spec.family).alias("family"), "topic", "kafka_partition", "kafka_offset", "id", "ts_ms", "prev_ts_ms", "is_gap", rate, "device_id", "nms_region")
 
 
 def _synced(spark: SparkSession, folder: str, spec: MetricSpec, columns: tuple[str, ...]) -> DataFrame:
     root = run_folder(spark, f"sync-{spec.family}")
-    changes = sj.read_change_stream(spark, stream_path(folder, change_table(spec)), spec)
+    changes = sj.read_change_stream(spark, stream_path(folder, spec.change_table), spec)
     sj.start_inventory_sync(changes, spec.primary_key, columns, f"{root}/target", f"{root}/checkpoint").awaitTermination()
     return sj.read_inventory(spark, f"{root}/target", list(columns))
 

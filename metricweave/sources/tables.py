@@ -10,21 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from metricweave.specs import CPU, INTERFACE, MESSAGE_SCHEMA, MOVES_SCHEMA, POINT_LINES_SCHEMA, MetricSpec
+from metricweave.specs import MESSAGE_SCHEMA, MOVES_SCHEMA, POINT_LINES_SCHEMA, MetricSpec
 
 
 def table_path(folder: str, table: str) -> str:
     return f"{folder.rstrip('/')}/{table}.parquet"
 
 
-def message_table(spec: MetricSpec) -> str:
-    return {CPU.family: "cpu_messages", INTERFACE.family: "interface_messages"}[spec.family]
-
-
-def change_table(spec: MetricSpec) -> str:
-    return {CPU.family: "cpu_inventory_changes", INTERFACE.family: "interface_inventory_changes"}[spec.family]
-
-
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
     """Raw bus records: seq, topic, kafka_partition, kafka_offset, kafka_ts, msg_key, payload."""
     return spark.read.schema(MESSAGE_SCHEMA).parquet(path)
@@ -46,8 +38,8 @@ def read_moves(spark: SparkSession, path: str) -> DataFrame:
 
 
 def family_messages(spark: SparkSession, folder: str, spec: MetricSpec) -> DataFrame:
-    return read_messages(spark, table_path(folder, message_table(spec)))
+    return read_messages(spark, table_path(folder, spec.message_table))
 
 
 def family_changes(spark: SparkSession, folder: str, spec: MetricSpec) -> DataFrame:
-    return read_changes(spark, table_path(folder, change_table(spec)), spec)
+    return read_changes(spark, table_path(folder, spec.change_table), spec)

@@ -2,14 +2,15 @@
 
 A family names its bus topic, the value columns carried in the comma-separated
 payload after ``ts_ms,id``, the inventory columns of its change feed, the
-inventory primary key and the join key that samples use to find their row.
-Everything downstream (decode, enrichment, points) is driven by a spec, so a new
-family needs only a new entry here.
+inventory primary key, the join key that samples use to find their row, its
+tables, and the tags and fields of its points. Everything downstream (decode,
+enrichment, gaps, points, in batch and as a stream) is driven by a spec, so a new
+family needs only a specification, which ``MetricSpec.from_dict`` reads as data.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field, fields
 
 from pyspark.sql import types as T
 
@@ -23,6 +24,28 @@ class MetricSpec:
     primary_key: tuple[str, ...]
     join_key: str = "id"
     measurement: str = ""
+    message_table: str = ""
+    change_table: str = ""
+    tags: dict[str, str] = field(default_factory=lambda: {"id": "id"})  # tag: a column of the sample or of the row it met
+    fields: dict[str, str] = field(default_factory=dict)  # field: a value column, or max_bps, the peak bit rate of in_bytes and out_bytes
+    gap_threshold_s: int = 15
+
+    @classmethod
+    def from_dict(cls, data: dict) -> MetricSpec:
+        """A family from plain data, such as a JSON file holds; names it doesn't know are refused."""
+        unknown = set(data) - {f.name for f in fields(cls)}
+        if unknown:
+            raise ValueError(f"unknown entries in a family's specification: {sorted(unknown)}")
+        spec = cls(**{name: tuple(value) if isinstance(value, list) else value for name, value in data.items()})
+        known = {spec.join_key, "max_bps", *spec.value_columns, *spec.inventory_columns}
+        missing = {*spec.tags.values(), *spec.fields.values()} - known
+        if missing:
+            raise ValueError(f"tags or fields of columns that family {spec.family!r} lacks: {sorted(missing)}")
+        return spec
+
+    @property
+    def has_rates(self) -> bool:
+        return "max_bps" in self.fields.values()
 
     @property
     def min_tokens(self) -> int:
@@ -90,6 +113,9 @@ CPU = MetricSpec(
     ),
     primary_key=("id",),
     measurement="cpu_util",
+    message_table="cpu_messages",
+    change_table="cpu_inventory_changes",
+    fields={"util": "util"},
 )
 
 INTERFACE = MetricSpec(
@@ -109,6 +135,9 @@ INTERFACE = MetricSpec(
     ),
     primary_key=("nms_region", "device_id", "intf_id"),
     measurement="interface",
+    message_table="interface_messages",
+    change_table="interface_inventory_changes",
+    fields={"maxBps": "max_bps"},
 )
 
 FAMILIES = {CPU.family: CPU, INTERFACE.family: INTERFACE}

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from metricweave.functions.decode import floor_ms, is_finite, truncate_ts
 from metricweave.functions.lineproto import has_field, render_line
-from metricweave.operators.derive import DEFAULT_GAP_THRESHOLD_S, with_gaps, with_rates
+from metricweave.operators.derive import point_fields, point_tags, with_job_values
 from metricweave.operators.enrich import EFFECTIVE_OPS
 from metricweave.operators.ingest import with_decoded
 from metricweave.sinks.points import PointDelivery, Transport, latest_points
@@ -28,7 +28,7 @@ from metricweave.sinks.versioned import (
     version_exists,
     write_version,
 )
-from metricweave.specs import INTERFACE, MESSAGE_SCHEMA, MetricSpec
+from metricweave.specs import MESSAGE_SCHEMA, MetricSpec
 from metricweave.streaming.ordered import FeedOrder, OrderedEnrichment
 
 MINUTE_MS = 60_000
@@ -90,12 +90,6 @@ def kafka_message_stream(spark: SparkSession, bootstrap_servers: str, topic: str
     )
 
 
-def _fields(spec: MetricSpec) -> Column:
-    if spec is INTERFACE:
-        return F.create_map(F.lit("maxBps"), F.col("max_bps"))
-    return F.create_map(F.lit("util"), F.col("util").cast("double"))
-
-
 def rendered(points: DataFrame) -> DataFrame:
     line = render_line(F.col("measurement"), F.col("tags"), F.col("fields"), F.col("ts_ms"))
     return points.filter(has_field(F.col("fields"))).select(line.alias("line"))
@@ -103,11 +97,11 @@ def rendered(points: DataFrame) -> DataFrame:
 
 def job_columns(spec: MetricSpec) -> list[str]:
     cols = ["seq", "id", "ts_ms", *spec.value_columns, "prev_ts_ms", "is_gap"]
-    return cols + (["max_bps"] if spec is INTERFACE else [])
+    return cols + (["max_bps"] if spec.has_rates else [])
 
 
 def enrichment_job(spark: SparkSession, spec: MetricSpec, out_dir: str, order: FeedOrder, *, partitions: int = 1,
-                   threshold_s: int = DEFAULT_GAP_THRESHOLD_S, bits_per_byte: float = 8.0,
+                   threshold_s: int | None = None, bits_per_byte: float = 8.0,
                    transport: Transport | None = None) -> OrderedEnrichment:
     """The whole job of one family as a stream; ``start`` it over its feeds.
 
@@ -125,11 +119,9 @@ def enrichment_job(spark: SparkSession, spec: MetricSpec, out_dir: str, order: F
     delivery = PointDelivery(spark, f"{out_dir.rstrip('/')}/delivery", transport) if transport else None
 
     def write_outputs(enriched: DataFrame, number: int, once) -> None:
-        rows = with_gaps(enriched.filter("matched"), threshold_s)
-        if spec is INTERFACE:
-            rows = with_rates(rows, bits_per_byte)
+        rows = with_job_values(enriched.filter("matched"), spec, threshold_s, bits_per_byte)
         once("rows", rows.select(*job_columns(spec), "topic", "kafka_partition", "kafka_offset", "inv.device_id", "inv.nms_region"))
-        points = rows.select("position", F.lit(spec.measurement).alias("measurement"), "ts_ms", F.create_map(F.lit("id"), F.col("id")).alias("tags"), _fields(spec).alias("fields"))
+        points = rows.select("position", F.lit(spec.measurement).alias("measurement"), "ts_ms", point_tags(spec).alias("tags"), point_fields(spec).alias("fields"))
         once("points", rendered(points), fmt="text", compression="gzip")
         if delivery:
             delivery.send(latest_points(points.withColumnRenamed("position", "seq")), number)

@@ -60,6 +60,7 @@ CASES = {
 }
 
 CASES |= {
+    "metric_family_from_spec_job": (jobs.metric_family_from_spec_job, dsql.METRIC_FAMILY_FROM_SPEC_JOB),
     "dropped_sample_recovery_job": (rvq.dropped_sample_recovery_job, dsql.DROPPED_SAMPLE_RECOVERY_JOB),
     "device_inventory_drift": (rvq.device_inventory_drift, dsql.DEVICE_INVENTORY_DRIFT),
     "gap_alert_review": (rvq.gap_alert_review, dsql.GAP_ALERT_REVIEW),
