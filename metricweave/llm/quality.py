@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -138,6 +139,33 @@ def grade_documents(docs: DataFrame, model: GradeModel) -> DataFrame:
     return rows.mapInArrow(grade, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, expected_grade double, tail_probability double")
 
 
+def text_slices(batch: pa.RecordBatch, most_bytes: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """A batch in slices with at most ``most_bytes`` of text, or one text, each."""
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False))
+    start = 0
+    while start < len(batch):
+        before = sizes[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(sizes, before + most_bytes, side="right")))
+        yield batch.slice(start, end - start)
+        start = end
+
+
+def accepted_documents(docs: DataFrame, model: GradeModel, least: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` whose top grade has at least the probability ``least``.
+
+    Rows are kept or dropped where they are read, with all their columns, so that
+    no text is shuffled. Texts are graded as in ``grade_documents``.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def accept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch):
+                yield part.filter(pa.array(shared.value.tails(*text_features(part["text"]))[:, -1] >= least))
+
+    return docs.mapInArrow(accept, docs.schema)
+
+
 def label_grades(labels: DataFrame) -> DataFrame:
     """Ratings from 0 to 2: one point for good quality and one for text that isn't toxic."""
     return labels.select("doc_id", (F.col("quality") + 1 - F.col("toxic")).alias("grade"))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from metricweave.llm.tables import staged
+from metricweave.llm.tables import staged, unused_name
 
 Layout = dict[int, str]  # the folder of each shard
 _OVERHEAD = 16  # bytes that a document takes besides its text
@@ -95,12 +95,6 @@ def document_bytes(text: Column) -> Column:
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + _OVERHEAD
 
 
-def _unused(name: str, columns: list[str]) -> str:
-    while name.lower() in map(str.lower, columns):
-        name += "_"
-    return name
-
-
 def write_layout(docs: DataFrame, shard: str, folder: str) -> Layout:
     """Write ``docs`` to one subfolder of ``folder`` for each value of its column ``shard``, 0 or more, which the files then lack."""
     docs.write.partitionBy(shard).parquet(folder)
@@ -131,7 +125,7 @@ def reshard(spark: SparkSession, layout: Layout, schema: T.StructType, shards: i
     names, are carried along. Null text has no bytes; rows with a null id or the
     same id are dealt alike.
     """
-    old, new, at = (_unused(name, schema.names) for name in ("old_shard", "new_shard", "block"))
+    old, new, at = (unused_name(name, schema.names) for name in ("old_shard", "new_shard", "block"))
     size, draw = document_bytes(F.col("text")), F.xxhash64("doc_id")
     measured = staged(read_layout(spark, layout, schema, old).select(old, size.alias("size"), draw.alias("draw")), "document-sizes")
     total = measured.agg(F.sum("size")).first()[0]

@@ -13,6 +13,13 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, "documents"))
 
 
+def unused_name(name: str, columns: list[str]) -> str:
+    """``name``, with as many underscores as it takes to differ from all of ``columns``."""
+    while name.lower() in map(str.lower, columns):
+        name += "_"
+    return name
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to a new folder under the shared checkpoint folder, and read from there.
 
