@@ -106,6 +106,11 @@ def floor_ms(ms: Column, width_ms: int) -> Column:
     return ms - F.pmod(ms, F.lit(width_ms))
 
 
+def from_epoch_ms(ms: Column) -> Column:
+    """Epoch milliseconds as a TIMESTAMP, NULL for times that one can't hold."""
+    return F.when(ms.between(-MAX_TS_MS, MAX_TS_MS), F.timestamp_millis(ms))
+
+
 def truncate_ts(ts_ms: Column, width_ms: int) -> Column:
     """UTC-aligned bucket start of an epoch-ms column as a TIMESTAMP.
 

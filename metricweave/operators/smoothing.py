@@ -115,7 +115,7 @@ def _emit_pass(alpha: float):
                 state = v if state is None else alpha * v + (1.0 - alpha) * state
             out[i] = np.nan if state is None else state
         return pd.DataFrame({"seq": pdf["seq"].to_numpy(), "id": pdf["id"].to_numpy(),
-                             "util": pdf["util"].to_numpy(), "ewma": out})
+                             "util": pdf["util"].to_numpy(), "_nan": pdf["_nan"].to_numpy(), "ewma": out})
     return emit
 
 
@@ -127,12 +127,14 @@ def with_ewma(samples: DataFrame, *, alpha: float = 0.2, buckets: int | None = N
     if not 0.0 < alpha <= 1.0:
         raise ValueError("alpha must be in (0, 1]")
     lo, width = plan_buckets(samples, "seq", buckets, bounds)
-    data = samples.select("id", "seq", "util").withColumn("_b", bucket_column(F.col("seq"), lo, width))
+    data = samples.select("id", "seq", "util", F.coalesce(F.isnan("util"), F.lit(False)).alias("_nan"))  # pandas gives NaN back as NULL
+    data = data.withColumn("_b", bucket_column(F.col("seq"), lo, width))
     summary = data.groupBy("id", "_b").applyInPandas(
         _local_pass(alpha), "id string, _b bigint, _m bigint, _l double, _first double"
     )
     entering = summary.groupBy("id").applyInPandas(_carry_pass(alpha), "id string, _b bigint, _in double")
     emitted = data.join(entering, on=["id", "_b"], how="left").groupBy("id", "_b").applyInPandas(
-        _emit_pass(alpha), "seq bigint, id string, util float, ewma double"
+        _emit_pass(alpha), "seq bigint, id string, util float, _nan boolean, ewma double"
     )
-    return emitted.withColumn("ewma", F.when(~F.isnan("ewma"), F.col("ewma")))
+    util = F.when(F.col("_nan"), F.lit(float("nan")).cast("float")).otherwise(F.col("util"))
+    return emitted.select("seq", "id", util.alias("util"), F.when(~F.isnan("ewma"), F.col("ewma")).alias("ewma"))

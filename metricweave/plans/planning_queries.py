@@ -58,8 +58,8 @@ def cpu_util_forecast(spark: SparkSession, folder: str, horizon_min: int = 60, m
     return fitted.select(
         "id",
         "minutes",
-        F.timestamp_millis(start * MINUTE_MS).alias("forecast_start"),
-        F.timestamp_millis((end + 1) * MINUTE_MS).alias("forecast_end"),
+        from_epoch_ms(start * MINUTE_MS).alias("forecast_start"),
+        from_epoch_ms((end + 1) * MINUTE_MS).alias("forecast_end"),
         "mean_util",
         (F.col("_slope") * 60.0).alias("trend_per_hour"),
         at(mid).alias("forecast_avg_util"),

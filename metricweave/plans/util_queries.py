@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from metricweave.functions.decode import floor_ms, is_finite, truncate_ts
+from metricweave.functions.decode import floor_ms, from_epoch_ms, is_finite, truncate_ts
 from metricweave.operators.ranks import nearest_rank, ranked_values
 from metricweave.operators.sequence import with_running_sum
 from metricweave.operators.smoothing import with_ewma, with_zscores
@@ -54,8 +54,8 @@ def cpu_util_sliding_5min(spark: SparkSession, folder: str, size_min: int = 5) -
         )
         .select(
             "id",
-            F.timestamp_millis("_start").alias("window_start"),
-            F.timestamp_millis(F.col("_start") + F.lit(size_min * MINUTE_MS)).alias("window_end"),
+            from_epoch_ms(F.col("_start")).alias("window_start"),
+            from_epoch_ms(F.try_add("_start", F.lit(size_min * MINUTE_MS))).alias("window_end"),
             "samples",
             "avg_util",
             "max_util",
