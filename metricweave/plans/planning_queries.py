@@ -8,7 +8,7 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from metricweave.functions.decode import is_finite
+from metricweave.functions.decode import from_epoch_ms, is_finite
 from metricweave.plans.context import Telemetry
 from metricweave.session import run_folder
 from metricweave.sinks.files import write_table

@@ -82,3 +82,9 @@ def test_kth_smallest_matches_sort(spark):
     ordered = sorted(values)
     for k in (1, 2, 1500, 1525, len(values)):
         assert kth_smallest(df, "seq", k, splits=40) == ordered[k - 1]
+
+
+def test_ewma_keeps_nan(spark):
+    rows = spark.createDataFrame([("a", 1, 4.0), ("a", 2, float("nan")), ("a", 3, 9.0)], "id string, seq long, util float")
+    found = {r["seq"]: (str(r["util"]), r["ewma"]) for r in with_ewma(rows, alpha=0.2, buckets=2).collect()}
+    assert found == {1: ("4.0", 4.0), 2: ("nan", 4.0), 3: ("9.0", 5.0)}
