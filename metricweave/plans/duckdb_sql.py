@@ -473,6 +473,12 @@ POINT_UPSERT_JOB = f"""WITH v AS (
 SELECT w.measurement, map_from_entries(w.tk) AS tags, w.ts_ms, coalesce(g.fields, MAP {{}}::MAP(VARCHAR, DOUBLE)) AS fields,
     w.writes
 FROM w LEFT JOIN g ON w.measurement = g.measurement AND w.tk = g.tk AND w.ts_ms = g.ts_ms"""
+POINT_STORE_ROLLUP_JOB = f"""WITH points AS ({POINT_UPSERT_JOB}), f AS (
+    SELECT measurement, list_sort(map_entries(tags)) AS tk, ts_ms, unnest(map_entries(fields)) AS e FROM points
+)
+SELECT measurement, map_from_entries(tk) AS tags, e.key AS field, date_trunc('hour', epoch_ms(ts_ms)) AS hour_start, count(*) AS points,
+    avg(e.value) AS mean_value, min(e.value) AS min_value, max(e.value) AS max_value, arg_max(e.value, ts_ms) AS last_value
+FROM f GROUP BY measurement, tk, e.key, date_trunc('hour', epoch_ms(ts_ms))"""
 
 # --- second looks -----------------------------------------------------------
 

@@ -35,7 +35,8 @@ def _committed_children(spark: SparkSession, root: str, prefix: str) -> list[tup
     return out
 
 
-def _all_children(spark: SparkSession, root: str, prefix: str) -> list[str]:
+def child_folders(spark: SparkSession, root: str, prefix: str) -> list[str]:
+    """Names of all child folders starting with ``prefix``, committed or not."""
     fs, path, _ = _fs(spark, root)
     if not fs.exists(path):
         return []
@@ -93,7 +94,7 @@ def write_version(df: DataFrame, root: str, version: int | None = None, *,
     """
     spark = df.sparkSession
     if version is None:
-        existing = [_version_of(n) for n in _all_children(spark, root, "v=")]
+        existing = [_version_of(n) for n in child_folders(spark, root, "v=")]
         version = max(existing) + 1 if existing else 0
     writer = df.write.mode("errorifexists")
     if partition_by:
@@ -129,14 +130,14 @@ def read_batch(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
 
 def last_batch(spark: SparkSession, root: str) -> int | None:
     """The highest number of a committed micro-batch."""
-    numbers = sorted((int(name.split("=")[1]) for name in _all_children(spark, root, "batch=")), reverse=True)
+    numbers = sorted((int(name.split("=")[1]) for name in child_folders(spark, root, "batch=")), reverse=True)
     return next((n for n in numbers if batch_committed(spark, root, n)), None)
 
 
 def committed_batch_paths(spark: SparkSession, root: str) -> list[str]:
     """One committed attempt folder per batch under ``root``."""
     paths = []
-    for name in sorted(_all_children(spark, root, "batch=")):
+    for name in sorted(child_folders(spark, root, "batch=")):
         attempts = sorted(_committed_children(spark, f"{root.rstrip('/')}/{name}", ""))
         if attempts:
             paths.append(attempts[0][1])

@@ -15,6 +15,7 @@ from metricweave.plans import (
     jobs,
     point_queries as ptq,
     review_queries as rvq,
+    rollups,
     traffic_queries as trq,
     util_queries as utq,
 )
@@ -60,6 +61,7 @@ CASES = {
 }
 
 CASES |= {
+    "point_store_rollup_job": (rollups.point_store_rollup_job, dsql.POINT_STORE_ROLLUP_JOB),
     "metric_family_from_spec_job": (jobs.metric_family_from_spec_job, dsql.METRIC_FAMILY_FROM_SPEC_JOB),
     "dropped_sample_recovery_job": (rvq.dropped_sample_recovery_job, dsql.DROPPED_SAMPLE_RECOVERY_JOB),
     "device_inventory_drift": (rvq.device_inventory_drift, dsql.DEVICE_INVENTORY_DRIFT),
