@@ -19,6 +19,8 @@ Plan shape
 The naive form is one window partitioned by key, which sends a hot key (a hub
 router can carry a large share of all rows) to a single task. Instead rows are
 partitioned by ``(key, seq bucket)``: contiguous ``seq`` ranges of equal width.
+With ``busy_rows``, only keys with more rows than that are split; all others
+stay whole in one bucket and take no part in the steps that carry rows over.
 Each bucket scans its own rows with running window functions, and what a bucket
 needs from the buckets before it -- the live change and the last matched sample
 -- comes from small per-``(key, bucket)`` summaries scanned per key over bucket
@@ -94,6 +96,13 @@ def _bucket(seq: Column, kind: str, origin: int, width: int) -> Column:
     return F.floor((seq - F.lit(Decimal(origin))) / F.lit(Decimal(width))).cast("bigint")
 
 
+def busy_keys(keys: DataFrame, busy_rows: int) -> list:
+    """The keys (first column) that more than ``busy_rows`` rows hold; at most one per ``busy_rows`` rows of input."""
+    key = keys.columns[0]
+    counts = keys.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where((F.col("n") > busy_rows) & F.col(key).isNotNull())
+    return [row[0] for row in counts.select(key).collect()]
+
+
 def attach_inventory(
     samples: DataFrame,
     changes: DataFrame,
@@ -106,6 +115,7 @@ def attach_inventory(
     seq_origin: int | None = None,
     seq_bounds: tuple[int | None, int | None] | None = None,
     sample_keys: DataFrame | None = None,
+    busy_rows: int | None = None,
 ) -> DataFrame:
     """Match every sample against the live inventory at its arrival.
 
@@ -118,6 +128,10 @@ def attach_inventory(
     samples' keys, for example ids cut from raw payloads without validating
     them; the bucket summary then skips the full decoding.
 
+    ``busy_rows`` leaves keys with up to so many rows whole, at the price of one
+    count per key; without it every key is split into buckets. With ``buckets=1``
+    none is.
+
     Returns one row per distinct sample: its own columns, ``matched``,
     ``reason`` (NULL when matched), ``inv`` (the live row plus ``inv_seq``,
     NULL when unmatched) and ``prev`` (the previous matched sample's ``seq``,
@@ -125,8 +139,17 @@ def attach_inventory(
     """
     inventory_columns = list(inventory_columns)
     value_columns = list(value_columns)
-    origin, width = bucket_plan(samples, changes, buckets, bucket_width, seq_origin, seq_bounds)
     seq_type = samples.schema["seq"].dataType.simpleString()
+    keys_src = samples if sample_keys is None else sample_keys
+    split = buckets != 1 or bucket_width is not None
+    bucket = F.lit(0).cast("bigint")
+    is_busy = F.lit(True)
+    if split and busy_rows is not None:
+        busy = busy_keys(keys_src.select(key).unionByName(changes.select(key)), busy_rows)
+        split, is_busy = bool(busy), F.col("_k").isin(busy)
+    if split:
+        origin, width = bucket_plan(samples, changes, buckets, bucket_width, seq_origin, seq_bounds)
+        bucket = F.when(is_busy, _bucket(F.col("seq"), seq_type, origin, width)).otherwise(bucket)
 
     extra = [c for c in samples.columns if c not in {key, "seq"}]
     sample_struct = F.struct(*[F.col(c) for c in extra])
@@ -162,47 +185,44 @@ def attach_inventory(
     not_null = F.col("_k").isNotNull() & F.col("seq").isNotNull()
     s_rows = s_rows.filter(not_null)
     c_rows = c_rows.filter(not_null)
-    rows = s_rows.unionByName(c_rows).withColumn("_b", _bucket(F.col("seq"), seq_type, origin, width))
+    rows = s_rows.unionByName(c_rows).withColumn("_b", bucket)
+    before = Window.partitionBy("_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
 
     # 1. last change per (key, bucket), carried into every later bucket. The
     #    summary keeps only the change's seq (fixed-width, so a hash
     #    aggregate); the carried row is fetched from the change feed by key and seq.
-    keys_src = samples if sample_keys is None else sample_keys
-    summary_rows = keys_src.select(
-        F.col(key).alias("_k"), "seq", F.lit(True).alias("_is_sample"), F.lit(0).alias("_up")
-    ).filter(not_null).unionByName(c_rows.select("_k", "seq", "_is_sample", "_up")).withColumn(
-        "_b", _bucket(F.col("seq"), seq_type, origin, width)
-    )
-    per_bucket = summary_rows.groupBy("_k", "_b").agg(
-        F.max(F.when(~F.col("_is_sample"), F.col("seq"))).alias("_last_cseq"),
-        F.max("_up").alias("_any_up"),
-    )
-    before = Window.partitionBy("_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    carried_seq = per_bucket.select(
-        "_k",
-        "_b",
-        F.last("_last_cseq", ignorenulls=True).over(before).alias("_carry_seq"),
-        F.max("_any_up").over(before).alias("_up"),
-    ).filter(F.col("_carry_seq").isNotNull())
-    # Repeated changes yield identical carry rows, removed by the in-bucket
-    # de-duplication below.
-    change_rows = c_rows.select("_k", F.col("seq").alias("_carry_seq"), "_c")
-    carry = carried_seq.join(change_rows, on=["_k", "_carry_seq"], how="inner").select(
-        "_k",
-        F.lit(_MIN_SEQ).cast(seq_type).alias("seq"),
-        F.lit(False).alias("_is_sample"),
-        F.lit(None).cast(sample_type).alias("_s"),
-        "_c",
-        "_up",
-        "_b",
-    )
+    if split:
+        summary_rows = keys_src.select(
+            F.col(key).alias("_k"), "seq", F.lit(True).alias("_is_sample"), F.lit(0).alias("_up")
+        ).filter(not_null).unionByName(c_rows.select("_k", "seq", "_is_sample", "_up")).filter(is_busy).withColumn("_b", bucket)
+        per_bucket = summary_rows.groupBy("_k", "_b").agg(
+            F.max(F.when(~F.col("_is_sample"), F.col("seq"))).alias("_last_cseq"),
+            F.max("_up").alias("_any_up"),
+        )
+        carried_seq = per_bucket.select(
+            "_k",
+            "_b",
+            F.last("_last_cseq", ignorenulls=True).over(before).alias("_carry_seq"),
+            F.max("_any_up").over(before).alias("_up"),
+        ).filter(F.col("_carry_seq").isNotNull())
+        # Repeated changes yield identical carry rows, removed by the in-bucket
+        # de-duplication below.
+        change_rows = c_rows.select("_k", F.col("seq").alias("_carry_seq"), "_c")
+        rows = rows.unionByName(carried_seq.join(change_rows, on=["_k", "_carry_seq"], how="inner").select(
+            "_k",
+            F.lit(_MIN_SEQ).cast(seq_type).alias("seq"),
+            F.lit(False).alias("_is_sample"),
+            F.lit(None).cast(sample_type).alias("_s"),
+            "_c",
+            "_up",
+            "_b",
+        ))
 
     # 2. one exchange on (key, bucket); running scans inside each bucket.
     w = Window.partitionBy("_k", "_b").orderBy("seq")
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     scanned = (
-        rows.unionByName(carry)
-        .withColumn("_dup", F.lag("seq").over(w) == F.col("seq"))
+        rows.withColumn("_dup", F.lag("seq").over(w) == F.col("seq"))
         .filter(F.col("_dup").isNull() | ~F.col("_dup"))
         .withColumn("_cur", F.last("_c", ignorenulls=True).over(upto))
         .withColumn("_seen", F.max("_up").over(upto))
@@ -214,27 +234,32 @@ def attach_inventory(
     prev_struct = F.struct(
         F.col("seq").alias("seq"), *[F.col("_s")[c].alias(c) for c in prev_fields[1:]]
     )
-    # Per-field max_by keeps the aggregation buffer fixed-width (hash aggregate).
-    m_seq = F.when(F.col("matched"), F.col("seq"))
-    last_matched = scanned.groupBy("_k", "_b").agg(
-        F.max(m_seq).alias("_m_seq"),
-        *[F.max_by(F.col("_s")[c], m_seq).alias(f"_m_{c}") for c in prev_fields[1:]],
-    )
-    carry_prev = last_matched.select(
-        "_k",
-        "_b",
-        F.last(
-            F.when(F.col("_m_seq").isNotNull(),
-                   F.struct(F.col("_m_seq").alias("seq"), *[F.col(f"_m_{c}").alias(c) for c in prev_fields[1:]])),
-            ignorenulls=True,
-        ).over(before).alias("_carry_prev"),
-    ).filter(F.col("_carry_prev").isNotNull())
-
     strictly_before = w.rowsBetween(Window.unboundedPreceding, -1)
-    with_local = scanned.withColumn(
+    joined = scanned.withColumn(
         "_local_prev", F.last(F.when(F.col("matched"), prev_struct), ignorenulls=True).over(strictly_before)
     )
-    joined = with_local.join(carry_prev, on=["_k", "_b"], how="left")
+    if split:
+        # Per-field max_by keeps the aggregation buffer fixed-width (hash aggregate).
+        m_seq = F.when(F.col("matched"), F.col("seq"))
+        # Busy keys are told apart after the aggregation: a filter before it would
+        # reach the scan, and this branch couldn't share the exchange any more.
+        last_matched = scanned.groupBy("_k", "_b").agg(
+            F.max(is_busy).alias("_busy"),
+            F.max(m_seq).alias("_m_seq"),
+            *[F.max_by(F.col("_s")[c], m_seq).alias(f"_m_{c}") for c in prev_fields[1:]],
+        )
+        carry_prev = last_matched.filter("_busy").select(
+            "_k",
+            "_b",
+            F.last(
+                F.when(F.col("_m_seq").isNotNull(),
+                       F.struct(F.col("_m_seq").alias("seq"), *[F.col(f"_m_{c}").alias(c) for c in prev_fields[1:]])),
+                ignorenulls=True,
+            ).over(before).alias("_carry_prev"),
+        ).filter(F.col("_carry_prev").isNotNull())
+        joined = joined.join(carry_prev, on=["_k", "_b"], how="left")
+    else:
+        joined = joined.withColumn("_carry_prev", F.lit(None).cast(joined.schema["_local_prev"].dataType))
 
     inv_fields = [F.col("_cur")[c].alias(c) for c in inventory_columns] + [F.col("_cur.inv_seq").alias("inv_seq")]
     return joined.select(

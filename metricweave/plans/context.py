@@ -19,6 +19,7 @@ from metricweave.specs import CPU, INTERFACE, MetricSpec
 
 
 ROWS_PER_BUCKET = 2_000_000
+BUSY_ROWS = 1_000_000  # ids with more rows are split into buckets
 
 
 class Telemetry:
@@ -73,6 +74,7 @@ class Telemetry:
                 value_columns=spec.value_columns,
                 buckets=self.bucket_count(spec),
                 seq_bounds=self.seq_bounds(spec),
+                busy_rows=BUSY_ROWS,
                 sample_keys=self.messages(spec).select(
                     "seq", F.get(payload_tokens(F.col("payload")), 1).alias("id")
                 ),

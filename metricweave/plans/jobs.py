@@ -23,7 +23,7 @@ from metricweave.functions.decode import payload_tokens
 from metricweave.operators.derive import DEFAULT_GAP_THRESHOLD_S, point_fields, point_tags, with_gaps, with_job_values, with_rates
 from metricweave.operators.enrich import attach_inventory
 from metricweave.operators.ingest import decode_landing, decoded_samples, rejected_records, strict
-from metricweave.plans.context import Telemetry
+from metricweave.plans.context import BUSY_ROWS, Telemetry
 from metricweave.plans.point_queries import cpu_point_frame, interface_point_frame, parse_point_lines, rendered_lines
 from metricweave.session import run_folder
 from metricweave.sinks.files import write_table
@@ -98,7 +98,7 @@ def backfill_frame(spark: SparkSession, folder: str, window_start, window_end,
     lo = t.seq_bounds(CPU)[0]
     attached = attach_inventory(
         samples, changes, inventory_columns=CPU.inventory_columns, value_columns=CPU.value_columns,
-        buckets=t.bucket_count(CPU), seq_bounds=(lo, last_seq),
+        buckets=t.bucket_count(CPU), seq_bounds=(lo, last_seq), busy_rows=BUSY_ROWS,
         sample_keys=upto.select("seq", F.get(payload_tokens(F.col("payload")), 1).alias("id")),
     )
     rows = with_gaps(attached.filter("matched"), threshold_s)

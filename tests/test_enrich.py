@@ -3,7 +3,7 @@
 import pytest
 
 from metricweave.operators.derive import with_gaps, with_rates
-from metricweave.operators.enrich import attach_inventory
+from metricweave.operators.enrich import attach_inventory, busy_keys
 from metricweave.operators.ingest import decoded_samples
 from metricweave.sources.jdbc import numbered_inserts
 from metricweave.sources.tables import family_changes, family_messages
@@ -141,3 +141,20 @@ def test_matches_sequential_model(spark, data_dir, folder, spec):
             assert g[4] == (e["prev"]["seq"] if e["prev"] else None)
     # matched plus unmatched equals the distinct decoded samples
     assert len(got) == samples.select("seq").distinct().count()
+
+
+def test_only_busy_ids_are_split(spark):
+    quiet = spark.range(100_000).selectExpr("id * 3 + 7 as seq", "concat('q', id % 50000) as id", "id as ts_ms", "cast(1 as float) as util")
+    hot = spark.range(20_000).selectExpr("id * 15 + 8 as seq", "'hot' as id", "id as ts_ms", "cast(1 as float) as util")
+    samples = quiet.unionByName(hot)
+    changes = samples.select("id").distinct().selectExpr("row_number() over (order by id) % 7 as seq", "'INSERT' as op", "id", "id as attr")
+    assert busy_keys(samples.select("id"), 1000) == ["hot"]
+
+    def matched(**how):
+        out = attach_inventory(samples, changes, inventory_columns=INV, value_columns=("util",), **how)
+        return out.selectExpr("seq", "matched", "inv.attr as attr", "prev.seq as prev_seq")
+
+    whole = matched(buckets=1)
+    split = matched(buckets=500, busy_rows=1000)
+    assert whole.where("matched").count() > 100_000
+    assert whole.exceptAll(split).count() == 0 and split.exceptAll(whole).count() == 0
