@@ -531,3 +531,24 @@ SELECT seq, 'interface_octets' AS measurement, ts_ms, MAP {{'id': id, 'device_id
     MAP {{'inOctets': in_bytes::DOUBLE, 'outOctets': out_bytes::DOUBLE}} AS fields,
     coalesce(ts_ms::HUGEINT - prev_ts_ms::HUGEINT >= 61000, false) AS is_gap
 FROM intf_m"""
+
+# Payloads with commas for lone semicolons, and without blanks or ".0" around the time. Mending changes no payload that decodes.
+_MENDED = r"""(SELECT * REPLACE (encode(regexp_replace(regexp_replace(
+    CASE WHEN contains({text}, ',') THEN {text} ELSE replace({text}, ';', ',') END, '^ *([^,]*?) *(,|$)', '\1\2'), '^([^,]*)\.0(,|$)', '\1\2')) AS payload)
+    FROM {t})"""
+_REPLAYED = """SELECT '{f}' AS family, a.seq, a.id, a.ts_ms, a.{v}::DOUBLE AS value, a.prev_ts_ms, a.is_gap,
+    CASE WHEN b.seq IS NULL THEN 'added' ELSE 'revised' END AS change
+FROM ({after}) a LEFT JOIN ({before}) b USING (seq)
+WHERE b.seq IS NULL OR a.prev_ts_ms IS DISTINCT FROM b.prev_ts_ms OR a.{v} IS DISTINCT FROM b.{v}"""
+
+
+def _replayed(family: str, value: str, job: str, table: str) -> str:
+    mended = _MENDED.format(t=table, text=f"({_UTF8.format(p='payload')})")
+    return _REPLAYED.format(f=family, v=value, before=job, after=job.replace(f"FROM {table}", f"FROM {mended}"))
+
+
+QUARANTINE_REPLAY_JOB = (
+    _replayed("cpu", "util", CPU_UTIL_BATCH_JOB, "cpu_messages")
+    + " UNION ALL "
+    + _replayed("interface", "max_bps", INTERFACE_TRAFFIC_BATCH_JOB, "interface_messages")
+)

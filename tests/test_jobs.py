@@ -121,3 +121,26 @@ def test_point_store_merge_is_idempotent(spark, data_dir, scratch_dir):
                        tuple(sorted(r["fields"].items())), r["writes"]) for r in df.collect())
 
     assert rows(once) == rows(twice) == rows(expected)
+
+
+def test_replay_restates_only_what_mended_messages_change(spark, data_dir, scratch_dir):
+    from metricweave.plans.replay import quarantine_replay_job, replay_quarantine
+
+    sf = f"{data_dir}/sf0.001"
+    jobs.run_family_batch(spark, sf, scratch_dir, CPU)
+
+    def table(name):
+        return {r["seq"]: r for r in read_latest(spark, f"{scratch_dir}/{name}").drop("payload").collect()}
+
+    rows, rejects = table("rows"), table("quarantine")
+    replay_quarantine(spark, sf, scratch_dir, CPU)
+    after, left = table("rows"), table("quarantine")
+    changed = {r["seq"]: r for r in quarantine_replay_job(spark, sf).where("family = 'cpu'").collect()}
+    assert {r["change"] for r in changed.values()} == {"added", "revised"}
+    assert after.keys() - rows.keys() == {seq for seq, r in changed.items() if r["change"] == "added"} and rows.keys() <= after.keys()
+    assert all(str(after[seq]) == str(row) for seq, row in rows.items() if seq not in changed)
+    assert all(after[seq]["prev_ts_ms"] == r["prev_ts_ms"] and after[seq]["is_gap"] == r["is_gap"] for seq, r in changed.items())
+    assert left.keys() < rejects.keys() and after.keys() - rows.keys() <= rejects.keys() - left.keys()
+    version = latest_path(spark, f"{scratch_dir}/rows")
+    replay_quarantine(spark, sf, scratch_dir, CPU)
+    assert latest_path(spark, f"{scratch_dir}/rows") == version and table("quarantine") == left

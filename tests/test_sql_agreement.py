@@ -14,6 +14,7 @@ from metricweave.plans import (
     inventory_queries as ivq,
     jobs,
     point_queries as ptq,
+    replay,
     review_queries as rvq,
     rollups,
     traffic_queries as trq,
@@ -61,6 +62,7 @@ CASES = {
 }
 
 CASES |= {
+    "quarantine_replay_job": (replay.quarantine_replay_job, dsql.QUARANTINE_REPLAY_JOB),
     "point_store_rollup_job": (rollups.point_store_rollup_job, dsql.POINT_STORE_ROLLUP_JOB),
     "metric_family_from_spec_job": (jobs.metric_family_from_spec_job, dsql.METRIC_FAMILY_FROM_SPEC_JOB),
     "dropped_sample_recovery_job": (rvq.dropped_sample_recovery_job, dsql.DROPPED_SAMPLE_RECOVERY_JOB),
