@@ -38,6 +38,12 @@ def _staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def mended_samples(records: DataFrame, spec: MetricSpec, mend: Callable[[Column], Column]) -> DataFrame:
+    """The samples of those records that decode once mended. Payloads are written first: each decoding rule would mend them anew."""
+    texts = _staged(records.withColumn("payload", mend(F.col("payload"))), f"{spec.family}-mended-payloads")
+    return _staged(decoded_samples(texts, spec, distinct=False, keep=KEPT), f"{spec.family}-mended")
+
+
 def restated_rows(t: Telemetry, spec: MetricSpec, samples: DataFrame, mended: DataFrame) -> DataFrame:
     """The job's rows that are new (``change`` 'added') or differ ('revised') once ``mended`` joins the ``samples``.
 
@@ -77,7 +83,7 @@ def replay_quarantine(spark: SparkSession, folder: str, out_dir: str, spec: Metr
     t = Telemetry(spark, folder)
     quarantine = read_latest(spark, f"{out_dir}/quarantine")
     records = distinct_records(t.messages(spec)).join(quarantine.select(*COORDINATE), list(COORDINATE), "left_semi")
-    mended = _staged(decoded_samples(records.withColumn("payload", mend(F.col("payload"))), spec, distinct=False, keep=KEPT), f"{spec.family}-mended")
+    mended = mended_samples(records, spec, mend)
     if mended.isEmpty():
         return
     samples = decoded_samples(t.messages(spec), spec, distinct=False, keep=KEPT)
@@ -98,9 +104,8 @@ def quarantine_replay_job(spark: SparkSession, folder: str) -> DataFrame:
 
     def family(spec: MetricSpec) -> DataFrame:
         rejects = with_decoded(distinct_records(t.messages(spec)), spec).where("_d.reason IS NOT NULL").drop("_d")
-        mended = decoded_samples(rejects.withColumn("payload", mend_separators_and_times(F.col("payload"))), spec, distinct=False, keep=KEPT)
         samples = decoded_samples(t.messages(spec), spec, distinct=False, keep=KEPT)
-        rows = restated_rows(t, spec, samples, _staged(mended, f"{spec.family}-mended"))
+        rows = restated_rows(t, spec, samples, mended_samples(rejects, spec, mend_separators_and_times))
         value = F.col(next(iter(spec.fields.values()))).cast("double").alias("value")
         return rows.select(F.lit(spec.family).alias("family"), "seq", "id", "ts_ms", value, "prev_ts_ms", "is_gap", "change")
 
