@@ -85,6 +85,16 @@ def interface_traffic_volume_per_device(spark: SparkSession, folder: str) -> Dat
     )
 
 
+def correlated_minutes(pairs: DataFrame, min_minutes: int) -> DataFrame:
+    """device_id, minutes and the Pearson correlation of cpu and traffic, NULL where one of them never changes."""
+    # F.corr divides by zero where a value never changes, which ANSI mode refuses.
+    spread = F.stddev_pop("cpu") * F.stddev_pop("traffic")
+    stats = pairs.groupBy("device_id").agg(
+        F.count(F.lit(1)).alias("minutes"), F.try_divide(F.covar_pop("cpu", "traffic"), spread).alias("correlation")
+    )
+    return stats.filter(F.col("minutes") >= min_minutes)
+
+
 def device_cpu_traffic_correlation(spark: SparkSession, folder: str, min_minutes: int = 10) -> DataFrame:
     """Pearson correlation of per-minute CPU load and peak traffic per device.
 
@@ -105,14 +115,4 @@ def device_cpu_traffic_correlation(spark: SparkSession, folder: str, min_minutes
         .agg(F.max("max_bps").alias("traffic"))
     )
     pairs = cpu.join(traffic, on=["device_id", "minute"])
-    stats = pairs.groupBy("device_id").agg(
-        F.count(F.lit(1)).alias("minutes"),
-        F.var_pop("cpu").alias("_vc"),
-        F.var_pop("traffic").alias("_vt"),
-        F.corr("cpu", "traffic").alias("_corr"),
-    )
-    return stats.filter(F.col("minutes") >= min_minutes).select(
-        "device_id",
-        "minutes",
-        F.when((F.col("_vc") > 0) & (F.col("_vt") > 0), F.col("_corr")).alias("correlation"),
-    )
+    return correlated_minutes(pairs, min_minutes)
