@@ -11,6 +11,8 @@ stays in the JVM and in whole-stage codegen where Spark allows it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,16 +59,20 @@ def _numeric_value(v: Column) -> Column:
     )
 
 
-def _last_wins_map(keys: Column, values: Column) -> Column:
-    """Map from parallel arrays where a repeated key keeps its last value."""
-    entries = F.arrays_zip(keys.alias("k"), values.alias("v"))
-    rkeys = F.reverse(keys)
-    n = F.size(keys)
-    kept = F.filter(
-        entries,
-        lambda e, i: F.array_position(rkeys, e["k"]) == n - i,
-    )
-    return F.map_from_entries(kept)
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used.
+
+    A column that is added to a frame doesn't promise that: a later filter is
+    moved below it and then holds a copy of it for every use.
+    """
+    return F.transform(F.array(value), use)[0]
+
+
+def _last_wins_map(entries: Column) -> Column:
+    """Map from key-value structs where a repeated key keeps its last value."""
+    distinct = F.size(F.array_distinct(entries["k"])) == F.size(entries)
+    last = F.filter(entries, lambda e, i: ~F.exists(F.slice(entries, i + 2, F.size(entries)), lambda later: later["k"] == e["k"]))
+    return F.map_from_entries(F.when((F.size(entries) < 2) | distinct, entries).otherwise(last))
 
 
 def to_epoch_ms(ts: Column, precision: str) -> Column:
@@ -85,47 +91,48 @@ def to_epoch_ms(ts: Column, precision: str) -> Column:
 _SEP = "\u0001"
 
 
-def parse_lines(df: DataFrame, line_col: str = "line", precision: str = "ms") -> DataFrame:
-    """Add ok, measurement, tags, fields and ts_ms parsed from ``line_col``.
+def parsed_line(line: Column, precision: str = "ms") -> Column:
+    """A line as a struct of measurement, tags, fields and ts_ms; NULL if it is invalid.
 
-    Invalid lines get ok=false and NULL parts. Numeric fields (floats and i/u
-    integers) become DOUBLE; boolean and string fields are left out. The line
-    pattern runs once per line: one ``regexp_replace`` joins the four
-    captured parts with a separator and one split takes them apart, and each
-    later step reads those columns instead of re-running the pattern.
+    Numeric fields (floats and i/u integers) become DOUBLE; boolean and string
+    fields are left out. The line pattern runs once per line: one
+    ``regexp_replace`` joins the four captured parts with a separator and one
+    split takes them apart.
     """
     if precision not in PRECISION_DIVISORS:
         raise ValueError(f"unknown timestamp precision {precision!r}; expected s, ms, us or ns")
-    line = F.col(line_col)
-    joined = F.regexp_replace(line, LINE_PATTERN, f"$1{_SEP}$2{_SEP}$3{_SEP}$4")
-    one_by_one = F.when(line.rlike(LINE_PATTERN), F.array(*[F.regexp_extract(line, LINE_PATTERN, i) for i in range(1, 5)]))
-    parts = df.withColumn(
-        "_lp", F.when(line.contains(_SEP), one_by_one).otherwise(F.split(joined, _SEP, -1))
-    ).withColumn("_lp", F.when(F.size("_lp") == 4, F.col("_lp")))
-    ts_text = F.col("_lp")[3]
-    ts_ms = to_epoch_ms(F.when(ts_text != "", ts_text.try_cast("bigint")), precision).cast("bigint")
-    parsed = parts.withColumn("_ts", ts_ms).withColumn(
-        "_ok", F.col("_lp").isNotNull() & ~((ts_text != "") & F.col("_ts").isNull())
-    )
-    tag_text, field_text = F.col("_lp")[1], F.col("_lp")[2]
-    parsed = (
-        parsed.withColumn("_tk", F.transform(F.regexp_extract_all(tag_text, F.lit(TAG_PATTERN), 1), _unescape))
-        .withColumn("_tv", F.transform(F.regexp_extract_all(tag_text, F.lit(TAG_PATTERN), 2), _unescape))
-        .withColumn("_fk", F.transform(F.regexp_extract_all(field_text, F.lit(FIELD_PATTERN), 1), _unescape))
-        .withColumn("_fv", F.transform(F.regexp_extract_all(field_text, F.lit(FIELD_PATTERN), 2), _numeric_value))
-        .withColumn("_num", F.filter(F.arrays_zip(F.col("_fk").alias("k"), F.col("_fv").alias("v")),
-                                     lambda e: e["v"].isNotNull()))
-    )
-    ok = F.col("_ok")
-    return parsed.select(
-        *[c for c in df.columns],
-        ok.alias("ok"),
-        F.when(ok, _unescape(F.col("_lp")[0])).alias("measurement"),
-        F.when(ok, _last_wins_map(F.col("_tk"), F.col("_tv"))).alias("tags"),
-        F.when(ok, _last_wins_map(F.transform("_num", lambda e: e["k"]), F.transform("_num", lambda e: e["v"])))
-        .alias("fields"),
-        F.when(ok, F.col("_ts")).alias("ts_ms"),
-    )
+
+    def split(text: Column) -> Column:
+        joined = F.regexp_replace(text, LINE_PATTERN, f"$1{_SEP}$2{_SEP}$3{_SEP}$4")
+        one_by_one = F.when(text.rlike(LINE_PATTERN), F.array(*[F.regexp_extract(text, LINE_PATTERN, i) for i in range(1, 5)]))
+        return F.when(text.contains(_SEP), one_by_one).otherwise(F.split(joined, _SEP, -1))
+
+    def pairs(text: Column, pattern: str, value: Callable[[Column], Column]) -> Column:
+        keys, values = (F.regexp_extract_all(text, F.lit(pattern), group) for group in (1, 2))
+        return F.zip_with(keys, values, lambda k, v: F.struct(_unescape(k).alias("k"), value(v).alias("v")))
+
+    def point(parts: Column, ts_ms: Column) -> Column:
+        return F.struct(
+            _unescape(parts[0]).alias("measurement"),
+            _bound(pairs(parts[1], TAG_PATTERN, _unescape), _last_wins_map).alias("tags"),
+            _bound(F.filter(pairs(parts[2], FIELD_PATTERN, _numeric_value), lambda e: e["v"].isNotNull()), _last_wins_map).alias("fields"),
+            ts_ms.alias("ts_ms"),
+        )
+
+    def read(parts: Column) -> Column:
+        ts_ms = to_epoch_ms(F.when(parts[3] != "", parts[3].try_cast("bigint")), precision).cast("bigint")
+        return _bound(ts_ms, lambda ts: F.when((parts[3] == "") | ts.isNotNull(), point(parts, ts)))
+
+    return _bound(_bound(line, split), lambda parts: F.when(F.size(parts) == 4, read(parts)))
+
+
+def parse_lines(df: DataFrame, line_col: str = "line", precision: str = "ms") -> DataFrame:
+    """Add ok, measurement, tags, fields and ts_ms parsed from ``line_col`` (see ``parsed_line``).
+
+    Invalid lines get ok=false and NULL parts.
+    """
+    parsed = df.withColumn("_point", parsed_line(F.col(line_col), precision))
+    return parsed.select(*df.columns, F.col("_point").isNotNull().alias("ok"), "_point.*")
 
 
 def _escape(s: Column, specials: str) -> Column:

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricweave.functions.lineproto import has_field, is_skipped_line, parse_lines, point_key, render_line
+from metricweave.functions.lineproto import has_field, is_skipped_line, parse_lines, parsed_line, point_key, render_line
 from metricweave.plans.context import Telemetry
 from metricweave.session import run_folder
 from metricweave.sinks.files import write_table
@@ -104,18 +104,21 @@ def point_roundtrip_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     # Write the rendered lines once as a table in the shared checkpoint folder
     # and parse what was written. Without this barrier the optimizer pushes
     # the final comparison through every projection and re-evaluates
-    # rendering and parsing once per referenced column.
+    # rendering once per referenced column.
     staged = run_folder(spark, "rendered-points")
     write_table(renamed, staged)
-    parsed = parse_lines(spark.read.parquet(staged), "line")
-    same = (
-        F.col("ok")
-        & (F.col("measurement") == F.col("src_measurement"))
-        & (point_key(F.col("tags")) == point_key(F.col("src_tags")))
-        & (point_key(F.col("fields")) == point_key(F.col("src_fields")))
-        & F.col("ts_ms").eqNullSafe(F.col("src_ts_ms"))
-    )
-    return parsed.filter(~F.coalesce(same, F.lit(False))).select("seq", "line")
+
+    def same(point):
+        return (
+            (point["measurement"] == F.col("src_measurement"))
+            & (point_key(point["tags"]) == point_key(F.col("src_tags")))
+            & (point_key(point["fields"]) == point_key(F.col("src_fields")))
+            & point["ts_ms"].eqNullSafe(F.col("src_ts_ms"))
+        )
+
+    # As one expression, the comparison reads each line once.
+    differs = F.exists(F.array(parsed_line(F.col("line"))), lambda point: ~F.coalesce(same(point), F.lit(False)))
+    return spark.read.parquet(staged).filter(differs).select("seq", "line")
 
 
 def upsert_points(parsed: DataFrame) -> DataFrame:

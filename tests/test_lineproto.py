@@ -90,3 +90,11 @@ def test_boolean_spellings_are_whole_values(spark):
     got = parse_lines(df).orderBy("i").collect()
     assert [p["ok"] for p in got] == [True, True, True, True, False]
     assert [p["fields"] for p in got[:4]] == [{"x": 1.0}, {"x": 2.0}, {"x": 3.0}, {}]
+
+
+def test_a_filter_on_parsed_lines_reads_each_line_few_times(spark):
+    lines = spark.createDataFrame([("m,id=a x=1 5",), ("no point",)], "line string")
+    found = parse_lines(lines).where("ok AND measurement = 'm' AND tags['id'] = 'a' AND fields['x'] = 1 AND ts_ms = 5")
+    assert found.count() == 1
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.count("regexp_replace(") < 60
