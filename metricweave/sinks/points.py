@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricweave.functions.lineproto import parse_lines, render_line
+from metricweave.functions.lineproto import parsed_line, render_line
 from metricweave.sinks.versioned import batch_committed, last_batch, read_batch, write_batch
 
 _POINT = ["measurement", "id", "ts_ms", "field"]
@@ -157,6 +157,8 @@ def delivered_points(spark: SparkSession, root: str) -> DataFrame:
 
 def stored_points(spark: SparkSession, folder: str) -> DataFrame:
     """measurement, id, ts_ms, field, value of a store that has loaded the files of ``file_transport`` in order."""
-    lines = spark.read.schema("line string").text(folder).select("line", F.regexp_extract(F.input_file_name(), "([0-9]{9})-[^/]*$", 1).alias("number"))
-    points = parse_lines(lines).select("number", "measurement", F.try_element_at("tags", F.lit("id")).alias("id"), "ts_ms", F.explode("fields").alias("field", "value"))
-    return points.groupBy(*_POINT).agg(F.max_by("value", "number").alias("value"))
+    number = F.coalesce(F.regexp_extract(F.input_file_name(), "([0-9]{9})-[^/]*$", 1).try_cast("long"), F.lit(-1)).alias("number")
+    read = spark.read.schema("line string").text(folder).select(number, parsed_line(F.col("line")).alias("point"))
+    # An inner explode would first filter by the fields, and for that parse each line once more.
+    points = read.select("number", "point.measurement", F.try_element_at("point.tags", F.lit("id")).alias("id"), "point.ts_ms", F.explode_outer("point.fields").alias("field", "value"))
+    return points.where("field IS NOT NULL").groupBy(*_POINT).agg(F.max_by("value", "number").alias("value"))
