@@ -9,19 +9,20 @@ id spreads over many tasks.
   ``n`` earlier non-empty buckets can contribute), then a plain
   ``rowsBetween(-n, -1)`` window runs inside the bucket. All built-in.
 * The moving average is a recurrence, which no built-in window expresses
-  without overflowing weights, so it is the one place that drops to pandas:
-  each bucket is an affine map ``E_out = (1-a)^m * E_in + L``; a pass over the
-  buckets (``applyInPandas`` per (id, bucket)) measures ``m`` and ``L``, a pass
-  over each id's bucket summaries (at most ``buckets`` rows) composes them into
-  the value entering each bucket, and a last per-bucket pass emits every row.
+  without overflowing weights, so numpy runs it over Arrow batches of sorted rows.
+  Each bucket begins anew. What the average before it adds fades by ``1 - a`` with
+  every finite value, so it is added afterwards, from one summary per bucket.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from metricweave.functions.decode import is_finite
 from metricweave.operators.sequence import bucket_column, plan_buckets
@@ -75,66 +76,76 @@ def with_zscores(samples: DataFrame, *, history: int = 30, min_history: int = 10
     return out.withColumn("is_anomaly", F.coalesce(F.abs(F.col("zscore")) >= F.lit(threshold), F.lit(False)))
 
 
-def _local_pass(alpha: float):
-    def summarise(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("seq")
-        u = pdf["util"].astype("float64").to_numpy()
-        fin = np.isfinite(u)
-        x = u[fin]
-        m = int(len(x))
-        level = 0.0
-        for v in x:
-            level = alpha * v + (1.0 - alpha) * level
-        return pd.DataFrame({"id": [pdf["id"].iloc[0]], "_b": [int(pdf["_b"].iloc[0])], "_m": [m],
-                             "_l": [level], "_first": [float(x[0]) if m else np.nan]})
-    return summarise
-
-
-def _carry_pass(alpha: float):
-    def compose(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_b")
-        entering, state = [], None
-        for m, level, first in zip(pdf["_m"], pdf["_l"], pdf["_first"]):
-            entering.append(np.nan if state is None else state)
-            if m == 0:
+def _smoothed(samples: DataFrame, alpha: float) -> DataFrame:
+    """Add ewma to rows that lie sorted by id, _b and seq; each (id, _b) begins anew.
+
+    Every finite value maps the average before it to ``keep * before + level``. A
+    batch puts these maps together in steps of 1, 2, 4, ... rows, for all ids at once.
+    """
+
+    def smooth(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, state = None, np.nan
+        for batch in batches:
+            if not batch.num_rows:
                 continue
-            start = first if state is None else state
-            state = (1.0 - alpha) ** m * start + level
-        return pd.DataFrame({"id": pdf["id"].to_numpy(), "_b": pdf["_b"].to_numpy(), "_in": entering})
-    return compose
-
-
-def _emit_pass(alpha: float):
-    def emit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("seq")
-        state = pdf["_in"].iloc[0]
-        state = None if pd.isna(state) else float(state)
-        out = np.empty(len(pdf))
-        for i, v in enumerate(pdf["util"].astype("float64").to_numpy()):
-            if np.isfinite(v):
-                state = v if state is None else alpha * v + (1.0 - alpha) * state
-            out[i] = np.nan if state is None else state
-        return pd.DataFrame({"seq": pdf["seq"].to_numpy(), "id": pdf["id"].to_numpy(),
-                             "util": pdf["util"].to_numpy(), "_nan": pdf["_nan"].to_numpy(), "ewma": out})
-    return emit
+            ids, pieces = batch["id"].dictionary_encode("encode").indices.to_numpy(), batch["_b"].to_numpy()
+            group = np.cumsum(np.concatenate([[False], (ids[1:] != ids[:-1]) | (pieces[1:] != pieces[:-1])]))
+            if last != (batch["id"][0].as_py(), pieces[0]):
+                state = np.nan
+            util = batch["util"].cast(pa.float64()).to_numpy(zero_copy_only=False)
+            finite = np.isfinite(util)
+            values, owner = util[finite], group[finite]
+            first = np.concatenate([[True], owner[1:] != owner[:-1]])[: len(values)]
+            level, keep = np.where(first, values, alpha * values), np.where(first, 0.0, 1.0 - alpha)
+            if len(values) and owner[0] == 0 and not np.isnan(state):
+                level[0] = alpha * values[0] + (1.0 - alpha) * state
+            step = 1
+            while keep.any():
+                level[step:] += keep[step:] * level[:-step]
+                keep[step:] = keep[step:] * keep[:-step]
+                step *= 2
+            latest = np.cumsum(finite) - 1  # the last finite value up to each row
+            ewma = np.where(group == 0, state, np.nan)
+            own = np.flatnonzero(latest >= 0)
+            own = own[owner[latest[own]] == group[own]]
+            ewma[own] = level[latest[own]]
+            last, state = (batch["id"][-1].as_py(), pieces[-1]), ewma[-1]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ewma, mask=np.isnan(ewma))], names=[*batch.schema.names, "ewma"])
+
+    return samples.mapInArrow(smooth, StructType([*samples.schema.fields, StructField("ewma", DoubleType())]))
 
 
 def with_ewma(samples: DataFrame, *, alpha: float = 0.2, buckets: int | None = None,
-              bounds: tuple[int | None, int | None] | None = None) -> DataFrame:
+              bounds: tuple[int | None, int | None] | None = None, busy: list | None = None) -> DataFrame:
     """Rows (id, seq, util) with ewma: NULL until the id's first finite util,
     then ``alpha * u + (1 - alpha) * previous`` for every finite util; NaN and
-    infinite values leave it unchanged."""
+    infinite values leave it unchanged.
+
+    With ``busy``, only the ids in it are split into buckets."""
     if not 0.0 < alpha <= 1.0:
         raise ValueError("alpha must be in (0, 1]")
+    data = samples.select("id", "seq", "util")
+    whole = None
+    if busy is not None:
+        is_busy = F.coalesce(F.col("id").isin(busy), F.lit(False))
+        calm = data.where(~is_busy).withColumn("_b", F.lit(0).cast("bigint"))
+        whole = _smoothed(calm.repartition("id").sortWithinPartitions("id", "seq"), alpha).select("seq", "id", "util", "ewma")
+        if not busy:
+            return whole
+        data = data.where(is_busy)
     lo, width = plan_buckets(samples, "seq", buckets, bounds)
-    data = samples.select("id", "seq", "util", F.coalesce(F.isnan("util"), F.lit(False)).alias("_nan"))  # pandas gives NaN back as NULL
-    data = data.withColumn("_b", bucket_column(F.col("seq"), lo, width))
-    summary = data.groupBy("id", "_b").applyInPandas(
-        _local_pass(alpha), "id string, _b bigint, _m bigint, _l double, _first double"
-    )
-    entering = summary.groupBy("id").applyInPandas(_carry_pass(alpha), "id string, _b bigint, _in double")
-    emitted = data.join(entering, on=["id", "_b"], how="left").groupBy("id", "_b").applyInPandas(
-        _emit_pass(alpha), "seq bigint, id string, util float, _nan boolean, ewma double"
-    )
-    util = F.when(F.col("_nan"), F.lit(float("nan")).cast("float")).otherwise(F.col("util"))
-    return emitted.select("seq", "id", util.alias("util"), F.when(~F.isnan("ewma"), F.col("ewma")).alias("ewma"))
+    w = Window.partitionBy("id", "_b").orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    value = F.when(is_finite(F.col("util")), F.col("util").cast("double"))
+    pieces = data.withColumn("_b", bucket_column(F.col("seq"), lo, width)).withColumn("_m", F.count(value).over(w)).withColumn("_first", F.first(value, ignorenulls=True).over(w))
+    pieces = _smoothed(pieces.sortWithinPartitions("id", "_b", "seq"), alpha)
+
+    def after(state: Column, ewma: Column, m: Column, first: Column) -> Column:
+        """A piece's average once the average before it is known to be ``state``."""
+        return F.when(state.isNull(), ewma).when(m == 0, state).otherwise(ewma + F.pow(F.lit(1.0 - alpha), m) * (state - first))
+
+    ends = pieces.groupBy("id", "_b").agg(F.max_by(F.struct("ewma", "_m", "_first"), "seq").alias("_end"))
+    before = Window.partitionBy("id").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    entering = F.aggregate(F.collect_list("_end").over(before), F.lit(None).cast("double"), lambda state, end: after(state, end["ewma"], end["_m"], end["_first"]))
+    joined = pieces.join(ends.select("id", "_b", entering.alias("_in")), ["id", "_b"], "left")
+    split = joined.select("seq", "id", "util", after(F.col("_in"), F.col("ewma"), F.col("_m"), F.col("_first")).alias("ewma"))
+    return split if whole is None else whole.unionByName(split)

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from metricweave.functions.decode import floor_ms, from_epoch_ms, is_finite, truncate_ts
+from metricweave.operators.enrich import busy_keys
 from metricweave.operators.ranks import nearest_rank, ranked_values
 from metricweave.operators.sequence import with_running_sum
 from metricweave.operators.smoothing import with_ewma, with_zscores
-from metricweave.plans.context import Telemetry
+from metricweave.plans.context import BUSY_ROWS, Telemetry
 from metricweave.session import run_folder
 from metricweave.sinks.files import write_table
 from metricweave.specs import CPU, INTERFACE
@@ -210,12 +211,13 @@ def sustained_high_cpu(spark: SparkSession, folder: str, high_util: float = BUSY
 def cpu_util_ewma(spark: SparkSession, folder: str, alpha: float = 0.2) -> DataFrame:
     """Exponentially smoothed utilisation per id, updated per matched sample."""
     t = Telemetry(spark, folder)
-    # The pandas passes read the samples twice; stage them once in the shared
-    # checkpoint folder instead of enriching twice.
+    # The samples are read several times; stage them once in the shared
+    # checkpoint folder instead of enriching each time.
     staged = run_folder(spark, "ewma-input")
     write_table(t.matched(CPU).select("seq", "id", "util"), staged)
-    return with_ewma(spark.read.parquet(staged), alpha=alpha, buckets=t.bucket_count(CPU),
-                     bounds=t.seq_bounds(CPU)).select(
+    matched = spark.read.parquet(staged)
+    return with_ewma(matched, alpha=alpha, buckets=t.bucket_count(CPU), bounds=t.seq_bounds(CPU),
+                     busy=busy_keys(matched.select("id"), BUSY_ROWS)).select(
         "seq", "id", "util", "ewma"
     )
 

@@ -88,3 +88,14 @@ def test_ewma_keeps_nan(spark):
     rows = spark.createDataFrame([("a", 1, 4.0), ("a", 2, float("nan")), ("a", 3, 9.0)], "id string, seq long, util float")
     found = {r["seq"]: (str(r["util"]), r["ewma"]) for r in with_ewma(rows, alpha=0.2, buckets=2).collect()}
     assert found == {1: ("4.0", 4.0), 2: ("nan", 4.0), 3: ("9.0", 5.0)}
+
+
+def test_ewma_splits_only_busy_ids(spark):
+    utils = [float("nan"), 3.0, 8.0, None, float("inf"), 1.0, 9.0, 4.0]
+    rows = [{"id": k, "seq": 10 * i + n, "util": u} for n, k in enumerate(["busy", "calm", "idle"]) for i, u in enumerate(utils * 5)]
+    expected = {seq: value for seq, (value, _) in _expected(rows).items()}
+    samples = spark.createDataFrame([(r["id"], r["seq"], r["util"]) for r in rows], "id string, seq bigint, util float")
+    for busy in (None, [], ["busy"]):
+        found = {r["seq"]: r["ewma"] for r in with_ewma(samples, buckets=7, busy=busy).collect()}
+        assert set(found) == set(expected)
+        assert all(_close(expected[seq], found[seq], 1e-9) for seq in expected), busy
