@@ -93,6 +93,7 @@ def bucket_plan(samples: DataFrame, changes: DataFrame, buckets: int | None,
 
 def _bucket(seq: Column, kind: str, origin: int, width: int) -> Column:
     seq = seq.cast("decimal(20,0)") if kind == "bigint" else seq
+    seq = F.greatest(seq, F.lit(Decimal(origin - width)))  # all that comes before the origin is one bucket
     return F.floor((seq - F.lit(Decimal(origin))) / F.lit(Decimal(width))).cast("bigint")
 
 

@@ -42,6 +42,7 @@ from metricweave.specs import MetricSpec
 POSITION = "decimal(38,0)"
 HEARTBEAT = "HEARTBEAT"  # op of a change record that only says how far an idle change feed is
 ROWS_PER_BUCKET = 2_000_000
+BUSY_ROWS = 1_000_000  # ids with more rows in a release are split into buckets
 _TIME = Decimal(10**21)  # a position is the time in microseconds, then 21 digits that order records of one time
 
 
@@ -164,9 +165,11 @@ class OrderedEnrichment:
             part = part.where(F.col("position") <= F.lit(Decimal(after)))
             released = part if released is None else released.unionByName(part)
         if released is not None:
-            low, high, rows = released.agg(F.min("position"), F.max("position"), F.count("*")).first()
+            # Buckets are cut where the samples are: a snapshot's rows may lie far before them.
+            first_sample = F.min(F.when(F.col("sample").isNotNull(), F.col("position")))
+            low, high, rows = released.agg(first_sample, F.max("position"), F.count("*")).first()
             if rows:
-                states = self._enrich(number, released, before["states"], (-3, int(high)), -(-rows // ROWS_PER_BUCKET))
+                states = self._enrich(number, released, before["states"], (int(high if low is None else low), int(high)), -(-rows // ROWS_PER_BUCKET))
         ledger = {
             "feeds": feeds, "open": {k: high for k, high in open_batches.items() if int(high) > after},
             "states": states, "horizon": after, "closed": schema is None,
@@ -202,7 +205,7 @@ class OrderedEnrichment:
         place = F.col("position").alias("seq")
         samples = records.where("sample IS NOT NULL").select("id", place, "sample.ts_ms", *[f"sample.{c}" for c in values], F.col("sample.seq").alias("arrival"), "sample.topic", "sample.kafka_partition", "sample.kafka_offset")
         changes = records.where("change IS NOT NULL").select(place, "op", "change.*")
-        attached = attach_inventory(samples, changes, inventory_columns=[*spec.inventory_columns, "change_seq"], value_columns=[*values, "arrival"], key=spec.join_key, buckets=buckets, seq_bounds=bounds)
+        attached = attach_inventory(samples, changes, inventory_columns=[*spec.inventory_columns, "change_seq"], value_columns=[*values, "arrival"], key=spec.join_key, buckets=buckets, seq_bounds=bounds, busy_rows=BUSY_ROWS)
         inventory = F.struct(*[F.col("inv")[c].alias(c) for c in spec.inventory_columns], F.col("inv.change_seq").alias("inv_seq"))
         previous = F.struct(F.col("prev.arrival").alias("seq"), "prev.ts_ms", *[F.col("prev")[c].alias(c) for c in values])
         self._once("enriched", number, attached.where("seq >= 0").select(

@@ -1,5 +1,7 @@
 """Arrival-order enrichment: the golden scenario, rates and a model check."""
 
+from decimal import Decimal
+
 import pytest
 
 from metricweave.operators.derive import with_gaps, with_rates
@@ -158,3 +160,11 @@ def test_only_busy_ids_are_split(spark):
     split = matched(buckets=500, busy_rows=1000)
     assert whole.where("matched").count() > 100_000
     assert whole.exceptAll(split).count() == 0 and split.exceptAll(whole).count() == 0
+
+
+def test_a_snapshot_may_lie_far_before_the_samples(spark):
+    start = 10**37
+    samples = spark.createDataFrame([(Decimal(start + i), "a", i) for i in range(8)], "seq decimal(38,0), id string, ts_ms bigint")
+    changes = spark.createDataFrame([(Decimal(0), "INSERT", "a", "d")], "seq decimal(38,0), op string, id string, device_id string")
+    found = attach_inventory(samples, changes, inventory_columns=["id", "device_id"], value_columns=[], buckets=4, seq_bounds=(start, start + 7), busy_rows=5).collect()
+    assert [(r["inv"]["device_id"], r["prev"] and r["prev"]["ts_ms"]) for r in sorted(found, key=lambda r: r["ts_ms"])] == [("d", None), *[("d", i) for i in range(7)]]
