@@ -36,7 +36,7 @@ def account_traffic_billing_job(spark: SparkSession, folder: str) -> DataFrame:
     samples = t.matched(INTERFACE).where(is_finite(F.col("in_bytes")) & is_finite(F.col("out_bytes"))).select("seq", "id", "ts_ms", "in_bytes", "out_bytes", "inv.inv_acna")
     both = with_neighbour(
         samples, ["id"], "ts_ms", ["in_bytes", "out_bytes"], direction="prev", name="prev", ties=("seq",),
-        buckets=t.bucket_count(INTERFACE), bounds=arrival_times(t, INTERFACE),
+        buckets=t.bucket_count(INTERFACE), bounds=arrival_times(t, INTERFACE), busy=t.busy_ids(INTERFACE),
     ).where("prev IS NOT NULL")
     start = truncate_ts(F.col("ts_ms"), WINDOW_MS)
     windows = both.groupBy("inv_acna", "id", start.alias("start")).agg(*[

@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from metricweave.operators.sequence import with_running_sum
+from metricweave.operators.sequence import with_neighbour, with_running_sum
 from metricweave.operators.smoothing import with_ewma, with_zscores
 from metricweave.plans.context import Telemetry
 from metricweave.specs import CPU
@@ -99,3 +99,12 @@ def test_ewma_splits_only_busy_ids(spark):
         found = {r["seq"]: r["ewma"] for r in with_ewma(samples, buckets=7, busy=busy).collect()}
         assert set(found) == set(expected)
         assert all(_close(expected[seq], found[seq], 1e-9) for seq in expected), busy
+
+
+@pytest.mark.parametrize("direction, step", [("prev", -1), ("next", 1)])
+def test_neighbours_where_only_busy_keys_are_split(spark, direction, step):
+    df = spark.createDataFrame([(k, i) for k in ("busy", "calm") for i in range(20)], "id string, seq bigint")
+    for busy in ([], ["busy"]):
+        found = with_neighbour(df, ["id"], "seq", ["seq"], direction=direction, name="near", buckets=6, busy=busy).collect()
+        assert len(found) == 40
+        assert all((r["near"] and r["near"]["seq"]) == (r["seq"] + step if 0 <= r["seq"] + step < 20 else None) for r in found)
