@@ -37,9 +37,12 @@ def sketched(docs: DataFrame, hasher: MinHasher) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(sketch, f"doc_id {kind}, n_shingles long, content binary, signature binary, sketch binary")
 
 
-def forest_pairs(texts: DataFrame, reach: int = 16, least_depth: int = 3, least_alike: float = 0.6) -> DataFrame:
+def forest_pairs(texts: DataFrame, trees: int = TREES, reach: int = 16, least_depth: int = 3, least_alike: float = 0.6) -> DataFrame:
     """Candidate pairs (a, b) of doc_id from sorted signature orders, and members of crowded runs.
 
+    ``texts`` have the columns of :func:`sketched` and group: texts of one group are
+    known to belong together and give no pair.
+
     In each tree a text meets the ``reach`` texts that follow it, provided that
     they have at least the first ``least_depth`` minima in common. As the order
     puts those with the longest common prefix next to each other, a region full
@@ -56,16 +59,16 @@ def forest_pairs(texts: DataFrame, reach: int = 16, least_depth: int = 3, least_
         held, heads = None, None
         for batch in batches:
             column = lambda name, kind, width: np.frombuffer(b"".join(batch[name].to_pylist()), kind).reshape(-1, width)
-            rows = [batch["tree"].to_numpy(), column("key", np.uint32, DEPTH), column("sketch", np.uint8, TREES * DEPTH // 2), batch["n_shingles"].to_numpy(), batch["doc_id"].to_numpy()]
+            rows = [batch["tree"].to_numpy(), column("key", np.uint32, DEPTH), column("sketch", np.uint8, TREES * DEPTH // 2), batch["group"].to_numpy(), batch["doc_id"].to_numpy()]
             old = len(held[0]) if held else 0
             if held:
                 rows = [np.concatenate(pair) for pair in zip(held, rows)]
-            tree, key, sketch, size, doc = rows
+            tree, key, sketch, group, doc = rows
             found = []
             for ahead in range(1, reach + 1):
                 first = np.arange(max(0, old - ahead), len(tree) - ahead)
                 second = first + ahead
-                near = (tree[first] == tree[second]) & (key[first, :least_depth] == key[second, :least_depth]).all(axis=1)
+                near = (tree[first] == tree[second]) & (group[first] != group[second]) & (key[first, :least_depth] == key[second, :least_depth]).all(axis=1)
                 first, second = first[near], second[near]
                 alike = (sketch[first] == sketch[second]).mean(axis=1) >= least_alike
                 found.append(np.stack([doc[first[alike]], doc[second[alike]]]))
@@ -83,11 +86,11 @@ def forest_pairs(texts: DataFrame, reach: int = 16, least_depth: int = 3, least_
             })
             held, heads = [r[-reach - 1 :] for r in rows], heads[-reach - 1 :]
 
-    trees = texts.select("doc_id", "n_shingles", "sketch", "signature", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
-    trees = trees.select("tree", F.expr(f"substring(signature, tree * {DEPTH * 4} + 1, {DEPTH * 4})").alias("key"), "doc_id", "n_shingles", "sketch")
-    ordered = trees.repartitionByRange("tree", "key", "doc_id").sortWithinPartitions("tree", "key", "doc_id")
+    grown = texts.select("doc_id", "group", "sketch", "signature", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"))
+    grown = grown.select("tree", F.expr(f"substring(signature, tree * {DEPTH * 4} + 1, {DEPTH * 4})").alias("key"), "doc_id", "group", "sketch")
+    ordered = grown.repartitionByRange("tree", "key", "doc_id").sortWithinPartitions("tree", "key", "doc_id")
     kind = texts.schema["doc_id"].dataType.simpleString()
-    return ordered.mapInArrow(neighbours, f"a {kind}, b {kind}, crowded boolean").where("crowded or a != b").distinct()
+    return ordered.mapInArrow(neighbours, f"a {kind}, b {kind}, crowded boolean").distinct()
 
 
 def crowded_regions(members: DataFrame) -> DataFrame:
@@ -104,8 +107,10 @@ def near_groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFra
     ``percent`` of their union; linked texts form a group, also over several
     links. Texts with the same set are one text in the search. Candidates come
     from :func:`forest_pairs` and are confirmed on the whole sets: a pair at the
-    threshold is missed by all trees once in 50,000 times. In crowded regions, where
-    not all texts meet, the groups found so far are compared in full.
+    threshold is missed by all trees once in 50,000 times. A few neighbours in a few
+    trees come first. They already join most of a large group, and the search in all
+    trees then only pairs texts of different groups. In crowded regions, where not all
+    texts meet, the groups found so far are compared in full.
 
     Returns doc_id, n_shingles, component_id (the smallest doc_id of the group)
     and kept (whether it is this document). Texts without words, empty or null,
@@ -118,8 +123,12 @@ def near_groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFra
     texts = staged(sketched(docs, hasher), "signatures")
     copies = texts.where("n_shingles > 0").groupBy("content").agg(F.min("doc_id").alias("first_id"))
     searched = texts.join(copies.where("first_id is not null").select(F.col("first_id").alias("doc_id"), "content"), ["doc_id", "content"], "left_semi")
+    nearest = staged(forest_pairs(searched.withColumn("group", F.col("doc_id")), trees=4, reach=4).where("not crowded"), "nearest-pairs")
+    groups = connected_groups(confirmed_links(docs, nearest.select("a", "b"), hasher, percent))
+    searched = searched.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
     pairs = staged(forest_pairs(searched), "near-pairs")
-    groups = connected_groups(confirmed_links(docs, pairs.where("not crowded").select("a", "b"), hasher, percent))
+    links = confirmed_links(docs, pairs.where("not crowded").select("a", "b"), hasher, percent)
+    groups = connected_groups(groups.toDF("a", "b").union(links))
     regions = crowded_regions(pairs.where("crowded"))
     groups = connected_groups(groups.toDF("a", "b").union(region_links(docs, regions, groups, hasher, percent)))
     found = copies.join(groups, copies["first_id"] == groups["node"], "left").select("content", F.coalesce("group", "first_id").alias("component_id"))

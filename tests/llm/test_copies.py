@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from metricweave.llm.exact_dedup import exact_groups
 from metricweave.llm.fingerprints import MinHasher
 from metricweave.llm.links import connected_groups, near_equal_pairs, region_links
-from metricweave.llm.near_dedup import near_groups
+from metricweave.llm.near_dedup import DEPTH, TREES, forest_pairs, near_groups, sketched
 
 
 def test_equal_texts_are_grouped_and_collisions_are_not(documents, odd_rows):
@@ -61,6 +61,15 @@ def test_copies_that_only_their_base_links_are_one_group(documents):
     assert found == {i: 0 for i in range(900)} | {2000: 0} | {3000 + i: 3000 + i for i in range(40)}
 
 
+def test_texts_of_a_known_group_are_not_paired_again(documents):
+    base = [f"w{i}" for i in range(200)]
+    rows = [(i, " ".join(f"e{i}" if at == i else word for at, word in enumerate(base))) for i in range(100)]
+    texts = sketched(documents(rows), MinHasher(TREES * DEPTH))
+    pairs = forest_pairs(texts.selectExpr("*", "doc_id % 2 as group")).where("not crowded").collect()
+    assert pairs and all(r["a"] % 2 != r["b"] % 2 for r in pairs)
+    assert forest_pairs(texts.selectExpr("*", "0L as group")).where("not crowded").count() == 0
+
+
 def test_blocks_of_a_region_all_meet(documents):
     base = [f"w{i}" for i in range(100)]
     texts = [" ".join(f"e{i}" if at in (10 * (i % 9) + 5, 97) else w for at, w in enumerate(base)) for i in range(60)]
